@@ -23,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -48,19 +49,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting points at shared storage and is used as is. When
-    it is unset (a local run or a test), a fresh folder is created once and
-    registered as the session's checkpoint folder.
+    it is unset (a local run or a test), a fresh local folder is created once
+    per session and used instead. Either way the folder is registered as the
+    context's checkpoint folder, so ``DataFrame.checkpoint()`` writes there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    global _fallback_root
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="shelflife-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        if _fallback_root is None:
+            _fallback_root = tempfile.mkdtemp(prefix="shelflife-ckpt-")
+        root = _fallback_root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+_fallback_root: str | None = None
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
