@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.curve import FLOOR_FACTOR
 from ..functions.time import floored_seconds
-from ..session import checkpoint_root
+from ..session import materialize
 from .inventory import batch_details, distinct_snapshots
 
 
@@ -32,13 +32,11 @@ def previous_row(df: DataFrame, key: str, order: list[str], carry: list[str],
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_root(spark)
     # The piece number must be the same wherever the pieces are read below, so
     # the split is written once to the checkpoint folder (which also cuts the
     # lineage, so a lost executor does not recompute the split differently).
-    pieces = (df.repartitionByRange(n, key, *order)
-              .withColumn("_piece", F.spark_partition_id())
-              .checkpoint(eager=True))
+    pieces = materialize(df.repartitionByRange(n, key, *order)
+                         .withColumn("_piece", F.spark_partition_id()))
     within = Window.partitionBy("_piece", key).orderBy(*order)
     whole_piece = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = F.struct(*[F.col(c) for c in carry])

@@ -74,3 +74,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and read it back with its lineage cut.
+
+    Used where a result must not be recomputed: before appending rows computed
+    from the table being appended to, and where two branches of a plan must
+    see the same partitioning.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
