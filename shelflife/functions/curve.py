@@ -15,13 +15,15 @@ follows the same steps agrees to the cent. A null input gives a null result.
 Preview curve: the client-side estimate, unrounded and null outside the
 discount window (or for an empty window).
 
-Each curve is written once as SQL text over named inputs, so the DataFrame
-operators and the SQL function registered for ad-hoc queries share it.
+Each curve is written once, as a list of SQL stages over named inputs. The
+DataFrame operators add the stages as columns (so each intermediate value is
+computed once per row and the generated code stays small), and the SQL table
+function registered for ad-hoc queries nests the same stages as subqueries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Minimum margin over cost that a sale price must keep, and the curve exponent.
@@ -29,7 +31,7 @@ FLOOR_FACTOR = 1.08
 CURVE_POWER = 1.6
 
 
-def _fmt(value: float) -> str:
+def _dbl(value: float) -> str:
     return f"CAST({value!r} AS DOUBLE)"
 
 
@@ -46,67 +48,89 @@ def _millis(later: str, earlier: str) -> str:
     return f"CAST(unix_millis({later}) - unix_millis({earlier}) AS DOUBLE)"
 
 
-def markdown_sql(price: str, cost: str, start: str, discard: str, at: str,
-                 floor_factor: float = FLOOR_FACTOR, power: float = CURVE_POWER) -> tuple[str, str]:
-    """SQL text of (discount_pct DECIMAL(7,2), sale_price DECIMAL(10,2)) on the authoritative curve."""
-    k, g = _fmt(floor_factor), _fmt(power)
+def markdown_stages(price: str, cost: str, start: str, discard: str, at: str,
+                    floor_factor: float = FLOOR_FACTOR, power: float = CURVE_POWER,
+                    prefix: str = "_mk_") -> list[list[tuple[str, str]]]:
+    """Stages of the authoritative curve; each stage may use the columns of earlier ones.
+
+    The last stage yields ``{prefix}pct`` DECIMAL(7,2) and ``{prefix}price`` DECIMAL(10,2).
+    """
+    k, g = _dbl(floor_factor), _dbl(power)
+    w, e, m, f, nul = (f"{prefix}w", f"{prefix}e", f"{prefix}m", f"{prefix}f", f"{prefix}null")
     any_null = (f"({price}) IS NULL OR ({cost}) IS NULL OR ({start}) IS NULL "
                 f"OR ({discard}) IS NULL OR ({at}) IS NULL")
-    no_discount = f"({discard}) <= ({start}) OR ({at}) <= ({start})"
-    progress = f"least({_seconds(at, start)} / {_seconds(discard, start)}, 1D)"
-    headroom = f"(1D - try_divide({k} * CAST({cost} AS DOUBLE), CAST({price} AS DOUBLE)))"
-    fraction = f"least({headroom} * power({progress}, {g}), {headroom})"
-    floor = round_double_sql(f"{k} * CAST({cost} AS DOUBLE)")
-    pct = (f"CASE WHEN {any_null} THEN NULL "
-           f"WHEN {no_discount} THEN CAST(0 AS DECIMAL(7,2)) "
-           f"ELSE try_cast({round_double_sql(f'100D * {fraction}')} AS DECIMAL(7,2)) END")
-    sale = (f"CASE WHEN {any_null} THEN NULL "
-            f"WHEN {no_discount} THEN CAST({price} AS DECIMAL(10,2)) "
-            f"ELSE try_cast(greatest({round_double_sql(f'CAST({price} AS DOUBLE) * (1D - {fraction})')}, "
-            f"{floor}) AS DECIMAL(10,2)) END")
-    return pct, sale
-
-
-def preview_sql(price: str, cost: str, start: str, discard: str, at: str,
-                floor_factor: float = FLOOR_FACTOR, power: float = CURVE_POWER) -> tuple[str, str]:
-    """SQL text of (discount_pct DOUBLE, sale_price DOUBLE) on the preview curve."""
-    k, g = _fmt(floor_factor), _fmt(power)
+    no_discount = f"{w} <= 0D OR {e} <= 0D"
+    return [
+        [(w, _seconds(discard, start)), (e, _seconds(at, start)),
+         (m, f"1D - try_divide({k} * CAST({cost} AS DOUBLE), CAST({price} AS DOUBLE))"),
+         (nul, any_null)],
+        [(f, f"least({m} * power(least(try_divide({e}, {w}), 1D), {g}), {m})")],
+        [(f"{prefix}pct",
+          f"CASE WHEN {nul} THEN NULL WHEN {no_discount} THEN CAST(0 AS DECIMAL(7,2)) "
+          f"ELSE try_cast({round_double_sql(f'100D * {f}')} AS DECIMAL(7,2)) END"),
+         (f"{prefix}price",
+          f"CASE WHEN {nul} THEN NULL WHEN {no_discount} THEN CAST({price} AS DECIMAL(10,2)) "
+          f"ELSE try_cast(greatest({round_double_sql(f'CAST({price} AS DOUBLE) * (1D - {f})')}, "
+          f"{round_double_sql(f'{k} * CAST({cost} AS DOUBLE)')}) AS DECIMAL(10,2)) END")],
+    ]
+
+
+def preview_stages(price: str, cost: str, start: str, discard: str, at: str,
+                   floor_factor: float = FLOOR_FACTOR, power: float = CURVE_POWER,
+                   prefix: str = "_pv_") -> list[list[tuple[str, str]]]:
+    """Stages of the preview curve, ending in ``{prefix}pct`` and ``{prefix}price`` (doubles)."""
+    k, g = _dbl(floor_factor), _dbl(power)
+    fl, pct, out = f"{prefix}floor", f"{prefix}raw", f"{prefix}outside"
     outside = (f"({price}) IS NULL OR ({cost}) IS NULL OR ({start}) IS NULL OR ({discard}) IS NULL "
                f"OR ({at}) IS NULL OR ({at}) < ({start}) OR ({at}) > ({discard}) "
                f"OR unix_millis({discard}) <= unix_millis({start})")
-    floor = f"({k} * CAST({cost} AS DOUBLE))"
-    progress = f"({_millis(at, start)} / {_millis(discard, start)})"
-    raw_pct = (f"(100D * try_divide(CAST({price} AS DOUBLE) - {floor}, CAST({price} AS DOUBLE)) "
-               f"* power({progress}, {g}))")
-    # Adding 0.0 turns a negative zero into zero.
-    pct = f"CASE WHEN {outside} THEN NULL ELSE {raw_pct} + 0D END"
-    sale = (f"CASE WHEN {outside} THEN NULL ELSE "
-            f"greatest({floor}, CAST({price} AS DOUBLE) * (1D - {raw_pct} / 100D)) + 0D END")
-    return pct, sale
-
-
-def markdown_price(price: str | Column, cost: str | Column, start: str | Column,
-                   discard: str | Column, at: str | Column) -> tuple[Column, Column]:
-    """(discount_pct, sale_price) Columns on the authoritative curve.
-
-    Arguments are column names or Columns; Columns are bound through temporary
-    aliases by the caller, so pass names where possible.
-    """
-    pct, sale = markdown_sql(*(_name(c) for c in (price, cost, start, discard, at)))
-    return F.expr(pct), F.expr(sale)
-
-
-def preview_price(price: str | Column, cost: str | Column, start: str | Column,
-                  discard: str | Column, at: str | Column) -> tuple[Column, Column]:
-    """(discount_pct, sale_price) Columns on the preview curve."""
-    pct, sale = preview_sql(*(_name(c) for c in (price, cost, start, discard, at)))
-    return F.expr(pct), F.expr(sale)
-
-
-def _name(c: str | Column) -> str:
-    if isinstance(c, str):
-        return f"`{c}`" if c.isidentifier() else c
-    raise TypeError("curve inputs are given as column names or SQL text")
+    return [
+        [(fl, f"{k} * CAST({cost} AS DOUBLE)"), (out, outside)],
+        [(pct, f"100D * try_divide(CAST({price} AS DOUBLE) - {fl}, CAST({price} AS DOUBLE)) "
+               f"* power(try_divide({_millis(at, start)}, {_millis(discard, start)}), {g})")],
+        # Adding 0.0 turns a negative zero into zero.
+        [(f"{prefix}pct", f"CASE WHEN {out} THEN NULL ELSE {pct} + 0D END"),
+         (f"{prefix}price", f"CASE WHEN {out} THEN NULL ELSE "
+                            f"greatest({fl}, CAST({price} AS DOUBLE) * (1D - {pct} / 100D)) + 0D END")],
+    ]
+
+
+def _quote(c: str) -> str:
+    return f"`{c}`" if c.isidentifier() else c
+
+
+def _apply(df: DataFrame, stages: list[list[tuple[str, str]]], prefix: str,
+           pct_name: str, price_name: str) -> DataFrame:
+    for stage in stages:
+        df = df.withColumns({name: F.expr(sql) for name, sql in stage})
+    temps = [name for stage in stages for name, _ in stage
+             if name not in (f"{prefix}pct", f"{prefix}price")]
+    return (df.drop(*temps)
+            .withColumnRenamed(f"{prefix}pct", pct_name)
+            .withColumnRenamed(f"{prefix}price", price_name))
+
+
+def add_markdown(df: DataFrame, price: str, cost: str, start: str, discard: str, at: str,
+                 pct_name: str = "discount_pct", price_name: str = "sale_price") -> DataFrame:
+    """Add the authoritative curve's discount and price; inputs are column names or SQL text."""
+    stages = markdown_stages(*(_quote(c) for c in (price, cost, start, discard, at)))
+    return _apply(df, stages, "_mk_", pct_name, price_name)
+
+
+def add_preview(df: DataFrame, price: str, cost: str, start: str, discard: str, at: str,
+                pct_name: str = "discount_pct", price_name: str = "sale_price") -> DataFrame:
+    """Add the preview curve's discount and price (doubles, null outside the window)."""
+    stages = preview_stages(*(_quote(c) for c in (price, cost, start, discard, at)))
+    return _apply(df, stages, "_pv_", pct_name, price_name)
+
+
+def nested_select(stages: list[list[tuple[str, str]]], source: str, outputs: list[str]) -> str:
+    """The stages as nested SELECTs over ``source``, ending in ``outputs``."""
+    query = source
+    for stage in stages:
+        cols = ", ".join(f"{sql} AS {name}" for name, sql in stage)
+        query = f"SELECT *, {cols} FROM ({query})"
+    return f"SELECT {', '.join(outputs)} FROM ({query})"
 
 
 def price_floor(cost: Column) -> Column:

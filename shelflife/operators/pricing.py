@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.curve import FLOOR_FACTOR, markdown_price, preview_price, price_floor
+from ..functions.curve import FLOOR_FACTOR, add_markdown, add_preview, price_floor
 from ..functions.time import (floored_seconds, instant_lit, instant_sql, resolve_duration,
                               resolve_instant)
 from .inventory import batch_details, discounted_products, distinct_snapshots, in_window
@@ -23,14 +23,12 @@ CURVE_INPUTS = ("optimal_price", "buy_cost", "discount_starts_at", "discard_at")
 def with_markdown(df: DataFrame, at: str, pct_name: str = "discount_pct",
                   price_name: str = "sale_price") -> DataFrame:
     """Add the authoritative curve's discount and price at ``at`` (SQL text or a column name)."""
-    pct, sale = markdown_price(*CURVE_INPUTS, at)
-    return df.withColumn(pct_name, pct).withColumn(price_name, sale)
+    return add_markdown(df, *CURVE_INPUTS, at, pct_name, price_name)
 
 
 def with_preview(df: DataFrame, at: str, pct_name: str = "discount_pct",
                  price_name: str = "sale_price") -> DataFrame:
-    pct, sale = preview_price(*CURVE_INPUTS, at)
-    return df.withColumn(pct_name, pct).withColumn(price_name, sale)
+    return add_preview(df, *CURVE_INPUTS, at, pct_name, price_name)
 
 
 def markdown_prices(products: DataFrame, batches: DataFrame,
