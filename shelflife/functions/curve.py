@@ -70,7 +70,7 @@ def markdown_stages(price: str, cost: str, start: str, discard: str, at: str,
           f"ELSE try_cast({round_double_sql(f'100D * {f}')} AS DECIMAL(7,2)) END"),
          (f"{prefix}price",
           f"CASE WHEN {nul} THEN NULL WHEN {no_discount} THEN CAST({price} AS DECIMAL(10,2)) "
-          f"ELSE try_cast(greatest({round_double_sql(f'CAST({price} AS DOUBLE) * (1D - {f})')}, "
+          f"WHEN {f} IS NULL THEN NULL ELSE try_cast(greatest({round_double_sql(f'CAST({price} AS DOUBLE) * (1D - {f})')}, "
           f"{round_double_sql(f'{k} * CAST({cost} AS DOUBLE)')}) AS DECIMAL(10,2)) END")],
     ]
 

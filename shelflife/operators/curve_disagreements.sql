@@ -17,7 +17,8 @@ WITH d AS (
   SELECT batch_id,
          CASE WHEN price IS NULL OR cost IS NULL OR s IS NULL THEN NULL
               WHEN w <= 0 OR e <= 0 THEN CAST(full_price AS DECIMAL(10,2))
-              ELSE CAST(greatest(round(CAST(price * (1 - frac) AS DECIMAL(24,10)), 2),
+              WHEN frac IS NULL THEN NULL
+            ELSE CAST(greatest(round(CAST(price * (1 - frac) AS DECIMAL(24,10)), 2),
                                  round(CAST(1.08::DOUBLE * cost AS DECIMAL(24,10)), 2)) AS DECIMAL(10,2))
          END AS markdown_price,
          CASE WHEN price IS NULL OR cost IS NULL OR s IS NULL

@@ -19,6 +19,7 @@ SELECT batch_id, product_name, full_price AS optimal_price,
             ELSE CAST(round(CAST(100 * frac AS DECIMAL(24,10)), 2) AS DECIMAL(7,2)) END AS discount_pct,
        CASE WHEN price IS NULL OR cost IS NULL THEN NULL
             WHEN w <= 0 OR e <= 0 THEN CAST(full_price AS DECIMAL(10,2))
+            WHEN frac IS NULL THEN NULL
             ELSE CAST(greatest(round(CAST(price * (1 - frac) AS DECIMAL(24,10)), 2),
                                round(CAST(1.08::DOUBLE * cost AS DECIMAL(24,10)), 2)) AS DECIMAL(10,2))
        END AS sale_price
