@@ -61,9 +61,11 @@ PRICED, NOT_FOUND, INVALID = "priced", "not_found", "invalid"
 
 
 def price_requests_answered(requests: DataFrame, products: DataFrame, batches: DataFrame,
-                            default_at) -> DataFrame:
+                            default_at, keep: tuple[str, ...] = ()) -> DataFrame:
     """Answer look-ups; ``default_at`` (a Column) prices requests without an instant.
 
+    ``keep`` names request columns carried through to the answers.
+
     Invalid ids never enter the join, so null or negative keys cannot pile up
     in one shuffle partition; valid ones join the shipment details (broadcast
     at run time when small, otherwise a skew-aware sort-merge join).
@@ -76,12 +78,12 @@ def price_requests_answered(requests: DataFrame, products: DataFrame, batches: D
     priced = with_markdown(joined, "priced_at")
     found = F.col("_found_id").isNotNull()
     answered = priced.select(
-        "request_id", "batch_id", "priced_at",
+        "request_id", "batch_id", "priced_at", *keep,
         F.when(found, F.lit(PRICED)).otherwise(F.lit(NOT_FOUND)).alias("outcome"),
         F.when(found, F.col("discount_pct")).alias("discount_pct"),
         F.when(found, F.col("sale_price")).alias("sale_price"))
     invalid = r.filter(~F.coalesce(valid, F.lit(False))).select(
-        "request_id", "batch_id", "priced_at", F.lit(INVALID).alias("outcome"),
+        "request_id", "batch_id", "priced_at", *keep, F.lit(INVALID).alias("outcome"),
         F.lit(None).cast("decimal(7,2)").alias("discount_pct"),
         F.lit(None).cast("decimal(10,2)").alias("sale_price"))
     return answered.unionByName(invalid)

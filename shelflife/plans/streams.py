@@ -21,7 +21,7 @@ from ..sources.tables import read_stream, read_table, table_path
 from ..streaming.common import read_current
 from ..streaming.deals import current_deals, start_stream_deals
 from ..streaming.ingest import QUARANTINE_SCHEMA, start_stream_snapshot_ingest
-from ..streaming.prices import start_stream_prices
+from ..streaming.prices import read_answers, start_stream_prices
 from ..streaming.stock import WINNER_SCHEMA, start_stream_stock_levels
 from ..streaming.totals import start_stream_disposal_totals
 from .catalog import REPORT_AT
@@ -50,7 +50,7 @@ def stream_prices(spark: SparkSession, root: str) -> DataFrame:
     _run(start_stream_prices(_source(spark, root, "price_requests"),
                              read_table(spark, root, "product_types"), read_table(spark, root, "batches"),
                              f"{work}/answers", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/answers")
+    return read_answers(spark, f"{work}/answers")
 
 
 def stream_stock_levels(spark: SparkSession, root: str) -> DataFrame:
