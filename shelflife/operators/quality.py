@@ -127,3 +127,21 @@ def tied_latest_snapshots(snapshots: DataFrame) -> DataFrame:
                  (all_same("discount_percentage") & all_same("discounted_price")).alias("_same"))
             .filter((F.col("snapshots") >= 2) & ~F.col("_same"))
             .drop("_same"))
+
+
+def category_variants(products: DataFrame) -> DataFrame:
+    """Category spellings that differ from another spelling only by case or surrounding spaces.
+
+    Groups products by the trimmed, lower-cased category; every stored spelling
+    of a group with more than one spelling is reported with its product count,
+    so the catalogue can be cleaned before reports split one category in two.
+    """
+    key = F.lower(F.trim(F.col("category")))
+    spellings = (products.filter(F.col("category").isNotNull())
+                 .groupBy(key.alias("category_key"), "category")
+                 .agg(F.count(F.lit(1)).alias("products")))
+    groups = (spellings.groupBy("category_key")
+              .agg(F.count(F.lit(1)).alias("spellings"))
+              .filter(F.col("spellings") > 1))
+    return spellings.join(groups, "category_key", "inner").select(
+        "category_key", "category", "products", "spellings")

@@ -267,3 +267,22 @@ def disposal_reconciliation(batches: DataFrame, disposals: DataFrame,
     return (joined.withColumn("issue", F.explode(issues))
             .select(F.col("id").alias("batch_id"), "issue", "quantity_received",
                     "quantity_remaining", "disposals", "units_disposed"))
+
+
+def markdown_cost(products: DataFrame, batches: DataFrame, snapshots: DataFrame,
+                  at: datetime | str | None = None) -> DataFrame:
+    """Per category: revenue given up by the current markdowns and the margin still kept.
+
+    Over the current deals, ``markdown_value`` sums units left x (full price -
+    stored price) and ``margin_value`` sums units left x (stored price - cost);
+    a negative margin means stock is on sale below cost.
+    """
+    deals = discounted_products(products, batches, snapshots, at)
+    units = F.col("quantity_remaining").cast("decimal(10,0)")
+    return deals.groupBy("category").agg(
+        F.count(F.lit(1)).alias("deals"),
+        F.sum(F.col("quantity_remaining").cast("long")).alias("units"),
+        F.sum(units * (F.col("optimal_price") - F.col("current_price"))).cast("decimal(20,2)")
+        .alias("markdown_value"),
+        F.sum(units * (F.col("current_price") - F.col("buy_cost"))).cast("decimal(20,2)")
+        .alias("margin_value"))

@@ -227,6 +227,11 @@ def disposal_reconciliation(spark: SparkSession, root: str, at=REPORT_AT) -> Dat
     return reports.disposal_reconciliation(b, d, at)
 
 
+def markdown_cost(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
+    p, b, e, _ = _inv(spark, root)
+    return reports.markdown_cost(p, b, e, at)
+
+
 # ---- history
 
 def snapshot_deltas(spark: SparkSession, root: str) -> DataFrame:
@@ -265,6 +270,10 @@ def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.orphan_rows(*_inv(spark, root))
 
 
+def category_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.category_variants(read_table(spark, root, "product_types"))
+
+
 # ---- feeds
 
 def status_board(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
