@@ -136,3 +136,16 @@ def nested_select(stages: list[list[tuple[str, str]]], source: str, outputs: lis
 def price_floor(cost: Column) -> Column:
     """Cost plus the minimum margin, rounded half up to cents, in exact decimal."""
     return F.round(cost * F.lit(FLOOR_FACTOR).cast("decimal(3,2)"), 2).cast("decimal(10,2)")
+
+
+def keep_priced(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, a test over columns the curve stages computed.
+
+    A plain ``filter`` here would be pushed below the curve projection, into the
+    scan or join beneath it, with every stage inlined into the predicate (and the
+    curve then evaluated twice per row, once in the join condition). Turning the
+    test into a one-element-or-empty array and inlining it keeps the test where
+    it is written, after the curve has been computed once.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.array_compact(F.array(F.when(condition, row)))))

@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.curve import price_floor
+from ..functions.curve import keep_priced, price_floor
 from ..functions.time import instant_lit, instant_sql, resolve_instant
 from ..session import materialize
 from ..sources.sinks import append_parquet, read_if_exists, write_parquet
@@ -161,7 +161,7 @@ def record_snapshots(products: DataFrame, batches: DataFrame, snapshots: DataFra
     priced = with_markdown(candidates, instant_sql(at))
     ok = (F.col("sale_price").isNotNull() & F.col("discount_pct").isNotNull()
           & (F.col("discount_pct") >= 0) & (F.col("discount_pct") <= 100) & (F.col("sale_price") > 0))
-    rows = (priced.filter(ok)
+    rows = (keep_priced(priced, ok)
             .select("batch_id", F.col("discount_pct").cast("decimal(5,2)").alias("discount_percentage"),
                     F.col("sale_price").alias("discounted_price"),
                     instant_lit(at).alias("calculated_at")))
@@ -398,11 +398,14 @@ def quarantine_reasons(df: DataFrame, table: str, orphan_ids: DataFrame) -> Data
     id with another distinct row, or for a missing parent.
     """
     rows = df.dropDuplicates()
-    per_id = (rows.select("id", F.explode(broken_rules(rows, table)).alias("rule"))
-              .groupBy("id").agg(F.array_sort(F.collect_set("rule")).alias("_rules")))
-    versions = rows.groupBy("id").agg(F.count(F.lit(1)).alias("_versions"))
+    # One aggregate per id: its distinct versions and the rules any version breaks.
+    # collect_set over rule arrays stays small (at most one entry per rule combination).
+    per_id = (rows.select("id", broken_rules(rows, table).alias("_broken"))
+              .groupBy("id").agg(F.count(F.lit(1)).alias("_versions"),
+                                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("_broken"))))
+                                 .alias("_rules")))
     orphans = orphan_ids.select("id", F.lit(True).alias("_orphan")).distinct()
-    return (rows.join(per_id, "id", "left").join(versions, "id", "left").join(orphans, "id", "left")
+    return (rows.join(per_id, "id", "left").join(orphans, "id", "left")
             .withColumn("reasons", F.concat(
                 F.coalesce(F.col("_rules"), F.array().cast("array<string>")),
                 F.array_compact(F.array(

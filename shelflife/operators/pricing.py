@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.curve import FLOOR_FACTOR, add_markdown, add_preview, price_floor
+from ..functions.curve import FLOOR_FACTOR, add_markdown, add_preview, keep_priced, price_floor
 from ..functions.time import (floored_seconds, instant_lit, instant_sql, resolve_duration,
                               resolve_instant)
 from .inventory import batch_details, discounted_products, distinct_snapshots, in_window
@@ -141,10 +141,11 @@ def curve_disagreements(products: DataFrame, batches: DataFrame,
     details = batch_details(products, batches)
     priced = with_markdown(details, instant_sql(at), "_m_pct", "markdown_price")
     priced = with_preview(priced, instant_sql(at), "_p_pct", "preview_price")
-    diff = F.col("preview_price") - F.col("markdown_price").cast("double")
-    return (priced.filter(F.col("preview_price").isNotNull() & F.col("markdown_price").isNotNull())
-            .withColumn("difference", diff)
-            .filter(F.abs(F.col("difference")) > F.lit(0.01))
+    priced = priced.withColumn(
+        "difference", F.col("preview_price") - F.col("markdown_price").cast("double"))
+    apart = (F.col("preview_price").isNotNull() & F.col("markdown_price").isNotNull()
+             & (F.abs(F.col("difference")) > F.lit(0.01)))
+    return (keep_priced(priced, apart)
             .select("batch_id", "markdown_price", "preview_price", "difference"))
 
 
@@ -155,8 +156,8 @@ def snapshot_recheck(snapshots: DataFrame, products: DataFrame, batches: DataFra
     checked = with_markdown(joined, "calculated_at", "expected_pct", "expected_price")
     differs = (~F.col("discount_percentage").eqNullSafe(F.col("expected_pct"))
                | ~F.col("discounted_price").eqNullSafe(F.col("expected_price")))
-    return (checked.filter(F.col("expected_pct").isNotNull() & F.col("expected_price").isNotNull()
-                           & differs)
+    found = F.col("expected_pct").isNotNull() & F.col("expected_price").isNotNull() & differs
+    return (keep_priced(checked, found)
             .select("id", "batch_id", "calculated_at",
                     F.col("discount_percentage").alias("stored_pct"),
                     F.col("discounted_price").alias("stored_price"),
@@ -172,10 +173,11 @@ def stale_deals(products: DataFrame, batches: DataFrame, snapshots: DataFrame,
     deals = with_markdown(discounted_products(products, batches, snapshots, at),
                           instant_sql(at), "_live_pct", "live_price")
     age = floored_seconds(instant_lit(at), F.col("last_calculated_at"))
-    return (deals.withColumn("age_seconds", age)
-            .withColumn("is_old", F.col("age_seconds") > F.lit(max_age_s))
-            .withColumn("drift", (F.col("live_price") - F.col("current_price")).cast("decimal(11,2)"))
-            .filter(F.col("is_old") | (F.col("drift").isNotNull() & (F.col("drift") != 0)))
+    checked = (deals.withColumn("age_seconds", age)
+               .withColumn("is_old", F.col("age_seconds") > F.lit(max_age_s))
+               .withColumn("drift", (F.col("live_price") - F.col("current_price")).cast("decimal(11,2)")))
+    stale = F.col("is_old") | (F.col("drift").isNotNull() & (F.col("drift") != 0))
+    return (keep_priced(checked, stale)
             .select("batch_id", "last_calculated_at", "age_seconds", "is_old", "current_price",
                     "live_price", "drift"))
 

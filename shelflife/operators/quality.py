@@ -99,8 +99,10 @@ def orphan_rows(products: DataFrame, batches: DataFrame, snapshots: DataFrame,
     batch_ids = batches.select(F.col("id").alias("parent_id")).distinct()
 
     def orphans(child: DataFrame, table: str, fk: str, parents: DataFrame) -> DataFrame:
-        return (child.select("id", F.col(fk).alias("parent_id")).distinct()
-                .join(parents, "parent_id", "left_anti")
+        # Anti join first: the child table is shuffled once, and only the (rare)
+        # orphans are de-duplicated afterwards.
+        return (child.select("id", F.col(fk).alias("parent_id"))
+                .join(parents, "parent_id", "left_anti").distinct()
                 .select(F.lit(table).alias("table_name"), "id", "parent_id"))
 
     return reduce(DataFrame.unionByName, [

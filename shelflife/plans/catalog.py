@@ -26,10 +26,15 @@ def _inv(spark: SparkSession, root: str):
     return load_tables(spark, root)
 
 
+def _tables(spark: SparkSession, root: str, *names: str) -> tuple[DataFrame, ...]:
+    """Typed scans of just the named tables (each scan lists files and reads a footer)."""
+    return tuple(read_table(spark, root, n) for n in names)
+
+
 # ---- shipments and deals
 
 def batch_details(spark: SparkSession, root: str) -> DataFrame:
-    p, b, _, _ = _inv(spark, root)
+    p, b = _tables(spark, root, "product_types", "batches")
     return inventory.batch_details(p, b)
 
 
@@ -42,58 +47,58 @@ def latest_snapshot(spark: SparkSession, root: str, until=None) -> DataFrame:
 
 
 def active_batches(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return inventory.active_batches(p, b, e, at)
 
 
 def inventory_overview(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return inventory.inventory_overview(p, b, e, at)
 
 
 def expiring_soonest(spark: SparkSession, root: str, at=REPORT_AT, limit: int = 10) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return inventory.expiring_soonest(p, b, e, at, limit)
 
 
 def fresh_batches(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return inventory.fresh_batches(p, b, e, at)
 
 
 def expiry_queue(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return inventory.expiry_queue(p, b, e, at)
 
 
 def discounted_products(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return inventory.discounted_products(p, b, e, at)
 
 
 def best_deals(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return inventory.best_deals(p, b, e, at)
 
 
 def low_stock(spark: SparkSession, root: str, at=REPORT_AT, threshold: int = 5) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return inventory.low_stock(p, b, e, at, threshold)
 
 
 def deals_by_category(spark: SparkSession, root: str, at=REPORT_AT,
                       category: str | None = "Dairy") -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return inventory.deals_by_category(p, b, e, at, category)
 
 
 def deals_as_of(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return inventory.deals_as_of(p, b, e, as_of)
 
 
 def unpriced_batches(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return inventory.unpriced_batches(p, b, e, at)
 
 
@@ -109,49 +114,49 @@ def batch_history(spark: SparkSession, root: str) -> DataFrame:
 # ---- pricing
 
 def markdown_prices(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    p, b, _, _ = _inv(spark, root)
+    p, b = _tables(spark, root, "product_types", "batches")
     return pricing.markdown_prices(p, b, at)
 
 
 def preview_prices(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    p, b, _, _ = _inv(spark, root)
+    p, b = _tables(spark, root, "product_types", "batches")
     return pricing.preview_prices(p, b, at)
 
 
 def live_prices(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    p, b, _, _ = _inv(spark, root)
+    p, b = _tables(spark, root, "product_types", "batches")
     return pricing.live_prices(p, b, at)
 
 
 def price_at(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    p, b, _, _ = _inv(spark, root)
+    p, b = _tables(spark, root, "product_types", "batches")
     return pricing.price_at(read_table(spark, root, "price_requests"), p, b, at)
 
 
 def price_forecast(spark: SparkSession, root: str, at=REPORT_AT,
                    horizon=timedelta(days=7), step=timedelta(days=1)) -> DataFrame:
-    p, b, _, _ = _inv(spark, root)
+    p, b = _tables(spark, root, "product_types", "batches")
     return pricing.price_forecast(p, b, at, horizon, step)
 
 
 def floor_audit(spark: SparkSession, root: str) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return pricing.floor_audit(e, p, b)
 
 
 def curve_disagreements(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    p, b, _, _ = _inv(spark, root)
+    p, b = _tables(spark, root, "product_types", "batches")
     return pricing.curve_disagreements(p, b, at)
 
 
 def snapshot_recheck(spark: SparkSession, root: str) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return pricing.snapshot_recheck(e, p, b)
 
 
 def stale_deals(spark: SparkSession, root: str, at=REPORT_AT,
                 max_age=timedelta(hours=24)) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return pricing.stale_deals(p, b, e, at, max_age)
 
 
@@ -170,42 +175,42 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def waste_report(spark: SparkSession, root: str) -> DataFrame:
-    p, b, _, d = _inv(spark, root)
+    p, b, d = _tables(spark, root, "product_types", "batches", "disposal_log")
     return reports.waste_report(p, b, d)
 
 
 def daily_waste(spark: SparkSession, root: str) -> DataFrame:
-    p, b, _, d = _inv(spark, root)
+    p, b, d = _tables(spark, root, "product_types", "batches", "disposal_log")
     return reports.daily_waste(d, p, b)
 
 
 def sell_through(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    p, b, _, d = _inv(spark, root)
+    p, b, d = _tables(spark, root, "product_types", "batches", "disposal_log")
     return reports.sell_through(p, b, d, at)
 
 
 def expiry_calendar(spark: SparkSession, root: str, at=REPORT_AT, days: int = 14) -> DataFrame:
-    p, b, _, _ = _inv(spark, root)
+    p, b = _tables(spark, root, "product_types", "batches")
     return reports.expiry_calendar(p, b, at, days)
 
 
 def stock_value_at_risk(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    p, b, _, _ = _inv(spark, root)
+    p, b = _tables(spark, root, "product_types", "batches")
     return reports.stock_value_at_risk(p, b, at)
 
 
 def category_markdown_summary(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return reports.category_markdown_summary(p, b, e, at)
 
 
 def hourly_discount_index(spark: SparkSession, root: str) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return reports.hourly_discount_index(e, p, b)
 
 
 def approx_discount_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return reports.approx_discount_quantiles(e, p, b)
 
 
@@ -218,17 +223,17 @@ def most_requested_batches(spark: SparkSession, root: str, k: int = 10) -> DataF
 
 
 def daily_deal_replay(spark: SparkSession, root: str, start=REPLAY_START, end=REPORT_AT) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return reports.daily_deal_replay(p, b, e, start, end)
 
 
 def disposal_reconciliation(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    _, b, _, d = _inv(spark, root)
+    b, d = _tables(spark, root, "batches", "disposal_log")
     return reports.disposal_reconciliation(b, d, at)
 
 
 def markdown_cost(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return reports.markdown_cost(p, b, e, at)
 
 
@@ -239,7 +244,7 @@ def snapshot_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_rises(spark: SparkSession, root: str) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return history.price_rises(e, p, b)
 
 
@@ -248,7 +253,7 @@ def repricing_cadence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_timeline(spark: SparkSession, root: str) -> DataFrame:
-    _, b, e, d = _inv(spark, root)
+    b, e, d = _tables(spark, root, "batches", "discount_events", "disposal_log")
     return history.batch_timeline(b, e, d)
 
 
@@ -285,12 +290,12 @@ def expiry_alerts(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
 
 
 def shelf_labels(spark: SparkSession, root: str, at=REPORT_AT, currency: str = "MXN") -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return feeds.shelf_labels(p, b, e, at, currency)
 
 
 def export_deals_json(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return feeds.export_deals_json(p, b, e, at)
 
 
@@ -301,7 +306,7 @@ def append_products(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
 
 
 def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return maintenance.ingest_snapshots(e, p, b).rejected
 
 
@@ -311,12 +316,12 @@ def receive_batches(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
 
 
 def record_snapshots(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    p, b, e, _ = _inv(spark, root)
+    p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return maintenance.record_snapshots(p, b, e, at)
 
 
 def record_disposals(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    _, b, _, d = _inv(spark, root)
+    b, d = _tables(spark, root, "batches", "disposal_log")
     return maintenance.record_disposals(b, d, read_table(spark, root, "disposal_orders"), at)
 
 
@@ -326,13 +331,13 @@ def update_stock(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delete_batches(spark: SparkSession, root: str) -> DataFrame:
-    _, b, e, d = _inv(spark, root)
+    b, e, d = _tables(spark, root, "batches", "discount_events", "disposal_log")
     report, _ = maintenance.delete_batches(read_table(spark, root, "removals"), b, e, d)
     return report
 
 
 def delete_products(spark: SparkSession, root: str) -> DataFrame:
-    p, b, _, _ = _inv(spark, root)
+    p, b = _tables(spark, root, "product_types", "batches")
     report, _ = maintenance.delete_products(read_table(spark, root, "removals"), p, b)
     return report
 
