@@ -450,3 +450,58 @@ def load_inventory_job(spark: SparkSession, source_root: str, clean_root: str,
         write_parquet(df.filter(F.size("reasons") > 0),
                       f"{quarantine_root.rstrip('/')}/{name}.parquet")
     return report
+
+
+# ---------------------------------------------------------------- generic insert
+
+# Parent of each table: (parent table, foreign-key column); products have none.
+PARENTS = {"batches": ("product_types", "product_type_id"),
+           "discount_events": ("batches", "batch_id"),
+           "disposal_log": ("batches", "batch_id")}
+
+
+def append_rows(rows: DataFrame, table: str, stored: DataFrame | None = None,
+                parents: DataFrame | None = None, at: datetime | str | None = None) -> Outcome:
+    """Validate rows for insertion into an inventory table.
+
+    A null ``created_at`` (products and shipments) defaults to ``at``; exact
+    repeats count once. A row is rejected for every table rule it breaks, for
+    sharing its id with another new row or with a stored row (``stored``), and
+    for a parent id missing from ``parents``. Accepted rows keep their values.
+    """
+    at = resolve_instant(at)
+    columns = [f.name for f in SCHEMAS[table].fields]
+    new = conform(rows, table)
+    if "created_at" in columns:
+        new = new.withColumn("created_at", F.coalesce(F.col("created_at"), instant_lit(at)))
+    new = new.dropDuplicates()
+    clashes = new.groupBy("id").agg(F.count(F.lit(1)).alias("_versions"))
+    if stored is not None:
+        taken = stored.select("id").distinct().withColumn("_stored", F.lit(True))
+        clashes = clashes.join(taken, "id", "left")
+    else:
+        clashes = clashes.withColumn("_stored", F.lit(None).cast("boolean"))
+    checked = new.join(clashes, "id", "left")
+    extra = [F.when(F.col("_versions") > 1, F.lit("duplicate_id")),
+             F.when(F.col("_stored"), F.lit("id_exists"))]
+    if parents is not None and table in PARENTS:
+        _, fk = PARENTS[table]
+        known = parents.select(F.col("id").alias(fk)).distinct().withColumn("_parent", F.lit(True))
+        checked = checked.join(known, fk, "left")
+        extra.append(F.when(F.col(fk).isNotNull() & F.col("_parent").isNull(), F.lit("missing_parent")))
+    checked = checked.withColumn("reasons", F.concat(broken_rules(checked, table),
+                                                     F.array_compact(F.array(*extra))))
+    accepted = checked.filter(F.size("reasons") == 0).select(*columns)
+    rejected = checked.filter(F.size("reasons") > 0).select(*columns, "reasons")
+    return Outcome(accepted, rejected)
+
+
+def append_rows_job(rows: DataFrame, table: str, table_path: str, rejects_path: str,
+                    parents: DataFrame | None = None, at: datetime | str | None = None) -> Outcome:
+    """Append the accepted rows to the table at ``table_path``; write the rejected ones."""
+    spark = rows.sparkSession
+    stored = read_if_exists(spark, table_path, table)
+    out = append_rows(rows, table, stored, parents, at)
+    append_parquet(materialize(out.accepted), table_path)
+    write_parquet(out.rejected, rejects_path, "overwrite")
+    return out

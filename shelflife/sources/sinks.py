@@ -56,6 +56,11 @@ def json_objects(df: DataFrame, columns: list[str]) -> F.Column:
                                          "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
 
 
+def export_json(df: DataFrame) -> DataFrame:
+    """``df`` as one JSON text per row (column ``json``) in the wire format."""
+    return df.select(json_objects(df, df.columns).alias("json"))
+
+
 def write_json_lines(df: DataFrame, column: str, path: str) -> None:
     """Write one JSON text per line to a new folder."""
     df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelflife.operators import maintenance as mt
 from shelflife.sources.tables import SCHEMAS, load_tables, read_table
@@ -137,3 +138,32 @@ def test_load_inventory_job_writes_clean_and_quarantine(spark, sf_small, tmp_pat
         assert clean.count() == r.rows_accepted
         assert quarantined.count() == r.rows_rejected
         assert r.rows_read >= r.rows_distinct
+
+
+def test_append_rows_checks_rules_keys_and_parents(spark):
+    batches = _batches(spark, [(1, 10, 5)])
+    products = spark.createDataFrame([(1, "Milk", "Dairy", Decimal("1"), Decimal("2"), 2, 5, T0)],
+                                     SCHEMAS["product_types"])
+    new = spark.createDataFrame([
+        (1, 1, 10, 5, T0, T0 + timedelta(days=5), T0 + timedelta(days=3), None),   # id already stored
+        (2, 1, 10, 5, T0, T0 + timedelta(days=5), T0 + timedelta(days=3), None),   # accepted
+        (3, 7, 10, 5, T0, T0 + timedelta(days=5), T0 + timedelta(days=3), T0),     # unknown product
+        (4, 1, 0, 0, T0, T0 + timedelta(days=5), T0 + timedelta(days=3), T0),      # received_positive
+    ], SCHEMAS["batches"])
+    out = mt.append_rows(new, "batches", stored=batches, parents=products, at=T0)
+    accepted = out.accepted.collect()
+    assert [(r.id, r.created_at) for r in accepted] == [(2, datetime(2024, 2, 1))]
+    assert {r.id: list(r.reasons) for r in out.rejected.collect()} == {
+        1: ["id_exists"], 3: ["missing_parent"], 4: ["received_positive"]}
+
+
+def test_append_rows_job_round_trip(spark, store, sf_small, tmp_path):
+    path = f"{store}/batches.parquet"
+    before = spark.read.parquet(path).count()
+    products = read_table(spark, sf_small, "product_types")
+    feed = read_table(spark, sf_small, "batches").withColumn("id", F.col("id") + F.lit(10_000_000))
+    first = mt.append_rows_job(feed, "batches", path, str(tmp_path / "r1"), products, T0)
+    added = first.accepted.count()
+    assert added > 0 and spark.read.parquet(path).count() == before + added
+    mt.append_rows_job(feed, "batches", path, str(tmp_path / "r2"), products, T0)
+    assert spark.read.parquet(path).count() == before + added
