@@ -1,9 +1,10 @@
 """Typed scans of the inventory tables and of the job inputs.
 
 Every table is read with the declared column names and types below. A
-missing column fails the read (the projection cannot be resolved); extra
-columns are ignored. Only the requested columns reach the Parquet reader, so
-Catalyst can still prune columns and push filters into the scan.
+missing column fails the read with a ``ValueError``; extra columns are
+ignored; a column stored with another type is cast. Only the columns a job
+uses reach the Parquet reader, so Catalyst still prunes columns and pushes
+filters into the scan.
 """
 
 from __future__ import annotations
@@ -80,8 +81,19 @@ def table_path(root: str, name: str) -> str:
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
-    """Project ``df`` onto the declared columns of ``name``, casting each to its type."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+    """Project ``df`` onto the declared columns of ``name``, casting each to its type.
+
+    A missing column fails here. When the columns already have the declared
+    names, order and types, ``df`` is returned as it is.
+    """
+    declared = SCHEMAS[name].fields
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    missing = [f.name for f in declared if f.name not in actual]
+    if missing:
+        raise ValueError(f"table {name} lacks column(s) {', '.join(missing)}")
+    if df.columns == [f.name for f in declared] and all(actual[f.name] == f.dataType for f in declared):
+        return df
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared])
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

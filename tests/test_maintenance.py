@@ -167,3 +167,12 @@ def test_append_rows_job_round_trip(spark, store, sf_small, tmp_path):
     assert added > 0 and spark.read.parquet(path).count() == before + added
     mt.append_rows_job(feed, "batches", path, str(tmp_path / "r2"), products, T0)
     assert spark.read.parquet(path).count() == before + added
+
+
+def test_missing_column_fails_the_read(spark, tmp_path):
+    from shelflife.sources.tables import read_table as read
+
+    path = tmp_path / "t"
+    spark.createDataFrame([(1, "x")], "id long, name string").write.parquet(str(path / "product_types.parquet"))
+    with pytest.raises(ValueError, match="lacks column"):
+        read(spark, str(path), "product_types")
