@@ -26,7 +26,7 @@ from ..sources.sinks import append_parquet, read_if_exists, write_parquet
 from ..sources.tables import SCHEMAS, conform
 from .inventory import batch_details, in_window
 from .pricing import with_markdown
-from .quality import broken_rules, orphan_rows
+from .quality import broken_rules
 from .reports import DISPOSAL_METHODS
 
 LONG_MAX = 0x7FFFFFFFFFFFFFFF
@@ -391,49 +391,57 @@ def receive_batches_job(deliveries: DataFrame, products: DataFrame, batches_path
 
 # ---------------------------------------------------------------- loading
 
-def quarantine_reasons(df: DataFrame, table: str, orphan_ids: DataFrame) -> DataFrame:
-    """Distinct rows of ``df`` with every reason to reject them (empty when accepted).
+def quarantine_reasons(df: DataFrame, table: str, parents: DataFrame | None = None) -> DataFrame:
+    """Distinct rows of ``df`` with their stored copies and every reason to reject them.
 
     A row is rejected for any rule broken by a row with its id, for sharing its
-    id with another distinct row, or for a missing parent.
+    id with another distinct row, or for a parent id missing from ``parents``
+    (``reasons`` is empty when the row is accepted; ``_copies`` counts stored
+    rows). Repeated rows are collapsed by an aggregate whose map-side step
+    merges copies before the shuffle.
     """
-    rows = df.dropDuplicates()
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     # One aggregate per id: its distinct versions and the rules any version breaks.
     # collect_set over rule arrays stays small (at most one entry per rule combination).
     per_id = (rows.select("id", broken_rules(rows, table).alias("_broken"))
               .groupBy("id").agg(F.count(F.lit(1)).alias("_versions"),
                                  F.array_sort(F.array_distinct(F.flatten(F.collect_set("_broken"))))
                                  .alias("_rules")))
-    orphans = orphan_ids.select("id", F.lit(True).alias("_orphan")).distinct()
-    return (rows.join(per_id, "id", "left").join(orphans, "id", "left")
-            .withColumn("reasons", F.concat(
+    checked = rows.join(per_id, "id", "left")
+    orphan = F.lit(None).cast("boolean")
+    if parents is not None and table in PARENTS:
+        _, fk = PARENTS[table]
+        known = parents.select(F.col("id").alias(fk)).distinct().withColumn("_parent", F.lit(True))
+        checked = checked.join(known, fk, "left")
+        orphan = F.col("_parent").isNull()
+    return (checked.withColumn("reasons", F.concat(
                 F.coalesce(F.col("_rules"), F.array().cast("array<string>")),
                 F.array_compact(F.array(
                     F.when(F.col("_versions") > 1, F.lit("duplicate_id")),
-                    F.when(F.col("_orphan"), F.lit("orphan"))))))
-            .drop("_rules", "_versions", "_orphan"))
+                    F.when(orphan, F.lit("orphan"))))))
+            .select(*df.columns, "_copies", "reasons"))
 
 
 def load_inventory(products: DataFrame, batches: DataFrame, snapshots: DataFrame,
                    disposals: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Count report per table and, per table, its distinct rows with rejection reasons."""
+    """Count report per table and, per table, its distinct rows with rejection reasons.
+
+    Parents are judged as stored: a shipment is an orphan when no product row
+    has its product id, even if that product is itself rejected.
+    """
     tables = {"product_types": products, "batches": batches, "discount_events": snapshots,
               "disposal_log": disposals}
-    orphans = orphan_rows(products, batches, snapshots, disposals)
-    checked = {name: quarantine_reasons(df, name, orphans.filter(F.col("table_name") == name))
-               for name, df in tables.items()}
-    zero = F.lit(0).cast("long")
-    parts = []
-    for name, df in tables.items():
-        read = df.agg(F.count(F.lit(1)).alias("rows_read"),
-                      zero.alias("rows_distinct"), zero.alias("rows_accepted"))
-        kept = checked[name].agg(zero.alias("rows_read"), F.count(F.lit(1)).alias("rows_distinct"),
-                                 F.count(F.when(F.size("reasons") == 0, 1)).alias("rows_accepted"))
-        parts.append(read.unionByName(kept).agg(
-            *[F.sum(c).alias(c) for c in ("rows_read", "rows_distinct", "rows_accepted")])
-            .select(F.lit(name).alias("table_name"), "rows_read", "rows_distinct", "rows_accepted",
-                    (F.col("rows_distinct") - F.col("rows_accepted")).alias("rows_rejected")))
-    return reduce(DataFrame.unionByName, parts), checked
+    parent_of = {"batches": products, "discount_events": batches, "disposal_log": batches}
+    checked = {name: quarantine_reasons(df, name, parent_of.get(name)) for name, df in tables.items()}
+    parts = [checked[name].agg(
+                F.sum("_copies").alias("rows_read"), F.count(F.lit(1)).alias("rows_distinct"),
+                F.count(F.when(F.size("reasons") == 0, 1)).alias("rows_accepted"))
+             .select(F.lit(name).alias("table_name"),
+                     F.coalesce(F.col("rows_read"), F.lit(0).cast("long")).alias("rows_read"),
+                     "rows_distinct", "rows_accepted",
+                     (F.col("rows_distinct") - F.col("rows_accepted")).alias("rows_rejected"))
+             for name in tables]
+    return reduce(DataFrame.unionByName, parts), {n: df.drop("_copies") for n, df in checked.items()}
 
 
 def load_inventory_job(spark: SparkSession, source_root: str, clean_root: str,
