@@ -15,6 +15,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import feeds, history, inventory, maintenance, pricing, quality, reports
+from ..session import ensure_utc
 from ..sources.tables import load_tables, read_table
 
 REPORT_AT = datetime(2024, 2, 1, tzinfo=timezone.utc)
@@ -22,13 +23,17 @@ REPLAY_START = datetime(2024, 1, 2, tzinfo=timezone.utc)
 AS_OF = datetime(2024, 1, 15, tzinfo=timezone.utc)
 
 
+def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_table(ensure_utc(spark), root, name)
+
+
 def _inv(spark: SparkSession, root: str):
-    return load_tables(spark, root)
+    return load_tables(ensure_utc(spark), root)
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> tuple[DataFrame, ...]:
     """Typed scans of just the named tables (each scan lists files and reads a footer)."""
-    return tuple(read_table(spark, root, n) for n in names)
+    return tuple(_read(spark, root, n) for n in names)
 
 
 # ---- shipments and deals
@@ -39,11 +44,11 @@ def batch_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_status(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    return inventory.batch_status(read_table(spark, root, "batches"), at)
+    return inventory.batch_status(_read(spark, root, "batches"), at)
 
 
 def latest_snapshot(spark: SparkSession, root: str, until=None) -> DataFrame:
-    return inventory.latest_snapshot(read_table(spark, root, "discount_events"), until)
+    return inventory.latest_snapshot(_read(spark, root, "discount_events"), until)
 
 
 def active_batches(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
@@ -103,12 +108,12 @@ def unpriced_batches(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
 
 
 def product_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return inventory.product_catalog(read_table(spark, root, "product_types"))
+    return inventory.product_catalog(_read(spark, root, "product_types"))
 
 
 def batch_history(spark: SparkSession, root: str) -> DataFrame:
-    return inventory.batch_history(read_table(spark, root, "history_requests"),
-                                   read_table(spark, root, "discount_events"))
+    return inventory.batch_history(_read(spark, root, "history_requests"),
+                                   _read(spark, root, "discount_events"))
 
 
 # ---- pricing
@@ -130,7 +135,7 @@ def live_prices(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
 
 def price_at(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
     p, b = _tables(spark, root, "product_types", "batches")
-    return pricing.price_at(read_table(spark, root, "price_requests"), p, b, at)
+    return pricing.price_at(_read(spark, root, "price_requests"), p, b, at)
 
 
 def price_forecast(spark: SparkSession, root: str, at=REPORT_AT,
@@ -161,13 +166,13 @@ def stale_deals(spark: SparkSession, root: str, at=REPORT_AT,
 
 
 def thin_margin_products(spark: SparkSession, root: str) -> DataFrame:
-    return pricing.thin_margin_products(read_table(spark, root, "product_types"))
+    return pricing.thin_margin_products(_read(spark, root, "product_types"))
 
 
 # ---- reports
 
 def disposal_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.disposal_summary(read_table(spark, root, "disposal_log"))
+    return reports.disposal_summary(_read(spark, root, "disposal_log"))
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -215,11 +220,11 @@ def approx_discount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_requested(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_distinct_requested(read_table(spark, root, "price_requests"))
+    return reports.approx_distinct_requested(_read(spark, root, "price_requests"))
 
 
 def most_requested_batches(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return reports.most_requested_batches(read_table(spark, root, "price_requests"), k)
+    return reports.most_requested_batches(_read(spark, root, "price_requests"), k)
 
 
 def daily_deal_replay(spark: SparkSession, root: str, start=REPLAY_START, end=REPORT_AT) -> DataFrame:
@@ -240,7 +245,7 @@ def markdown_cost(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
 # ---- history
 
 def snapshot_deltas(spark: SparkSession, root: str) -> DataFrame:
-    return history.snapshot_deltas(read_table(spark, root, "discount_events"))
+    return history.snapshot_deltas(_read(spark, root, "discount_events"))
 
 
 def price_rises(spark: SparkSession, root: str) -> DataFrame:
@@ -249,7 +254,7 @@ def price_rises(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repricing_cadence(spark: SparkSession, root: str) -> DataFrame:
-    return history.repricing_cadence(read_table(spark, root, "discount_events"))
+    return history.repricing_cadence(_read(spark, root, "discount_events"))
 
 
 def batch_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -258,7 +263,7 @@ def batch_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tied_latest_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return quality.tied_latest_snapshots(read_table(spark, root, "discount_events"))
+    return quality.tied_latest_snapshots(_read(spark, root, "discount_events"))
 
 
 # ---- data quality
@@ -276,17 +281,17 @@ def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_variants(spark: SparkSession, root: str) -> DataFrame:
-    return quality.category_variants(read_table(spark, root, "product_types"))
+    return quality.category_variants(_read(spark, root, "product_types"))
 
 
 # ---- feeds
 
 def status_board(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    return feeds.status_board(read_table(spark, root, "batches"), at)
+    return feeds.status_board(_read(spark, root, "batches"), at)
 
 
 def expiry_alerts(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    return feeds.expiry_alerts(read_table(spark, root, "batches"), at)
+    return feeds.expiry_alerts(_read(spark, root, "batches"), at)
 
 
 def shelf_labels(spark: SparkSession, root: str, at=REPORT_AT, currency: str = "MXN") -> DataFrame:
@@ -302,7 +307,7 @@ def export_deals_json(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame
 # ---- maintenance (results of the change; the *_job functions also write it)
 
 def append_products(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    return maintenance.append_products(read_table(spark, root, "product_types"), at).accepted
+    return maintenance.append_products(_read(spark, root, "product_types"), at).accepted
 
 
 def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -311,8 +316,8 @@ def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def receive_batches(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    return maintenance.receive_batches(read_table(spark, root, "deliveries"),
-                                       read_table(spark, root, "product_types"), at).accepted
+    return maintenance.receive_batches(_read(spark, root, "deliveries"),
+                                       _read(spark, root, "product_types"), at).accepted
 
 
 def record_snapshots(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
@@ -322,23 +327,23 @@ def record_snapshots(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
 
 def record_disposals(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
     b, d = _tables(spark, root, "batches", "disposal_log")
-    return maintenance.record_disposals(b, d, read_table(spark, root, "disposal_orders"), at)
+    return maintenance.record_disposals(b, d, _read(spark, root, "disposal_orders"), at)
 
 
 def update_stock(spark: SparkSession, root: str) -> DataFrame:
-    return maintenance.update_stock(read_table(spark, root, "batches"),
-                                    read_table(spark, root, "stock_updates")).accepted
+    return maintenance.update_stock(_read(spark, root, "batches"),
+                                    _read(spark, root, "stock_updates")).accepted
 
 
 def delete_batches(spark: SparkSession, root: str) -> DataFrame:
     b, e, d = _tables(spark, root, "batches", "discount_events", "disposal_log")
-    report, _ = maintenance.delete_batches(read_table(spark, root, "removals"), b, e, d)
+    report, _ = maintenance.delete_batches(_read(spark, root, "removals"), b, e, d)
     return report
 
 
 def delete_products(spark: SparkSession, root: str) -> DataFrame:
     p, b = _tables(spark, root, "product_types", "batches")
-    report, _ = maintenance.delete_products(read_table(spark, root, "removals"), p, b)
+    report, _ = maintenance.delete_products(_read(spark, root, "removals"), p, b)
     return report
 
 

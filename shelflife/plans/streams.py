@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import new_work_dir
+from ..session import ensure_utc, new_work_dir
 from ..sources.sinks import stream_source_path
 from ..sources.tables import read_stream, read_table, table_path
 from ..streaming.common import read_current
@@ -28,7 +28,7 @@ from .catalog import REPORT_AT
 
 
 def _source(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    return read_stream(spark, stream_source_path(spark, table_path(root, name)), name, max_files)
+    return read_stream(ensure_utc(spark), stream_source_path(spark, table_path(root, name)), name, max_files)
 
 
 def _run(query) -> None:

@@ -45,6 +45,13 @@ def build_session(master: str | None = None, app_name: str = "shelflife",
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> SparkSession:
+    """Set the session time zone to UTC: report dates, hours and printed times are UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
