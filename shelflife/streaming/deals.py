@@ -1,11 +1,16 @@
 """Keep the current-deals table up to date as price snapshots stream in.
 
-The newest snapshot per shipment is a streaming aggregate (``max_by`` over
-(calculated_at, id)) held in Spark's state store, so it survives restarts
-through the query checkpoint and a late, older snapshot can never replace a
-newer one. Each trigger emits the shipments whose newest snapshot changed
-(update mode); ``foreachBatch`` merges them into a stored latest-snapshot table
-and rewrites the deals table from it.
+Each trigger reduces its snapshots to the newest per shipment (``max_by`` over
+(calculated_at, id), with the map-side partial step), merges them with the
+stored latest-snapshot table of the previous trigger, and rewrites the deals
+table from the result. Because the merge keeps the greater (calculated_at, id),
+a snapshot that arrives late with an older stamp never replaces a newer one,
+and repeated rows change nothing.
+
+The stored table is the only state: it keeps shipments that exist and are not
+yet past their discard time, so it stays bounded by the live inventory rather
+than by everything ever streamed. Tables are versioned per epoch (see
+``common``), so a replayed trigger rewrites the same versions.
 """
 
 from __future__ import annotations
@@ -17,12 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.curve import price_floor
-from ..functions.time import resolve_instant
+from ..functions.time import instant_lit, resolve_instant
 from ..operators.inventory import DEAL_COLUMNS, batch_details, in_window
-from .common import latest_version, read_current, read_version, write_version
+from .common import epoch_path, latest_version, read_current, read_version, write_version
 
 LATEST_SCHEMA = ("batch_id bigint, id bigint, discount_percentage decimal(5,2), "
                  "discounted_price decimal(10,2), calculated_at timestamp")
+DEAL_SCHEMA = ("batch_id bigint, product_name string, category string, optimal_price decimal(10,2), "
+               "buy_cost decimal(10,2), price_floor decimal(10,2), quantity_remaining int, "
+               "discount_starts_at timestamp, discard_at timestamp, current_discount_pct decimal(5,2), "
+               "current_price decimal(10,2), last_calculated_at timestamp")
 
 
 def newest_per_batch(snapshots: DataFrame) -> DataFrame:
@@ -48,22 +57,28 @@ def deals_from_latest(latest: DataFrame, products: DataFrame, batches: DataFrame
 
 def start_stream_deals(snapshot_stream: DataFrame, products: DataFrame, batches: DataFrame,
                        out_root: str, checkpoint: str, at: datetime | str | None = None,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Start the stream; tables ``<out_root>/latest`` and ``<out_root>/deals`` hold the results."""
-    at = resolve_instant(at)
+                       trigger: dict | None = None, follow_clock: bool = False) -> StreamingQuery:
+    """Start the stream; tables ``<out_root>/latest`` and ``<out_root>/deals`` hold the results.
+
+    ``at`` is fixed for the run; with ``follow_clock`` each trigger evaluates the
+    deals at its own processing time instead.
+    """
+    fixed_at = resolve_instant(at)
     latest_table, deals_table = f"{out_root}/latest", f"{out_root}/deals"
+    columns = [c.split(" ")[0] for c in LATEST_SCHEMA.split(", ")]
 
-    def merge(updates: DataFrame, epoch: int) -> None:
-        spark = updates.sparkSession
+    def merge(snapshots: DataFrame, epoch: int) -> None:
+        spark = snapshots.sparkSession
+        now = resolve_instant(None) if follow_clock else fixed_at
+        live = batches.filter(instant_lit(now) <= F.col("discard_at")).select(F.col("id").alias("batch_id"))
         previous = read_version(spark, latest_version(spark, latest_table, before=epoch),
                                 schema=LATEST_SCHEMA)
-        merged = newest_per_batch(previous.unionByName(updates.select(*previous.columns)))
-        write_version(merged, latest_table, epoch)
-        current = spark.read.parquet(f"{latest_table}/epoch={epoch:012d}")
-        write_version(deals_from_latest(current, products, batches, at), deals_table, epoch)
+        merged = newest_per_batch(previous.unionByName(newest_per_batch(snapshots).select(*columns)))
+        write_version(merged.join(live, "batch_id", "left_semi"), latest_table, epoch)
+        current = spark.read.parquet(epoch_path(latest_table, epoch))
+        write_version(deals_from_latest(current, products, batches, now), deals_table, epoch)
 
-    return (newest_per_batch(snapshot_stream)
-            .writeStream.outputMode("update")
+    return (snapshot_stream.writeStream
             .option("checkpointLocation", checkpoint)
             .foreachBatch(merge)
             .trigger(**(trigger or {"availableNow": True}))
@@ -72,4 +87,4 @@ def start_stream_deals(snapshot_stream: DataFrame, products: DataFrame, batches:
 
 def current_deals(spark, out_root: str) -> DataFrame:
     """The deals table as of the last completed trigger."""
-    return read_current(spark, f"{out_root}/deals")
+    return read_current(spark, f"{out_root}/deals", schema=DEAL_SCHEMA)
