@@ -44,3 +44,20 @@ def test_projection_is_pruned(spark, sf_small):
 def test_latest_snapshot_aggregates_before_the_shuffle(spark, sf_small):
     plan = _plan(catalog.latest_snapshot(spark, sf_small))
     assert "partial_max_by" in plan
+
+
+def test_large_snapshot_scan_gets_a_runtime_bloom_filter(spark, sf_small):
+    # With the snapshot table treated as large and joins not broadcast, Spark
+    # prunes the snapshot scan to in-window shipments before the newest-snapshot
+    # aggregate, with a bloom filter whose size is capped by configuration.
+    keys = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1"}
+    saved = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        plan = catalog.discounted_products(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert "might_contain" in plan and "xxhash64(batch_id" in plan
