@@ -69,18 +69,21 @@ def price_text(price_col: str, currency: str) -> F.Column:
     return F.when(F.col(price_col).isNotNull(), F.concat(F.lit(prefix), body))
 
 
+def badge_text(pct_col: str) -> F.Column:
+    """Percent-off badge: the discount rounded half up to a whole number, then ``% OFF``."""
+    pct = F.col(pct_col)
+    whole = F.floor(pct + F.lit(0.5).cast("decimal(2,1)")).cast("long")
+    return F.when(pct.isNotNull(), F.concat(whole.cast("string"), F.lit("% OFF")))
+
+
 def shelf_labels(products: DataFrame, batches: DataFrame, snapshots: DataFrame,
                  at: datetime | str | None = None, currency: str = "MXN") -> DataFrame:
     """Label feed for every current deal: price text, percent-off badge and category emoji."""
     if not isinstance(currency, str) or not currency:
         raise ValueError("currency must be a non-empty code")
     deals = best_deals(products, batches, snapshots, at)
-    pct = F.col("current_discount_pct")
-    badge = F.when(pct.isNotNull(),
-                   F.concat(F.floor(pct + F.lit(0.5).cast("decimal(2,1)")).cast("long").cast("string"),
-                            F.lit("% OFF")))
     return deals.select("batch_id", price_text("current_price", currency).alias("price_text"),
-                        badge.alias("badge"),
+                        badge_text("current_discount_pct").alias("badge"),
                         _lookup(CATEGORY_EMOJI, "category").alias("emoji"))
 
 
