@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import instant_lit, resolve_instant
-from ..sources.sinks import json_objects
+from ..sources.sinks import json_objects, write_json_lines
 from .inventory import BEST_DEAL_COLUMNS, best_deals, status_column
 
 # Display label and severity colour token of each status.
@@ -97,6 +97,13 @@ WIRE_DEAL_COLUMNS = ["batch_id", "product_name", "category", "quantity_remaining
 def export_deals_json(products: DataFrame, batches: DataFrame, snapshots: DataFrame,
                       at: datetime | str | None = None) -> DataFrame:
     """Each current deal as one JSON object of the wire format, next to its batch id."""
-    deals = best_deals(products, batches, snapshots, at)
-    assert set(WIRE_DEAL_COLUMNS) <= set(BEST_DEAL_COLUMNS)
+    deals = best_deals(products, batches, snapshots, at).select(*BEST_DEAL_COLUMNS)
     return deals.select("batch_id", json_objects(deals, WIRE_DEAL_COLUMNS).alias("json"))
+
+
+def export_deals_json_job(products: DataFrame, batches: DataFrame, snapshots: DataFrame,
+                          out_path: str, at: datetime | str | None = None) -> DataFrame:
+    """Write the current deals as JSON lines (one object per line) to a new folder."""
+    out = export_deals_json(products, batches, snapshots, at)
+    write_json_lines(out, "json", out_path)
+    return out

@@ -47,3 +47,12 @@ def test_export_json_writes_explicit_nulls(spark):
     df = spark.createDataFrame([(1, None, Decimal("1.50"))], "batch_id long, product_name string, current_price decimal(10,2)")
     obj = json.loads(export_json(df).collect()[0].json, parse_float=Decimal)
     assert obj == {"batchId": 1, "productName": None, "currentPrice": Decimal("1.50")}
+
+
+def test_export_deals_json_job_writes_json_lines(spark, sf_small, tmp_path):
+    inv = load_tables(spark, sf_small)
+    out = str(tmp_path / "deals-json")
+    n = feeds.export_deals_json_job(*inv[:3], out, AT).count()
+    lines = spark.read.text(out).collect()
+    assert len(lines) == n > 0
+    assert all(json.loads(r.value)["batchId"] is not None for r in lines)
