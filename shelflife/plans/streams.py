@@ -20,7 +20,7 @@ from ..sources.sinks import stream_source_path
 from ..sources.tables import read_stream, read_table, table_path
 from ..streaming.common import read_current
 from ..streaming.deals import current_deals, start_stream_deals
-from ..streaming.ingest import QUARANTINE_SCHEMA, start_stream_snapshot_ingest
+from ..streaming.ingest import read_quarantine, start_stream_snapshot_ingest
 from ..streaming.prices import read_answers, start_stream_prices
 from ..streaming.stock import WINNER_SCHEMA, start_stream_stock_levels
 from ..streaming.totals import start_stream_disposal_totals
@@ -68,7 +68,7 @@ def stream_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
                                       read_table(spark, root, "product_types"),
                                       read_table(spark, root, "batches"),
                                       f"{work}/store", quarantine, f"{work}/checkpoint"))
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine)
+    return read_quarantine(spark, quarantine)
 
 
 def stream_disposal_totals(spark: SparkSession, root: str) -> DataFrame:

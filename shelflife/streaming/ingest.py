@@ -2,7 +2,14 @@
 
 Each trigger validates its rows against the shipments and products, appends
 accepted snapshots whose id is not stored yet and adds (id, reason) rows not
-quarantined yet. Both checks make a replayed or repeated trigger add nothing.
+quarantined yet, so a replayed or repeated trigger adds nothing.
+
+Both tables are partitioned by the UTC month of ``calculated_at``. A repeated
+snapshot is an exact copy of the first, so it carries the same month: the
+"already stored" checks read only the month partitions present in the
+trigger, so a trigger's cost follows the months it touches, not the whole
+store. (Months rather than days keep a replay of years of history from
+writing thousands of tiny partitions in one trigger.)
 """
 
 from __future__ import annotations
@@ -13,10 +20,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.maintenance import validate_snapshots
 from ..session import materialize
-from ..sources.sinks import append_parquet, path_exists, read_if_exists
+from ..sources.sinks import path_exists
 from ..sources.tables import SCHEMAS
 
 QUARANTINE_SCHEMA = "id bigint, batch_id bigint, calculated_at timestamp, reason string"
+MONTH = "calculated_month"
+
+
+def _stored_keys(spark, path: str, keys: list[str], months: DataFrame) -> DataFrame | None:
+    """Key columns of the rows stored under the months in ``months`` (partition-pruned)."""
+    if not path_exists(spark, path):
+        return None
+    return spark.read.parquet(path).select(*keys, MONTH).join(months, MONTH, "left_semi")
 
 
 def start_stream_snapshot_ingest(snapshot_stream: DataFrame, products: DataFrame, batches: DataFrame,
@@ -26,20 +41,34 @@ def start_stream_snapshot_ingest(snapshot_stream: DataFrame, products: DataFrame
 
     def ingest(rows: DataFrame, epoch: int) -> None:
         spark = rows.sparkSession
-        checked = materialize(validate_snapshots(rows, products, batches))
-        stored = read_if_exists(spark, store_path, "discount_events").select("id")
-        good = (checked.filter(F.size("reasons") == 0).select(*columns)
-                .dropDuplicates(["id"]).join(stored, "id", "left_anti"))
-        bad = (checked.select("id", "batch_id", "calculated_at", F.explode("reasons").alias("reason"))
+        checked = materialize(validate_snapshots(rows, products, batches)
+                              .withColumn(MONTH, F.trunc(F.to_date("calculated_at"), "month")))
+        months = checked.select(MONTH).distinct()
+        good = checked.filter(F.size("reasons") == 0).select(*columns, MONTH).dropDuplicates(["id"])
+        stored = _stored_keys(spark, store_path, ["id"], months)
+        if stored is not None:
+            good = good.join(stored, ["id", MONTH], "left_anti")
+        bad = (checked.select("id", "batch_id", "calculated_at", F.explode("reasons").alias("reason"), MONTH)
                .distinct())
-        quarantined = (spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
-                       if path_exists(spark, quarantine_path)
-                       else spark.createDataFrame([], QUARANTINE_SCHEMA))
-        append_parquet(materialize(good), store_path)
-        append_parquet(materialize(bad.join(quarantined.select("id", "reason"), ["id", "reason"],
-                                            "left_anti")), quarantine_path)
+        quarantined = _stored_keys(spark, quarantine_path, ["id", "reason"], months)
+        if quarantined is not None:
+            bad = bad.join(quarantined, ["id", "reason", MONTH], "left_anti")
+        materialize(good).write.mode("append").partitionBy(MONTH).parquet(store_path)
+        materialize(bad).write.mode("append").partitionBy(MONTH).parquet(quarantine_path)
 
     return (snapshot_stream.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(ingest)
             .trigger(**(trigger or {"availableNow": True}))
             .start())
+
+
+def read_quarantine(spark, quarantine_path: str) -> DataFrame:
+    """The quarantine as (id, batch_id, calculated_at, reason)."""
+    if not path_exists(spark, quarantine_path):
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return spark.read.parquet(quarantine_path).select("id", "batch_id", "calculated_at", "reason")
+
+
+def read_store(spark, store_path: str) -> DataFrame:
+    """The snapshot store with the declared snapshot columns."""
+    return spark.read.parquet(store_path).select(*[f.name for f in SCHEMAS["discount_events"].fields])

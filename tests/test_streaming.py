@@ -12,7 +12,7 @@ from shelflife.operators import inventory, maintenance, pricing, reports
 from shelflife.sources.tables import read_stream, read_table
 from shelflife.streaming.common import read_current
 from shelflife.streaming.deals import current_deals, start_stream_deals
-from shelflife.streaming.ingest import QUARANTINE_SCHEMA, start_stream_snapshot_ingest
+from shelflife.streaming.ingest import read_quarantine, read_store, start_stream_snapshot_ingest
 from shelflife.streaming.prices import read_answers, start_stream_prices
 from shelflife.streaming.stock import WINNER_SCHEMA, start_stream_stock_levels
 from shelflife.streaming.totals import start_stream_disposal_totals
@@ -92,8 +92,8 @@ def test_stream_snapshot_ingest_equals_batch(spark, tables, tmp_path):
     _run_in_two_steps(spark, lambda s: start_stream_snapshot_ingest(s, p, b, store, quarantine, ckpt),
                       "discount_events", e, "batch_id", tmp_path)
     want = maintenance.ingest_snapshots(e, p, b)
-    _same(spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine), want.rejected)
-    stored = spark.read.parquet(store)
+    _same(read_quarantine(spark, quarantine), want.rejected)
+    stored = read_store(spark, store)
     assert stored.count() == stored.select("id").distinct().count() == want.accepted.count()
 
 
