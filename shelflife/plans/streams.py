@@ -22,7 +22,7 @@ from ..streaming.common import read_current
 from ..streaming.deals import current_deals, start_stream_deals
 from ..streaming.ingest import read_quarantine, start_stream_snapshot_ingest
 from ..streaming.prices import read_answers, start_stream_prices
-from ..streaming.stock import WINNER_SCHEMA, start_stream_stock_levels
+from ..streaming.stock import read_winners, start_stream_stock_levels
 from ..streaming.totals import start_stream_disposal_totals
 from .catalog import REPORT_AT
 
@@ -58,7 +58,7 @@ def stream_stock_levels(spark: SparkSession, root: str) -> DataFrame:
     _run(start_stream_stock_levels(_source(spark, root, "stock_updates"),
                                    read_table(spark, root, "batches"), f"{work}/out",
                                    f"{work}/checkpoint"))
-    return read_current(spark, f"{work}/out/winners", schema=WINNER_SCHEMA)
+    return read_winners(spark, f"{work}/out")
 
 
 def stream_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from shelflife.streaming.common import read_current
 from shelflife.streaming.deals import current_deals, start_stream_deals
 from shelflife.streaming.ingest import read_quarantine, read_store, start_stream_snapshot_ingest
 from shelflife.streaming.prices import read_answers, start_stream_prices
-from shelflife.streaming.stock import WINNER_SCHEMA, start_stream_stock_levels
+from shelflife.streaming.stock import read_kept_batches, read_winners, start_stream_stock_levels
 from shelflife.streaming.totals import start_stream_disposal_totals
 
 AT = "2024-02-01T00:00:00Z"
@@ -82,7 +82,9 @@ def test_stream_stock_levels_equals_batch(spark, tables, tmp_path):
     b, u = tables["batches"], tables["stock_updates"]
     _run_in_two_steps(spark, lambda s: start_stream_stock_levels(s, b, out, ckpt), "stock_updates",
                       u, "update_id", tmp_path)
-    _same(read_current(spark, f"{out}/winners", schema=WINNER_SCHEMA), maintenance.update_stock(b, u).accepted)
+    want = maintenance.update_stock(b, u)
+    _same(read_winners(spark, out), want.accepted)
+    _same(read_kept_batches(spark, out).select(*b.columns), maintenance.apply_stock(b, want.accepted))
 
 
 def test_stream_snapshot_ingest_equals_batch(spark, tables, tmp_path):
