@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.maintenance import validate_snapshots
-from ..session import materialize
 from ..sources.sinks import path_exists
 from ..sources.tables import SCHEMAS
 
@@ -41,8 +40,9 @@ def start_stream_snapshot_ingest(snapshot_stream: DataFrame, products: DataFrame
 
     def ingest(rows: DataFrame, epoch: int) -> None:
         spark = rows.sparkSession
-        checked = materialize(validate_snapshots(rows, products, batches)
-                              .withColumn(MONTH, F.trunc(F.to_date("calculated_at"), "month")))
+        # Used for both tables below; cached, not written: it is recomputed identically if lost.
+        checked = (validate_snapshots(rows, products, batches)
+                   .withColumn(MONTH, F.trunc(F.to_date("calculated_at"), "month")).persist())
         months = checked.select(MONTH).distinct()
         good = checked.filter(F.size("reasons") == 0).select(*columns, MONTH).dropDuplicates(["id"])
         stored = _stored_keys(spark, store_path, ["id"], months)
@@ -53,8 +53,9 @@ def start_stream_snapshot_ingest(snapshot_stream: DataFrame, products: DataFrame
         quarantined = _stored_keys(spark, quarantine_path, ["id", "reason"], months)
         if quarantined is not None:
             bad = bad.join(quarantined, ["id", "reason", MONTH], "left_anti")
-        materialize(good).write.mode("append").partitionBy(MONTH).parquet(store_path)
-        materialize(bad).write.mode("append").partitionBy(MONTH).parquet(quarantine_path)
+        good.write.mode("append").partitionBy(MONTH).parquet(store_path)
+        bad.write.mode("append").partitionBy(MONTH).parquet(quarantine_path)
+        checked.unpersist()
 
     return (snapshot_stream.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(ingest)

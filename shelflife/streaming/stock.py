@@ -54,22 +54,33 @@ def _in_buckets(spark, path: str, touched: DataFrame) -> DataFrame | None:
 
 def start_stream_stock_levels(update_stream: DataFrame, batches: DataFrame, out_root: str,
                               checkpoint: str, trigger: dict | None = None,
-                              buckets: int = 64) -> StreamingQuery:
-    """Tables ``winners``, ``rejected`` and ``batches`` under ``out_root``, bucketed by shipment."""
+                              buckets: int | None = None) -> StreamingQuery:
+    """Tables ``winners``, ``rejected`` and ``batches`` under ``out_root``, bucketed by shipment.
+
+    ``buckets`` defaults to the session's shuffle partition count, so the
+    bucket size follows the parallelism the session is configured for. Keep it
+    fixed for the life of the output tables.
+    """
+    if buckets is None:
+        buckets = int(batches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     winners_t, rejected_t, batches_t = (f"{out_root}/winners", f"{out_root}/rejected",
                                         f"{out_root}/batches")
 
     def merge(updates: DataFrame, epoch: int) -> None:
         spark = updates.sparkSession
-        checked = materialize(validate_stock_updates(updates, batches)
-                              .withColumn(BUCKET, bucket_of("batch_id", buckets)))
+        # Used three times below; cached, not written: it is recomputed identically if lost.
+        checked = (validate_stock_updates(updates, batches)
+                   .withColumn(BUCKET, bucket_of("batch_id", buckets)).persist())
         touched = checked.select(BUCKET).distinct()
 
         new_w = stock_winners(checked).withColumn(BUCKET, bucket_of("batch_id", buckets))
         old_w = _in_buckets(spark, winners_t, touched)
-        merged = new_w if old_w is None else merge_winners(
-            old_w.drop(BUCKET), new_w.drop(BUCKET)).withColumn(BUCKET, bucket_of("batch_id", buckets))
-        merged = materialize(merged)
+        if old_w is None:
+            merged = new_w
+        else:
+            # Written once before the winners table is overwritten, since it is read from it.
+            merged = materialize(merge_winners(old_w.drop(BUCKET), new_w.drop(BUCKET))
+                                 .withColumn(BUCKET, bucket_of("batch_id", buckets)))
         _overwrite_buckets(merged, winners_t)
 
         new_r = (checked.filter(F.col("reason").isNotNull())
@@ -79,12 +90,14 @@ def start_stream_stock_levels(update_stream: DataFrame, batches: DataFrame, out_
         if old_r is not None:
             new_r = new_r.join(old_r.select("update_id", "reason", BUCKET), ["update_id", "reason", BUCKET],
                                "left_anti")
-        materialize(new_r).write.mode("append").partitionBy(BUCKET).parquet(rejected_t)
+        new_r.write.mode("append").partitionBy(BUCKET).parquet(rejected_t)
 
         kept = batches.withColumn(BUCKET, bucket_of("id", buckets))
         if path_exists(spark, batches_t):
             kept = kept.join(touched, BUCKET, "left_semi")
-        _overwrite_buckets(materialize(apply_stock(kept, merged.drop(BUCKET))), batches_t)
+        current = spark.read.parquet(winners_t).join(touched, BUCKET, "left_semi").drop(BUCKET)
+        _overwrite_buckets(apply_stock(kept, current), batches_t)
+        checked.unpersist()
 
     return (update_stream.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(merge)
