@@ -1,5 +1,7 @@
 """A small, fully known inventory: 15 products, 40 shipments, 83 snapshots and 18 disposals.
 
+The rows are made up for the tests (names, prices and notes are not real records).
+
 Times are hours from T0 = 2024-02-01 00:00 UTC. Deadlines are receipt plus the
 product's day counts; snapshot values come from the markdown curve at their
 stamp, or one hour later for the two marked ``+1``.
