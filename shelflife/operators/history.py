@@ -26,9 +26,10 @@ def previous_row(df: DataFrame, key: str, order: list[str], carry: list[str],
     partitioned on (key, *order), so a key holding a large share of all rows
     spans several partitions instead of landing in one task. Inside each
     (partition, key) piece an ordinary ``lag`` finds the predecessor; the first
-    row of a piece takes the last row of the preceding piece of the same key,
-    found by a second, small window over the pieces themselves (at most one
-    piece per key and partition). Running this materialises the split.
+    row of a piece takes the last row of the preceding piece of the same key.
+    Those last rows come from an aggregate per piece, and a small window over
+    the pieces (at most one row per key and partition) hands each piece the
+    last row of the one before it. Running this materialises the split.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -37,19 +38,16 @@ def previous_row(df: DataFrame, key: str, order: list[str], carry: list[str],
     # lineage, so a lost executor does not recompute the split differently).
     pieces = materialize(df.repartitionByRange(n, key, *order)
                          .withColumn("_piece", F.spark_partition_id()))
-    within = Window.partitionBy("_piece", key).orderBy(*order)
-    whole_piece = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = F.struct(*[F.col(c) for c in carry])
-    local = (pieces.withColumn("_prev", F.lag(carried).over(within))
-             .withColumn("_pos", F.row_number().over(within))
-             .withColumn("_piece_last", F.last(carried).over(whole_piece)))
-    heads = (local.filter(F.col("_pos") == 1)
-             .select("_piece", key, "_piece_last")
-             .withColumn("_carry_in", F.lag("_piece_last").over(
-                 Window.partitionBy(key).orderBy("_piece")))
-             .select("_piece", key, "_carry_in"))
-    joined = local.join(heads, ["_piece", key], "left")
-    prev = F.when(F.col("_pos") == 1, F.col("_carry_in")).otherwise(F.col("_prev"))
+    within = Window.partitionBy("_piece", key).orderBy(*order)
+    local = pieces.withColumn("_prev", F.lag(carried).over(within))
+    ends = (pieces.groupBy("_piece", key)
+            .agg(F.max_by(carried, F.struct(*[F.col(c) for c in order])).alias("_piece_last"))
+            .withColumn("_carry_in", F.lag("_piece_last").over(Window.partitionBy(key).orderBy("_piece")))
+            .select("_piece", key, "_carry_in"))
+    # A piece's first row is the only one without a predecessor inside the piece.
+    joined = local.join(ends, ["_piece", key], "left")
+    prev = F.when(F.col("_prev").isNull(), F.col("_carry_in")).otherwise(F.col("_prev"))
     out = joined.withColumn("_prev_all", prev)
     return out.select(*df.columns, *[F.col(f"_prev_all.{c}").alias(f"{prefix}{c}") for c in carry])
 
