@@ -101,13 +101,13 @@ def _quote(c: str) -> str:
 
 def _apply(df: DataFrame, stages: list[list[tuple[str, str]]], prefix: str,
            pct_name: str, price_name: str) -> DataFrame:
-    for stage in stages:
+    for stage in stages[:-1]:
         df = df.withColumns({name: F.expr(sql) for name, sql in stage})
-    temps = [name for stage in stages for name, _ in stage
-             if name not in (f"{prefix}pct", f"{prefix}price")]
-    return (df.drop(*temps)
-            .withColumnRenamed(f"{prefix}pct", pct_name)
-            .withColumnRenamed(f"{prefix}price", price_name))
+    temps = {name for stage in stages[:-1] for name, _ in stage}
+    final = dict(stages[-1])
+    keep = [c for c in df.columns if c not in temps and c not in (pct_name, price_name)]
+    return df.select(*keep, F.expr(final[f"{prefix}pct"]).alias(pct_name),
+                     F.expr(final[f"{prefix}price"]).alias(price_name))
 
 
 def add_markdown(df: DataFrame, price: str, cost: str, start: str, discard: str, at: str,
