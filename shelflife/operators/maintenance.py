@@ -403,11 +403,12 @@ def quarantine_reasons(df: DataFrame, table: str, parents: DataFrame | None = No
     rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     # One aggregate per id: its distinct versions and the rules any version breaks.
     # collect_set over rule arrays stays small (at most one entry per rule combination).
-    per_id = (rows.select("id", broken_rules(rows, table).alias("_broken"))
-              .groupBy("id").agg(F.count(F.lit(1)).alias("_versions"),
-                                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("_broken"))))
-                                 .alias("_rules")))
-    checked = rows.join(per_id, "id", "left")
+    per_id = (rows.select(F.col("id").alias("_id"), broken_rules(rows, table).alias("_broken"))
+              .groupBy("_id").agg(F.count(F.lit(1)).alias("_versions"),
+                                  F.array_sort(F.array_distinct(F.flatten(F.collect_set("_broken"))))
+                                  .alias("_rules")))
+    # Null-safe, so rows without an id keep the rules they break.
+    checked = rows.join(per_id, F.col("id").eqNullSafe(F.col("_id")), "left").drop("_id")
     orphan = F.lit(None).cast("boolean")
     if parents is not None and table in PARENTS:
         _, fk = PARENTS[table]
@@ -422,6 +423,31 @@ def quarantine_reasons(df: DataFrame, table: str, parents: DataFrame | None = No
             .select(*df.columns, "_copies", "reasons"))
 
 
+def load_counts(df: DataFrame, table: str, parents: DataFrame | None = None) -> DataFrame:
+    """rows_read, rows_distinct and rows_accepted of one table, judged as in ``quarantine_reasons``.
+
+    Counts need no row-level join: an id is accepted when it has a single
+    distinct version that breaks no rule and whose parent exists, so one
+    aggregate per id (and, for child tables, one join on the parent key) gives
+    every count.
+    """
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    fk = PARENTS[table][1] if parents is not None and table in PARENTS else None
+    extra = [F.max(F.col(fk)).alias("_fk")] if fk else []
+    per_id = (rows.withColumn("_broken", F.size(broken_rules(rows, table)) > 0)
+              .groupBy("id").agg(F.sum("_copies").alias("_copies"), F.count(F.lit(1)).alias("_versions"),
+                                 F.max("_broken").alias("_broken"), *extra))
+    parent_ok = F.lit(True)
+    if fk:
+        known = parents.select(F.col("id").alias("_fk")).distinct().withColumn("_parent", F.lit(True))
+        per_id = per_id.join(known, "_fk", "left")
+        parent_ok = F.col("_parent").isNotNull()
+    accepted = (F.col("_versions") == 1) & ~F.col("_broken") & parent_ok
+    return per_id.agg(F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_read"),
+                      F.coalesce(F.sum("_versions"), F.lit(0)).cast("long").alias("rows_distinct"),
+                      F.count(F.when(accepted, 1)).alias("rows_accepted"))
+
+
 def load_inventory(products: DataFrame, batches: DataFrame, snapshots: DataFrame,
                    disposals: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Count report per table and, per table, its distinct rows with rejection reasons.
@@ -432,16 +458,13 @@ def load_inventory(products: DataFrame, batches: DataFrame, snapshots: DataFrame
     tables = {"product_types": products, "batches": batches, "discount_events": snapshots,
               "disposal_log": disposals}
     parent_of = {"batches": products, "discount_events": batches, "disposal_log": batches}
-    checked = {name: quarantine_reasons(df, name, parent_of.get(name)) for name, df in tables.items()}
-    parts = [checked[name].agg(
-                F.sum("_copies").alias("rows_read"), F.count(F.lit(1)).alias("rows_distinct"),
-                F.count(F.when(F.size("reasons") == 0, 1)).alias("rows_accepted"))
-             .select(F.lit(name).alias("table_name"),
-                     F.coalesce(F.col("rows_read"), F.lit(0).cast("long")).alias("rows_read"),
-                     "rows_distinct", "rows_accepted",
+    checked = {name: quarantine_reasons(df, name, parent_of.get(name)).drop("_copies")
+               for name, df in tables.items()}
+    parts = [load_counts(df, name, parent_of.get(name))
+             .select(F.lit(name).alias("table_name"), "rows_read", "rows_distinct", "rows_accepted",
                      (F.col("rows_distinct") - F.col("rows_accepted")).alias("rows_rejected"))
-             for name in tables]
-    return reduce(DataFrame.unionByName, parts), {n: df.drop("_copies") for n, df in checked.items()}
+             for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts), checked
 
 
 def load_inventory_job(spark: SparkSession, source_root: str, clean_root: str,

@@ -176,3 +176,15 @@ def test_missing_column_fails_the_read(spark, tmp_path):
     spark.createDataFrame([(1, "x")], "id long, name string").write.parquet(str(path / "product_types.parquet"))
     with pytest.raises(ValueError, match="lacks column"):
         read(spark, str(path), "product_types")
+
+
+def test_load_counts_agree_with_row_reasons(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from shelflife.sources.tables import load_tables as load
+
+    report, checked = mt.load_inventory(*load(spark, odd_dir))
+    for r in report.collect():
+        rows = checked[r.table_name]
+        assert rows.count() == r.rows_distinct
+        assert rows.filter(F.size("reasons") == 0).count() == r.rows_accepted
