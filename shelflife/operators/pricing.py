@@ -64,29 +64,28 @@ def price_requests_answered(requests: DataFrame, products: DataFrame, batches: D
                             default_at, keep: tuple[str, ...] = ()) -> DataFrame:
     """Answer look-ups; ``default_at`` (a Column) prices requests without an instant.
 
-    ``keep`` names request columns carried through to the answers.
-
-    Invalid ids never enter the join, so null or negative keys cannot pile up
-    in one shuffle partition; valid ones join the shipment details (broadcast
-    at run time when small, otherwise a skew-aware sort-merge join).
+    ``keep`` names request columns carried through to the answers. One pass
+    over the requests: a request with a null or non-positive id joins on its
+    own request id instead, and the validity flag in the join condition stops
+    it from matching, so invalid ids neither match a shipment nor pile up in
+    one shuffle partition. Valid ids join the shipment details (broadcast at
+    run time when small, otherwise a skew-aware sort-merge join).
     """
-    r = requests.withColumn("priced_at", F.coalesce(F.col("at_timestamp"), default_at))
-    valid = F.col("batch_id").isNotNull() & (F.col("batch_id") > 0)
+    valid = F.coalesce(F.col("batch_id") > 0, F.lit(False))
+    r = (requests.withColumn("priced_at", F.coalesce(F.col("at_timestamp"), default_at))
+         .withColumn("_valid", valid)
+         .withColumn("_join_key", F.when(F.col("_valid"), F.col("batch_id")).otherwise(F.col("request_id"))))
     details = batch_details(products, batches).select(
         F.col("batch_id").alias("_found_id"), *CURVE_INPUTS)
-    joined = r.filter(valid).join(details, F.col("batch_id") == F.col("_found_id"), "left")
+    joined = r.join(details, (F.col("_join_key") == F.col("_found_id")) & F.col("_valid"), "left")
     priced = with_markdown(joined, "priced_at")
     found = F.col("_found_id").isNotNull()
-    answered = priced.select(
+    return priced.select(
         "request_id", "batch_id", "priced_at", *keep,
-        F.when(found, F.lit(PRICED)).otherwise(F.lit(NOT_FOUND)).alias("outcome"),
+        F.when(~F.col("_valid"), F.lit(INVALID)).when(found, F.lit(PRICED))
+        .otherwise(F.lit(NOT_FOUND)).alias("outcome"),
         F.when(found, F.col("discount_pct")).alias("discount_pct"),
         F.when(found, F.col("sale_price")).alias("sale_price"))
-    invalid = r.filter(~F.coalesce(valid, F.lit(False))).select(
-        "request_id", "batch_id", "priced_at", *keep, F.lit(INVALID).alias("outcome"),
-        F.lit(None).cast("decimal(7,2)").alias("discount_pct"),
-        F.lit(None).cast("decimal(10,2)").alias("sale_price"))
-    return answered.unionByName(invalid)
 
 
 def price_at(requests: DataFrame, products: DataFrame, batches: DataFrame,
