@@ -63,3 +63,22 @@ def test_deals_by_category_is_exact(spark):
     assert [r.batch_id for r in inventory.deals_by_category(products, batches, e, T0, "Dairy").collect()] == [1]
     assert inventory.deals_by_category(products, batches, e, T0, "").count() == 3
     assert inventory.deals_by_category(products, batches, e, T0, None).count() == 3
+
+
+def test_daily_replay_equals_deals_as_of_each_midnight(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from shelflife.operators import reports
+    from shelflife.sources.tables import load_tables
+
+    p, b, e, _ = load_tables(spark, sf_small)
+    start = datetime(2024, 1, 27, tzinfo=timezone.utc)
+    got = {(r.as_of, r.category): (r.deals, r.units)
+           for r in reports.daily_deal_replay(p, b, e, start, start + timedelta(days=5)).collect()}
+    want = {}
+    for day in range(6):
+        as_of = start + timedelta(days=day)
+        for r in (inventory.deals_as_of(p, b, e, as_of).groupBy("category")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity_remaining").alias("u")).collect()):
+            want[(as_of.replace(tzinfo=None), r.category)] = (r.n, r.u)
+    assert got == want and want
