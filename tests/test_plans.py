@@ -61,3 +61,20 @@ def test_large_snapshot_scan_gets_a_runtime_bloom_filter(spark, sf_small):
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert "might_contain" in plan and "xxhash64(batch_id" in plan
+
+
+# The only window without a partition runs over the k rows a top-k report keeps.
+TOP_K_WINDOWS = {"most_requested_batches"}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_unpartitioned_window(spark, sf_small, name):
+    import json
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        nodes = json.loads(getattr(catalog, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toJSON())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    unpartitioned = [n for n in nodes if n.get("class", "").endswith("WindowExec") and not n.get("partitionSpec")]
+    assert not unpartitioned or name in TOP_K_WINDOWS
