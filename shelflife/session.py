@@ -8,11 +8,12 @@ and a shared checkpoint folder that survives executor loss.
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects; a cluster deployment sets them in its defaults.
 RECOMMENDED_CONF = {
@@ -22,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # Files of a checkpointed DataFrame go once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -53,42 +56,62 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables and checkpoints.
 
-    On a cluster this setting points at shared storage and is used as is. When
-    it is unset (a local run or a test), a fresh local folder is created once
-    per session and used instead. Either way the folder is registered as the
-    context's checkpoint folder, so ``DataFrame.checkpoint()`` writes there.
+    That is the folder registered on the context, else the one that
+    ``spark.checkpoint.dir`` names. Only a local master may do without either:
+    it gets a temporary folder. On a cluster each executor would write to its
+    own disk there, so a missing setting is an error.
     """
-    global _fallback_root
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        if _fallback_root is None:
-            _fallback_root = tempfile.mkdtemp(prefix="shelflife-ckpt-")
-        root = _fallback_root
     if sc.getCheckpointDir() is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not sc.master.split("[")[0] == "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            root = tempfile.mkdtemp(prefix="shelflife-ckpt-")
         sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")
 
 
-_fallback_root: str | None = None
+_work_dirs: list[tuple[SparkSession, str]] = []
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the checkpoint root for one run of a job."""
+    """A new, unused folder under the checkpoint root, removed when the application ends."""
     path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    if not _work_dirs:
+        atexit.register(delete_work_dirs)
+    _work_dirs.append((spark, path))
     return path
 
 
-def materialize(df):
-    """Write ``df`` once to the checkpoint folder and read it back with its lineage cut.
+def delete_work_dirs() -> None:
+    """Remove the folders that ``new_work_dir`` made in this process; their tables can't be read afterwards."""
+    while _work_dirs:
+        spark, path = _work_dirs.pop()
+        jvm = spark.sparkContext._jvm
+        if jvm is None or spark.sparkContext._jsc is None:  # the session has been stopped
+            continue
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
-    Used where a result must not be recomputed: before appending rows computed
-    from the table being appended to, and where two branches of a plan must
-    see the same partitioning.
+
+def store_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    Cuts the lineage like a checkpoint, survives the loss of executors, is
+    compressed, and tells the optimizer the real size of the result.
     """
+    path = f"{new_work_dir(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df``: for a result that must not be recomputed, such as rows derived
+    from the table that they are appended to."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
