@@ -15,6 +15,7 @@ from .contamination import overlaps
 from .language import identify
 from .lines import without_copied_lines
 from .near_documents import near_groups
+from .near_vectors import near_vectors
 from .pseudonyms import with_surrogates
 from .quality import classify
 from .segmentation import decoded, sampled_encodings
@@ -94,3 +95,8 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 512 tokens."""
     return token_counts(table(spark, root, "documents"), vocabulary("byte_bpe_50k.json").decode())
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of near copies of each embedding."""
+    return near_vectors(table(spark, root, "embeddings")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
