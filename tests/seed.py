@@ -1,10 +1,6 @@
-"""A small, fully known inventory: 15 products, 40 shipments, 83 snapshots and 18 disposals.
+"""A small inventory made up for the tests, with every value written out.
 
-The rows are made up for the tests (names, prices and notes are not real records).
-
-Times are hours from T0 = 2024-02-01 00:00 UTC. Deadlines are receipt plus the
-product's day counts; snapshot values come from the markdown curve at their
-stamp, or one hour later for the two marked ``+1``.
+Times are hours from T0. Stored prices are arbitrary; they need not lie on the markdown curve.
 """
 
 from __future__ import annotations
@@ -12,66 +8,11 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
-from shelflife.functions.curve import add_markdown
 from shelflife.sources.tables import SCHEMAS, Inventory
 
-T0 = datetime(2024, 2, 1, tzinfo=timezone.utc)
-
-# id, name, category, cost, full price, discount day, discard day
-PRODUCTS = [
-    (1, "Whole Milk 1L", "Dairy", "0.62", "1.09", 10, 14),
-    (2, "Greek Yoghurt 500g", "Dairy", "0.95", "1.65", 10, 14),
-    (3, "Cheddar Cheese 400g", "Dairy", "2.10", "3.79", 11, 15),
-    (4, "Sourdough Loaf 800g", "Bakery", "1.20", "2.09", 3, 5),
-    (5, "Croissants x6", "Bakery", "1.45", "2.49", 2, 4),
-    (6, "Blueberry Muffins x4", "Bakery", "0.98", "1.79", 3, 5),
-    (7, "Baby Spinach 200g", "Produce", "0.55", "0.89", 7, 10),
-    (8, "Vine Tomatoes 500g", "Produce", "0.60", "0.99", 7, 10),
-    (9, "Broccoli Head", "Produce", "0.45", "0.75", 6, 9),
-    (10, "Chicken Breast 500g", "Meat", "2.40", "4.49", 5, 7),
-    (11, "Beef Mince 400g", "Meat", "2.80", "5.29", 5, 7),
-    (12, "Pork Sausages x8", "Meat", "1.90", "3.59", 4, 6),
-    (13, "Chopped Tomatoes 400g", "Canned", "0.28", "0.49", 540, 730),
-    (14, "Chickpeas 400g", "Canned", "0.30", "0.52", 540, 730),
-    (15, "Tuna Chunks in Brine", "Canned", "0.65", "1.15", 540, 730),
-]
-
-# id, product, received, remaining, received at (h), snapshot hours ("+1" priced an hour late), disposal
-BATCHES = [
-    (1, 1, 200, 170, -120, [], None), (2, 2, 150, 140, -72, [], None),
-    (3, 3, 120, 105, -96, [], None), (4, 4, 80, 72, 0, [], None),
-    (5, 5, 60, 48, -24, [], None), (6, 7, 100, 90, -48, [], None),
-    (7, 10, 90, 82, -24, [], None), (8, 13, 500, 490, -240, [], None),
-    (9, 14, 400, 385, -480, [], None), (10, 15, 350, 330, -360, [], None),
-    (11, 1, 180, 60, -288, [-48, -24, 0], None), (12, 2, 140, 55, -264, [-24, 0], None),
-    (13, 4, 70, 30, -84, [-12, 0], None), (14, 5, 55, 20, -60, [-12, 0], None),
-    (15, 6, 65, 18, -96, [-22, -10, 0], None), (16, 7, 110, 35, -192, [-24, 0], None),
-    (17, 8, 130, 44, -192, [-24, 0], None), (18, 9, 95, 28, -168, [-24, 0], None),
-    (19, 10, 85, 22, -144, [-24, 0], None), (20, 11, 100, 30, -144, [-24, 0], None),
-    (21, 12, 75, 18, -120, [-24, 0], None), (22, 3, 100, 40, -288, [-24, 0], None),
-    (23, 1, 200, 0, -432, [-192, -168, -144, -120, -97], ("donated", 12)),
-    (24, 2, 130, 0, -480, [-240, -192, -168], ("discarded", 8)),
-    (25, 4, 65, 0, -216, [-144, -120, "-98+1"], ("animal_feed", 5)),
-    (26, 5, 50, 0, -192, [-144, -120, -97], ("donated", 6)),
-    (27, 6, 60, 0, -216, [-144, -120], ("discarded", 4)),
-    (28, 7, 100, 0, -360, [-192, -168, -144], ("discarded", 15)),
-    (29, 8, 120, 0, -336, [-168, -120, -97], ("donated", 18)),
-    (30, 9, 90, 0, -288, [-144, -120, -96], ("animal_feed", 10)),
-    (31, 10, 80, 0, -288, [-168, -144, -121], ("discarded", 3)),
-    (32, 11, 95, 0, -360, [-240, -216, -193], ("discarded", 5)),
-    (33, 12, 70, 0, -240, [-144, -120, -97], ("donated", 4)),
-    (34, 3, 110, 0, -600, [-336, -312, -264, -241], ("discarded", 7)),
-    (35, 1, 190, 0, -720, [-480, -432, -408, -385], ("donated", 20)),
-    (36, 10, 75, 0, -480, [-360, -336, -313], ("discarded", 2)),
-    (37, 4, 60, 0, -480, [-408, -384, "-362+1"], ("animal_feed", 3)),
-    (38, 11, 90, 0, -600, [-480, -456, -433], ("discarded", 6)),
-    (39, 7, 115, 0, -600, [-432, -384, -361], ("discarded", 20)),
-    (40, 8, 125, 0, -720, [-552, -528, -481], ("donated", 30)),
-]
+T0 = datetime(2024, 3, 10, 12, tzinfo=timezone.utc)
 
-NO_NOTES = {24, 27, 34, 37}
+OAT_DRINK, RYE_ROLLS, PLUM_BASKET, LENTIL_STEW = 101, 102, 103, 104
 
 
 def hours(h: float) -> datetime:
@@ -79,37 +20,33 @@ def hours(h: float) -> datetime:
 
 
 def seed_inventory(spark) -> Inventory:
-    products = spark.createDataFrame(
-        [(i, n, c, Decimal(cost), Decimal(price), d1, d2, T0) for i, n, c, cost, price, d1, d2 in PRODUCTS],
-        SCHEMAS["product_types"])
-    days = {p[0]: (p[5], p[6]) for p in PRODUCTS}
-    batch_rows, snap_rows, disposal_rows = [], [], []
-    snap_id = disposal_id = 0
-    for bid, pid, received, remaining, at_h, snaps, disposal in BATCHES:
-        start_d, discard_d = days[pid]
-        received_at = hours(at_h)
-        start = received_at + timedelta(days=start_d)
-        discard = received_at + timedelta(days=discard_d)
-        batch_rows.append((bid, pid, received, remaining, received_at, discard, start, T0))
-        for s in snaps:
-            late = isinstance(s, str)
-            h = int(s.split("+")[0]) if late else s
-            snap_id += 1
-            snap_rows.append((snap_id, bid, hours(h), hours(h + 1 if late else h)))
-        if disposal:
-            disposal_id += 1
-            method, qty = disposal
-            notes = None if bid in NO_NOTES else f"leftover stock of shipment {bid}"
-            disposal_rows.append((disposal_id, bid, method, qty, discard, notes))
-    batches = spark.createDataFrame(batch_rows, SCHEMAS["batches"])
-    stamps = spark.createDataFrame(snap_rows, "id long, batch_id long, calculated_at timestamp, priced_at timestamp")
-    priced = add_markdown(
-        stamps.join(batches.select(F.col("id").alias("batch_id"), "product_type_id", "discount_starts_at",
-                                   "discard_at"), "batch_id")
-        .join(products.select(F.col("id").alias("product_type_id"), "optimal_price", "buy_cost"),
-              "product_type_id"),
-        "optimal_price", "buy_cost", "discount_starts_at", "discard_at", "priced_at")
-    snapshots = priced.select("id", "batch_id", F.col("discount_pct").cast("decimal(5,2)").alias("discount_percentage"),
-                              F.col("sale_price").alias("discounted_price"), "calculated_at")
-    disposals = spark.createDataFrame(disposal_rows, SCHEMAS["disposal_log"])
-    return Inventory(products, batches, snapshots, disposals)
+    money = Decimal
+    products = [
+        (OAT_DRINK, "Oat Drink", "Dairy", money("1.00"), money("2.00"), 4, 8, hours(-900)),
+        (RYE_ROLLS, "Rye Rolls", "Bakery", money("0.50"), money("1.50"), 1, 3, hours(-900)),
+        (PLUM_BASKET, "Plum Basket", "Produce", money("2.00"), money("5.00"), 2, 6, hours(-900)),
+        (LENTIL_STEW, "Lentil Stew", "Canned", money("1.10"), money("2.20"), 300, 400, hours(-900)),
+    ]
+    # id, product, received, remaining, received at, discard at, discount start, created at
+    batches = [
+        (1, OAT_DRINK, 40, 40, hours(-24), hours(168), hours(72), hours(-24)),
+        (2, OAT_DRINK, 30, 12, hours(-144), hours(48), hours(-48), hours(-144)),
+        (3, RYE_ROLLS, 20, 3, hours(-48), hours(24), hours(-24), hours(-48)),
+        (4, PLUM_BASKET, 50, 50, hours(-72), hours(72), hours(-24), hours(-72)),
+        (5, PLUM_BASKET, 10, 0, hours(-200), hours(-56), hours(-152), hours(-200)),
+        (6, RYE_ROLLS, 8, 5, hours(-96), hours(-24), hours(-72), hours(-96)),
+        (7, LENTIL_STEW, 100, 100, hours(-24), hours(9576), hours(7176), hours(-24)),
+    ]
+    snapshots = [
+        (11, 2, money("5.00"), money("1.90"), hours(-24)),
+        (12, 2, money("15.17"), money("1.70"), hours(-1)),
+        (13, 3, money("21.00"), money("1.19"), hours(-1)),
+        (14, 5, money("30.00"), money("3.50"), hours(-100)),
+    ]
+    disposals = [
+        (21, 5, "donated", 4, hours(-56), "to the shelter"),
+        (22, 5, "discarded", 2, hours(-56), None),
+        (23, 5, "animal_feed", 1, hours(-55), None),
+    ]
+    rows = {"product_types": products, "batches": batches, "discount_events": snapshots, "disposal_log": disposals}
+    return Inventory(*(spark.createDataFrame(data, SCHEMAS[name]) for name, data in rows.items()))
