@@ -137,7 +137,11 @@ def expiring_soonest(products: DataFrame, batches: DataFrame, snapshots: DataFra
     if not isinstance(limit, int) or isinstance(limit, bool) or limit < 0:
         raise ValueError("limit must be a non-negative integer")
     at = resolve_instant(at)
-    return (inventory_overview(products, batches, snapshots, at)
+    # The order needs shipments only, so the history is read for at most 100 of them.
+    nearest = F.broadcast(batch_details(products, batches).filter(instant_lit(at) < F.col("discard_at"))
+                          .orderBy("discard_at", "batch_id").limit(min(limit, 100)).select("batch_id"))
+    chosen = batches.join(nearest.withColumnRenamed("batch_id", "id"), "id", "left_semi").select(batches.columns)
+    return (inventory_overview(products, chosen, snapshots.join(nearest, "batch_id", "left_semi"), at)
             .orderBy("discard_at", "batch_id").limit(min(limit, 100)))
 
 

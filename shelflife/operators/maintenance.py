@@ -224,12 +224,19 @@ def zero_stock(batches: DataFrame, batch_ids: DataFrame) -> DataFrame:
 
 def record_disposals_job(batches: DataFrame, disposals_path: str, orders: DataFrame,
                          new_batches_path: str, at: datetime | str | None = None) -> DataFrame:
-    """Append new disposals and write the shipments with their stock zeroed to a new folder."""
+    """Append new disposals and write the shipments with their stock zeroed to a new folder.
+
+    A run that stopped between the two writes has logged disposals of shipments that still have
+    stock. The shipments to zero are therefore read from the log: those with a row under the id
+    that this job gives to a disposal of that shipment at its discard time.
+    """
     spark = batches.sparkSession
     stored = read_if_exists(spark, disposals_path, "disposal_log")
     new_rows = materialize(record_disposals(batches, stored, orders, at))
     append_parquet(new_rows, disposals_path)
-    write_parquet(zero_stock(batches, new_rows), new_batches_path)
+    own_id = [stable_id(F.col("batch_id"), F.col("disposed_at"), salt=salt) for salt in (0, 1)]
+    logged = read_if_exists(spark, disposals_path, "disposal_log").where(F.col("id").isin(*own_id))
+    write_parquet(zero_stock(batches, logged), new_batches_path)
     return new_rows
 
 

@@ -48,10 +48,23 @@ def build_session(master: str | None = None, app_name: str = "shelflife",
     return spark
 
 
+# Settings of a running session that reports rely on, whoever created the session.
+REPORT_CONF = {
+    # Report dates, hours and printed times are UTC.
+    "spark.sql.session.timeZone": "UTC",
+    # Prune the snapshot history by a bloom filter of the live shipments, however large their table is.
+    # The filter itself stays within spark.sql.optimizer.runtime.bloomFilter.maxNumBits.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1t",
+    # Split a hot shipment in a join even if the aggregate after it needs another shuffle then.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+
 def ensure_utc(spark: SparkSession) -> SparkSession:
-    """Set the session time zone to UTC: report dates, hours and printed times are UTC."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Apply ``REPORT_CONF`` to the session."""
+    for key, value in REPORT_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
     return spark
 
 
