@@ -34,10 +34,10 @@ SIMILARITY = 80  # per cent
 TOKENS = 128
 TREES = 8
 START_DEPTH = 3
-NODE_LIMIT = 256
+NODE_LIMIT = 2048
 #: Sketches that agree in fewer tokens belong to pairs below the threshold (four standard deviations).
 LEAST_AGREEMENT = 84
-BEST = 6
+BEST = 4
 
 _random = np.random.default_rng(7)
 _factors = _random.integers(0, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -139,9 +139,12 @@ def compared(nodes: DataFrame) -> DataFrame:
             found.append(np.stack([a, a + apart], axis=1))
         for a, b in zip(start[stop - start > BEST + 1], stop[stop - start > BEST + 1]):
             own = tokens[a:b]
-            agreement = np.stack([(own == one).sum(axis=1) for one in own])
-            np.fill_diagonal(agreement, -1)
-            best = np.argsort(-agreement, axis=1, kind="stable")[:, :BEST]
+            agreement = np.empty((b - a, b - a), np.int16)
+            best = np.empty((b - a, BEST), int)
+            for i, one in enumerate(own):
+                agreement[i] = (own == one).sum(axis=1)
+                agreement[i, i] = -1
+                best[i] = np.argpartition(-agreement[i], BEST)[:BEST]
             x, y = np.repeat(np.arange(b - a), BEST), best.ravel()
             good = agreement[x, y] >= LEAST_AGREEMENT
             found += [np.stack([x[good], y[good]], axis=1) + a,
