@@ -41,6 +41,7 @@ LEAST_WORD_SHARE = 2.0**-22
 LEAST_GAIN = 10.0
 END = np.uint64(1)  # the key of a text's end among the hashes of words
 LN10 = math.log(10)
+CHUNK_BYTES = 1 << 20
 COUNTS = "word boolean, key long, n long"
 
 
@@ -79,10 +80,10 @@ def counted(training: DataFrame) -> DataFrame:
                         held[word] = []
 
         for batch in batches:
-            for _, part in chunks(batch.column(0)):
+            for _, part in chunks(batch.column(0), CHUNK_BYTES):
                 held[False].append(np.unique(windows(part)[0], return_counts=True))
                 held[True].append(np.unique(np.append(words(part).hashes, np.full(len(part), END)), return_counts=True))
-                yield from flush(4_000_000)
+                yield from flush(1_000_000)
         yield from flush(0)
 
     return training.select("text").mapInArrow(emit, COUNTS).groupBy("word", "key").agg(F.sum("n").alias("n"))
@@ -111,7 +112,7 @@ class SuffixTree:
             else:
                 kept = rows
             below = store_table(rows.select("key", "n", "total"), "contexts")
-            self.levels.append(self.level(kept.select("key", "n", "total", "kinds").toPandas()))
+            self.levels.append(self.level(kept.select("key", "n", "total", "kinds").toArrow().to_pandas()))
 
     @staticmethod
     def level(rows) -> tuple[np.ndarray, ...]:
@@ -154,14 +155,14 @@ def scores(docs: DataFrame, training: Column) -> DataFrame:
     new = min(max(size.once / max(size.n, 1), 10**-log_all), 0.5)
     log_new, log_half = math.log10(new), math.log10((1 - new) / 2)
     frequent = F.col("n") >= size.n * LEAST_WORD_SHARE
-    common = tokens.where(frequent).toPandas().sort_values("key")
+    common = tokens.where(frequent).toArrow().to_pandas().sort_values("key")
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((tree, common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, keys, counts = shared.value
         for batch in batches:
-            for at, part in chunks(batch.column(2)):
+            for at, part in chunks(batch.column(2), CHUNK_BYTES):
                 grams, sizes = windows(part)
                 distinct, inverse = np.unique(grams, return_inverse=True)
                 total = np.append(0, np.cumsum(tree.log10(distinct)[inverse]))
