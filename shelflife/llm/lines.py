@@ -163,19 +163,16 @@ def copied_lines(docs: DataFrame) -> DataFrame:
         lines.where("variants is not null").withColumnRenamed("id", "own")
         .join(distinct.select(F.col("id").alias("own_id"), "first"),
               (F.col("own") == F.col("own_id")) & (at == F.col("first")))
-        .select(F.col("own").alias("id"), "first", "words", "variants"), "near-lines")
-    variants = earliest.select("id", "first", F.inline("variants"))
-    rank = F.struct("first", "id")
-    shared = (variants.groupBy("key").agg(*(F.min(F.when(F.col("side") == s, rank)).alias(f"side{s}") for s in range(3)),
+        .select("first", "words", "variants"), "near-lines")
+    variants = earliest.select("first", F.inline("variants"))
+    shared = (variants.groupBy("key").agg(*(F.min(F.when(F.col("side") == s, F.col("first"))).alias(f"side{s}") for s in range(3)),
                                           F.count("*").alias("n")).where("n > 1").drop("n"))
     other = F.when(F.col("side") == 0, F.col("side0")).when(F.col("side") == 1, F.col("side2")).otherwise(F.col("side1"))
-    pairs = (variants.join(shared, "key").select("id", "first", other.alias("earlier"))
-             .where(F.col("earlier.first") < F.col("first")).select("id", F.col("earlier.id").alias("earlier")).distinct())
-    near = (pairs.join(earliest.select("id", F.col("words").alias("a")), "id")
-            .join(earliest.select(F.col("id").alias("earlier"), F.col("words").alias("b")), "earlier")
-            .where(within_one_edit("a", "b")).select("id").distinct())
-    near_copies = earliest.select("id", "first").join(near, "id").select("first.doc_id", "first.line")
-    return repeats.unionByName(near_copies)
+    pairs = variants.join(shared, "key").select("first", other.alias("earlier")).where("earlier < first").distinct()
+    near = (pairs.join(earliest.select("first", F.col("words").alias("a")), "first")
+            .join(earliest.select(F.col("first").alias("earlier"), F.col("words").alias("b")), "earlier")
+            .where(within_one_edit("a", "b")).select("first").distinct())
+    return repeats.unionByName(near.select("first.doc_id", "first.line"))
 
 
 def without_copied_lines(docs: DataFrame) -> DataFrame:
