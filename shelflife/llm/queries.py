@@ -78,7 +78,7 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
-    """Two distinct segmentations of each document, and whether the first one decodes to the text."""
+    """Two distinct segmentations of each document, and the number of characters that the first one decodes to."""
     model = vocabulary("piece_bpe_32k.model")
     docs = table(spark, root, "documents")
     found = sampled_encodings(docs, model)
