@@ -14,7 +14,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import feeds, history, inventory, maintenance, pricing, quality, reports
+from ..operators import feeds, history, inventory, maintenance, pricing, quality, reports, sales
 from ..session import ensure_utc
 from ..sources.tables import load_tables, read_table
 
@@ -92,7 +92,7 @@ def low_stock(spark: SparkSession, root: str, at=REPORT_AT, threshold: int = 5)
 
 
 def deals_by_category(spark: SparkSession, root: str, at=REPORT_AT,
-                      category: str | None = "Dairy") -> DataFrame:
+                      category: str | None = None) -> DataFrame:
     p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return inventory.deals_by_category(p, b, e, at, category)
 
@@ -242,6 +242,31 @@ def markdown_cost(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
     return reports.markdown_cost(p, b, e, at)
 
 
+# ---- sales, from stock counts
+
+SALES_TABLES = ("product_types", "batches", "stock_history", "disposal_log")
+
+
+def sales_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sales_ledger(*_tables(spark, root, *SALES_TABLES, "discount_events"))
+
+
+def markdown_lift(spark: SparkSession, root: str) -> DataFrame:
+    return sales.markdown_lift(*_tables(spark, root, *SALES_TABLES))
+
+
+def floor_breach_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return sales.floor_breach_exposure(*_tables(spark, root, *SALES_TABLES, "discount_events"))
+
+
+def discount_response(spark: SparkSession, root: str) -> DataFrame:
+    return sales.discount_response(*_tables(spark, root, *SALES_TABLES, "discount_events"))
+
+
+def expected_leftovers(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
+    return sales.expected_leftovers(*_tables(spark, root, *SALES_TABLES), at)
+
+
 # ---- history
 
 def snapshot_deltas(spark: SparkSession, root: str) -> DataFrame:

@@ -61,6 +61,9 @@ SCHEMAS: dict[str, StructType] = {
     "removals": _schema(
         ("removal_id", LongType()), ("batch_id", LongType()),
         ("product_type_id", LongType()), ("requested_at", TimestampType())),
+    "stock_history": _schema(
+        ("count_id", LongType()), ("batch_id", LongType()),
+        ("quantity_counted", IntegerType()), ("counted_at", TimestampType())),
 }
 
 INVENTORY_TABLES = ("product_types", "batches", "discount_events", "disposal_log")

@@ -15,6 +15,8 @@ ORDERED = {"best_deals", "inventory_overview", "low_stock", "deals_by_category",
            "fresh_batches", "expiry_queue", "product_catalog", "batch_history", "disposal_summary",
            "most_requested_batches"}
 
+PARAMETERS = {"deals_by_category": {"category": "Dairy"}}
+
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_root):
@@ -31,6 +33,6 @@ def duck(folder):
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL_FILES))
 def test_query_matches_sql(spark, folder, duck, name):
-    df = getattr(catalog, name)(spark, folder)
+    df = getattr(catalog, name)(spark, folder, **PARAMETERS.get(name, {}))
     sql = Path(ORACLE_SQL_FILES[name]).read_text()
     assert_same_rows(df, duck, sql, ordered=name in ORDERED)
