@@ -226,6 +226,27 @@ def deals_as_of(products: DataFrame, batches: DataFrame, snapshots: DataFrame,
     return discounted_products(products, batches, snapshots, at=as_of, until=as_of)
 
 
+def refresh_deals(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What changes between two states of the current deals: started, ended and repriced ones."""
+    state = lambda deals, name: deals.select(
+        "batch_id", F.struct(F.col("current_price").alias("price"), F.col("current_discount_pct").alias("pct")).alias(name))
+    change = (F.when(F.col("old").isNull(), "started").when(F.col("new").isNull(), "ended")
+              .when(~F.col("old").eqNullSafe(F.col("new")), "repriced"))
+    return (state(old, "old").join(state(new, "new"), "batch_id", "full").withColumn("change", change)
+            .where("change IS NOT NULL")
+            .select("batch_id", "change", F.col("old.price").alias("price_before"), F.col("new.price").alias("price_after")))
+
+
+def refresh_deals_job(products: DataFrame, batches: DataFrame, snapshots: DataFrame, stored: DataFrame,
+                      target: str, at: datetime | str | None = None) -> DataFrame:
+    """Write the deals as of ``at`` to the new folder ``target`` and return how they differ from ``stored``.
+
+    Meant to run on a clock: deals end when their time is up, whether or not a snapshot arrived.
+    """
+    deals_as_of(products, batches, snapshots, at).write.parquet(target)
+    return refresh_deals(stored, products.sparkSession.read.parquet(target))
+
+
 def unpriced_batches(products: DataFrame, batches: DataFrame, snapshots: DataFrame,
                      at: datetime | str | None = None) -> DataFrame:
     """Shipments in their window with stock but without any stored snapshot."""

@@ -6,8 +6,11 @@ pass over a table reports every broken rule at once.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -147,3 +150,28 @@ def category_variants(products: DataFrame) -> DataFrame:
               .filter(F.col("spellings") > 1))
     return spellings.join(groups, "category_key", "inner").select(
         "category_key", "category", "products", "spellings")
+
+
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
+
+
+def plain_name(name: str) -> str:
+    """The name without differences in case, spaces and the encoding of accents."""
+    folded = unicodedata.normalize("NFD", unicodedata.normalize("NFD", name).casefold())
+    return WHITE_SPACE.sub(" ", folded).strip(" ")
+
+
+def product_name_duplicates(products: DataFrame) -> DataFrame:
+    """Products that share their name with another id, with the lowest such id and their number.
+
+    SQL has no Unicode normalisation, so names are compared after a vectorised Python function.
+    """
+    @F.pandas_udf("string")
+    def plain(names: pd.Series) -> pd.Series:
+        return names.map(plain_name, na_action="ignore")
+
+    named = products.where("name IS NOT NULL").select("id", "name", plain("name").alias("plain"))
+    groups = (named.groupBy("plain").agg(F.min("id").alias("first_id"), F.countDistinct("id").alias("products"))
+              .where("products > 1"))
+    return named.join(groups, "plain").select("id", "name", "first_id", "products")

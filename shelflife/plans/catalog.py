@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import feeds, history, inventory, maintenance, pricing, quality, reports, sales
 from ..session import ensure_utc
 from ..sources.tables import load_tables, read_table
+from .sql import future_deal_prices
 
 REPORT_AT = datetime(2024, 2, 1, tzinfo=timezone.utc)
 REPLAY_START = datetime(2024, 1, 2, tzinfo=timezone.utc)
@@ -102,6 +103,14 @@ def deals_as_of(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return inventory.deals_as_of(p, b, e, as_of)
 
 
+def refresh_deals(spark: SparkSession, root: str, since=REPORT_AT - timedelta(days=1), at=REPORT_AT) -> DataFrame:
+    return inventory.refresh_deals(deals_as_of(spark, root, since), deals_as_of(spark, root, at))
+
+
+def ad_hoc_sql(spark: SparkSession, root: str, at=REPORT_AT, ahead=timedelta(hours=2)) -> DataFrame:
+    return future_deal_prices(spark, _inv(spark, root), at, ahead)
+
+
 def unpriced_batches(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
     p, b, e = _tables(spark, root, "product_types", "batches", "discount_events")
     return inventory.unpriced_batches(p, b, e, at)
@@ -309,6 +318,10 @@ def category_variants(spark: SparkSession, root: str) -> DataFrame:
     return quality.category_variants(_read(spark, root, "product_types"))
 
 
+def product_name_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.product_name_duplicates(_read(spark, root, "product_types"))
+
+
 # ---- feeds
 
 def status_board(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:

@@ -11,12 +11,12 @@ laterally, e.g. ``SELECT ... FROM batches b, LATERAL compute_discounted_price(..
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.curve import markdown_stages, nested_select
-from ..functions.time import resolve_instant
+from ..functions.time import instant_sql, resolve_instant
 from ..operators.inventory import active_batches, discounted_products
 from ..sources.tables import Inventory
 
@@ -45,3 +45,15 @@ def register_sql(spark: SparkSession, tables: Inventory, at: datetime | str | No
     discounted_products(tables.products, tables.batches, tables.snapshots, at) \
         .createOrReplaceTempView("current_discounted_products_view")
     spark.sql(curve_function_sql())
+
+
+def future_deal_prices(spark: SparkSession, tables: Inventory, at: datetime | str | None = None,
+                       ahead: timedelta = timedelta(hours=2)) -> DataFrame:
+    """What each current deal will cost after ``ahead``, asked in SQL as any other question can be."""
+    at = resolve_instant(at)
+    register_sql(spark, tables, at)
+    return spark.sql(f"""
+        SELECT d.batch_id, d.product_name, d.current_price, c.discount_pct, c.sale_price
+        FROM current_discounted_products_view d,
+             LATERAL {CURVE_FUNCTION}(d.optimal_price, d.buy_cost, d.discount_starts_at, d.discard_at,
+                                      {instant_sql(at + ahead)}) c""")
