@@ -90,7 +90,7 @@ def preview_stages(price: str, cost: str, start: str, discard: str, at: str,
                f"* power(try_divide({_millis(at, start)}, {_millis(discard, start)}), {g})")],
         # Adding 0.0 turns a negative zero into zero.
         [(f"{prefix}pct", f"CASE WHEN {out} THEN NULL ELSE {pct} + 0D END"),
-         (f"{prefix}price", f"CASE WHEN {out} THEN NULL ELSE "
+         (f"{prefix}price", f"CASE WHEN {out} OR {pct} IS NULL THEN NULL ELSE "
                             f"greatest({fl}, CAST({price} AS DOUBLE) * (1D - {pct} / 100D)) + 0D END")],
     ]
 

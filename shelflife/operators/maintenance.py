@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..functions.curve import keep_priced, price_floor
 from ..functions.time import instant_lit, instant_sql, resolve_instant
 from ..session import materialize
-from ..sources.sinks import append_parquet, read_if_exists, write_parquet
+from ..sources.sinks import add_rejects, append_parquet, read_if_exists, write_parquet
 from ..sources.tables import SCHEMAS, conform
 from .inventory import batch_details, in_window
 from .pricing import with_markdown
@@ -91,7 +91,7 @@ def append_products_job(feed: DataFrame, table_path: str, rejects_path: str,
     stored = read_if_exists(spark, table_path, "product_types").select("id")
     new_rows = materialize(out.accepted.join(stored, "id", "left_anti"))
     append_parquet(new_rows, table_path)
-    write_parquet(out.rejected, rejects_path, "overwrite")
+    add_rejects(out.rejected, rejects_path)
     return out
 
 
@@ -142,7 +142,7 @@ def ingest_snapshots_job(feed: DataFrame, products: DataFrame, batches: DataFram
     stored = read_if_exists(spark, store_path, "discount_events").select("id")
     new_rows = materialize(out.accepted.join(stored, "id", "left_anti"))
     append_parquet(new_rows, store_path)
-    write_parquet(out.rejected, quarantine_path, "overwrite")
+    add_rejects(out.rejected, quarantine_path)
     return out
 
 
@@ -289,7 +289,7 @@ def update_stock_job(batches: DataFrame, updates: DataFrame, new_batches_path: s
                      rejects_path: str) -> Outcome:
     out = update_stock(batches, updates)
     write_parquet(apply_stock(batches, out.accepted), new_batches_path)
-    write_parquet(out.rejected, rejects_path, "overwrite")
+    add_rejects(out.rejected, rejects_path)
     return out
 
 
@@ -392,7 +392,7 @@ def receive_batches_job(deliveries: DataFrame, products: DataFrame, batches_path
     stored = read_if_exists(spark, batches_path, "batches").select("id")
     new_rows = materialize(conform(out.accepted.join(stored, "id", "left_anti"), "batches"))
     append_parquet(new_rows, batches_path)
-    write_parquet(out.rejected, rejects_path, "overwrite")
+    add_rejects(out.rejected, rejects_path)
     return out
 
 
@@ -536,10 +536,15 @@ def append_rows(rows: DataFrame, table: str, stored: DataFrame | None = None,
 
 def append_rows_job(rows: DataFrame, table: str, table_path: str, rejects_path: str,
                     parents: DataFrame | None = None, at: datetime | str | None = None) -> Outcome:
-    """Append the accepted rows to the table at ``table_path``; write the rejected ones."""
+    """Append the accepted rows to the table at ``table_path``; add the rejected ones to ``rejects_path``.
+
+    A row that is stored exactly as it is, as after a retry, is neither added nor rejected.
+    """
     spark = rows.sparkSession
     stored = read_if_exists(spark, table_path, table)
     out = append_rows(rows, table, stored, parents, at)
+    row = lambda df: F.struct(*[df[name] for name in stored.columns])
+    same = (out.rejected["id"] == stored["id"]) & row(out.rejected).eqNullSafe(row(stored))
+    add_rejects(out.rejected.join(stored, same, "left_anti"), rejects_path)
     append_parquet(materialize(out.accepted), table_path)
-    write_parquet(out.rejected, rejects_path, "overwrite")
     return out

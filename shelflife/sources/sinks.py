@@ -7,12 +7,10 @@ the inputs intact and can simply be repeated.
 
 from __future__ import annotations
 
-import os
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .tables import SCHEMAS, conform
 
 
@@ -43,6 +41,14 @@ def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = No
     write_parquet(df, path, "append", partition_by)
 
 
+def add_rejects(df: DataFrame, path: str) -> None:
+    """Add rejected rows to those at ``path``; rows that are there already, as after a retry, aren't repeated."""
+    df = df.distinct()
+    if path_exists(df.sparkSession, path):
+        df = materialize(df.subtract(df.sparkSession.read.schema(df.schema).parquet(path)))
+    append_parquet(df, path)
+
+
 def camel_case(name: str) -> str:
     head, *rest = name.split("_")
     return head + "".join(part[:1].upper() + part[1:] for part in rest)
@@ -66,19 +72,6 @@ def write_json_lines(df: DataFrame, column: str, path: str) -> None:
     df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
 
 
-def safe_name(text: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", text)
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` when it is local, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" not in path:
-        return os.path.abspath(path)
-    return None
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
