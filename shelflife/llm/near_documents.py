@@ -4,12 +4,14 @@ Candidates come from chosen-path trees. In each of several independent trees a n
 one or two of the documents' minwise tokens, at random but alike for all documents in it,
 and sends each document to a child by the token's value. On average a node picks
 1 / 0.8 tokens, so a pair at the threshold is expected to stay together in one path at
-every depth, while less similar documents part. Nodes of up to ``NODE_LIMIT`` documents are
-compared exhaustively by their sketches; larger ones branch further. Eight trees find a pair
-at the threshold with a probability above 0.999.
+every depth, while less similar documents part. Eight trees of three levels bring a pair at
+the threshold together in some node with a probability above 0.999. More levels would lose
+more pairs, so large nodes are not branched but compared in blocks.
 
-From each node come its documents' best partners and the links that hold its groups
-together, not all pairs. Every link is then confirmed on the full shingle sets.
+First come each document's best partners in its block and the links that hold the block's
+groups together, confirmed on the full shingle sets. That joins most groups without looking
+at all their pairs. Then documents that share a large node but no group are compared with
+each other across its blocks.
 
 Documents with equal sets are one document until the end. Texts that are null or without
 words have no shingles and no links; texts shorter than a shingle have one, all their words.
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import store_table
@@ -33,8 +35,10 @@ from .words import chunks, mix, shingles, words
 SIMILARITY = 80  # per cent
 TOKENS = 128
 TREES = 8
-START_DEPTH = 3
-NODE_LIMIT = 2048
+DEPTH = 3
+BLOCK = 2048
+#: About so many documents of a large node take part in all its blocks, to join groups across them.
+SHARED = 16
 #: Sketches that agree in fewer tokens belong to pairs below the threshold (four standard deviations).
 LEAST_AGREEMENT = 84
 BEST = 4
@@ -127,7 +131,7 @@ def spanning(agreement: np.ndarray) -> list[tuple[int, int]]:
 
 
 def compared(nodes: DataFrame) -> DataFrame:
-    """Candidate links ``a, b`` from nodes of bounded size, rows ``node, id, sketch``."""
+    """Best candidate links ``a, b`` within nodes of bounded size, rows ``node, id, sketch``."""
     def links(node: np.ndarray, ids: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
         cuts = np.flatnonzero(np.diff(node)) + 1
         start, stop = np.concatenate([[0], cuts]), np.append(cuts, len(node))
@@ -172,25 +176,31 @@ def compared(nodes: DataFrame) -> DataFrame:
             .mapInArrow(emit, "a long, b long").distinct())
 
 
-def candidates(sets: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of similar documents, from rows ``id, sketch`` with different sets."""
+def tree_nodes(sets: DataFrame) -> DataFrame:
+    """``id, node, n, sketch``: the nodes of more than one document, from rows ``id, sketch`` with different sets."""
     roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long"))).alias("node")
-    nodes = store_table(deeper(sets.select(roots, "id", "sketch"), START_DEPTH), "nodes")
-    found = None
-    while True:
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-        rows = store_table(nodes.join(sizes, "node").join(sets, "id"), "tree")
-        near = compared(rows.where(f"n <= {NODE_LIMIT}"))
-        found = near if found is None else found.unionByName(near)
-        large = rows.where(f"n > {NODE_LIMIT}")
-        if large.isEmpty():
-            return found.distinct()
-        nodes = store_table(deeper(large, 2), "nodes")
+    nodes = store_table(deeper(sets.select(roots, "id", "sketch"), DEPTH), "nodes")
+    sizes = nodes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+    return store_table(nodes.join(sizes, "node").join(sets, "id").select("id", "node", "n", "sketch"), "tree")
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose full shingle sets are similar enough."""
-    wanted = KeySet(pairs.select(F.explode(F.array("a", "b"))))
+def numbers(n: Column) -> Column:
+    """Array of the numbers below ``n``."""
+    return F.sequence(F.lit(0).cast("long"), n - 1)
+
+
+def candidates(nodes: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of similar documents: the best within each block of a node."""
+    blocks = F.ceil(F.col("n") / BLOCK)
+    in_all = F.pmod(F.xxhash64("id", "node"), "n") < SHARED
+    block = F.when(in_all, numbers(blocks)).otherwise(F.array(F.pmod(F.xxhash64("id"), blocks)))
+    return compared(nodes.select("id", "node", "sketch", F.explode(block).alias("block"))
+                    .select(F.xxhash64("node", "block").alias("node"), "id", "sketch"))
+
+
+def full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``doc_id, tokens``: the shingles of the documents with the given ids, and of a few others."""
+    wanted = KeySet(ids)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,13 +210,84 @@ def confirmed(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([doc_id]), pa.array([tokens.view(np.int64)])],
                                                  ["doc_id", "tokens"])
 
-    sets = store_table(docs.where("doc_id is not null").select("doc_id", "text")
+    return store_table(docs.where("doc_id is not null").select("doc_id", "text")
                        .mapInArrow(emit, "doc_id long, tokens array<long>").dropDuplicates(["doc_id"]), "sets")
+
+
+def confirmed(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose full shingle sets are similar enough."""
+    sets = full_sets(docs, pairs.select(F.explode(F.array("a", "b"))), size)
     both = F.size(F.array_intersect("x", "y"))
     return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
             .where(100 * both >= SIMILARITY * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
+def cells(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``cell, id, component, asks, sketch``: who is still to be compared, from nodes that hold several groups.
+
+    Documents outside a node's largest group ask all documents of the node. Each pair of them meets in
+    a cell of bounded size.
+    """
+    placed = nodes.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = placed.groupBy("node", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("node").agg(F.max(F.struct("size", "component")).alias("largest")).select("node", "largest.*")
+    rows = store_table(placed.join(largest.withColumnRenamed("component", "main"), "node").where("size < n"), "apart")
+    across, down = F.ceil(F.col("n") / BLOCK), F.ceil((F.col("n") - F.col("size")) / BLOCK)
+    own = lambda n: F.array(F.pmod(F.xxhash64("id"), n))
+
+    def dealt(rows: DataFrame, x: Column, y: Column, asks: bool) -> DataFrame:
+        return (rows.withColumn("x", F.explode(x)).withColumn("y", F.explode(y))
+                .select(F.xxhash64("node", "x", "y").alias("cell"), "id", "component", F.lit(asks).alias("asks"), "sketch"))
+
+    return dealt(rows.where("component != main"), numbers(across), own(down), True).unionByName(
+        dealt(rows, own(across), numbers(down), False))
+
+
+def alike_but_apart(cell: pa.Table) -> pa.Table:
+    """The documents of a cell whose sketch resembles one of another group."""
+    component, asks = (cell[c].to_numpy() for c in ("component", "asks"))
+    tokens = np.frombuffer(b"".join(cell["sketch"].to_pylist()), np.uint16).reshape(-1, TOKENS)
+    asked, found = np.flatnonzero(~asks), np.zeros(len(asks), bool)
+    others = tokens[asked]
+    for i in np.flatnonzero(asks):
+        alike = asked[((others == tokens[i]).sum(axis=1) >= LEAST_AGREEMENT) & (component[asked] != component[i])]
+        found[alike] = True
+        found[i] = len(alike) > 0
+    return cell.drop_columns(["sketch"]).filter(pa.array(found))
+
+
+def joining(cell: pa.Table) -> pa.Table:
+    """Links ``a, b`` between the groups of a cell, by the full shingle sets."""
+    ids, component, asks = (cell[c].to_numpy() for c in ("id", "component", "asks"))
+    component, sets = component.copy(), cell["tokens"].combine_chunks()
+    sizes = sets.value_lengths().to_numpy()
+    distinct, token = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    start = np.cumsum(sizes) - sizes
+    asked = np.flatnonzero(~asks)
+    links, held = [np.empty((0, 2), np.int64)], np.zeros(len(distinct), bool)
+    for i in np.flatnonzero(asks):
+        own = token[start[i]:start[i] + sizes[i]]
+        held[own] = True
+        both = np.add.reduceat(held[token], start, dtype=np.int64)[asked]
+        held[own] = False
+        near = asked[(100 * both >= SIMILARITY * (sizes[i] + sizes[asked] - both)) & (component[asked] != component[i])]
+        groups, first = np.unique(component[near], return_index=True)
+        links.append(np.stack([np.full(len(first), ids[i]), ids[near[first]]], axis=1))
+        component[np.isin(component, groups)] = component[i]
+    found = np.concatenate(links)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
+def links_between(docs: DataFrame, nodes: DataFrame, groups: DataFrame, size: int) -> DataFrame:
+    """Links ``a, b`` that join different ``groups`` (``id, component``), from all pairs that share a node."""
+    apart = store_table(cells(nodes, groups).groupBy("cell").applyInArrow(
+        alike_but_apart, "cell long, id long, component long, asks boolean"), "alike")
+    if apart.isEmpty():
+        return apart.select(F.col("id").alias("a"), F.col("id").alias("b"))
+    sets = full_sets(docs, apart.select("id"), size).withColumnRenamed("doc_id", "id")
+    return store_table(apart.join(sets, "id").groupBy("cell").applyInArrow(joining, "a long, b long"), "joining")
+
+
 def near_groups(docs: DataFrame, size: int = 5) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest ``doc_id`` reachable over similar documents.
 
@@ -222,9 +303,13 @@ def near_groups(docs: DataFrame, size: int = 5) -> DataFrame:
     twins = distinct.groupBy(F.xxhash64("sketch").alias("like")).agg(F.min("id").alias("a"), F.count("*").alias("n"))
     pairs = (distinct.select(F.col("id").alias("b"), F.xxhash64("sketch").alias("like"))
              .join(twins.where("n > 1"), "like").where("a != b").select("a", "b"))
-    alone = distinct.join(twins.select(F.col("a").alias("id")), "id", "left_semi")
-    pairs = store_table(candidates(alone).unionByName(pairs), "pairs")
-    groups = components(confirmed(docs, pairs, size))
+    nodes = tree_nodes(distinct.join(twins.select(F.col("a").alias("id")), "id", "left_semi"))
+    pairs = store_table(candidates(nodes).unionByName(pairs), "pairs")
+    links = store_table(confirmed(docs, pairs, size), "confirmed")
+    groups = components(links)
+    more = links_between(docs, nodes.where(f"n > {BLOCK}"), groups, size)
+    if not more.isEmpty():
+        groups = components(links.unionByName(more))
     named = first.join(groups, "id", "left").select(*(F.col(c).alias(f"of_{c}") for c in same),
                                                     F.coalesce("component", "id").alias("component_id"))
     alike = [F.col(c) == F.col(f"of_{c}") for c in same]

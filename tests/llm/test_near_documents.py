@@ -44,7 +44,7 @@ def test_same_groups_as_all_pairs(spark, size):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_groups(table, size).collect()} == expected(docs, size)
 
 
-def test_large_groups_branch_and_repeated_rows_count_once(spark):
+def test_large_groups_and_repeated_rows_count_once(spark):
     rng = random.Random(1)
     base = [str(i) for i in range(200)]
     docs = [(i, " ".join(base[:k] + [f"x{i}"] + base[k + 1:]), "b", 1)
@@ -56,6 +56,20 @@ def test_large_groups_branch_and_repeated_rows_count_once(spark):
     assert without_near_copies(table.limit(0)).count() == 0
 
 
+def test_groups_above_the_size_of_a_block(spark):
+    rng = random.Random(2)
+    base = [f"b{i}" for i in range(400)]
+    other = base[:300] + [f"o{i}" for i in range(100)]  # too far from the base to join it
+    docs = []
+    for i in range(2600):
+        copy = list(base if i % 13 else other)
+        for k in rng.sample(range(400), 3):
+            copy[k] = f"x{i}"
+        docs.append((i, " ".join(copy)))
+    found = near_groups(spark.createDataFrame(docs, "doc_id long, text string"), 4)
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(i, 1 if i % 13 else 0) for i in range(2600)}
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(50, 90)] + [(7, i) for i in range(1, 30)] + [(95, 95)]
     out = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
