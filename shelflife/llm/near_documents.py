@@ -10,8 +10,8 @@ more pairs, so large nodes are not branched but compared in blocks.
 
 First come each document's best partners in its block and the links that hold the block's
 groups together, confirmed on the full shingle sets. That joins most groups without looking
-at all their pairs. Then documents that share a large node but no group are compared with
-each other across its blocks.
+at all their pairs. Then documents that share a node but no group are compared with each
+other, all of them, so no link depends on how many better-looking partners a document has.
 
 Documents with equal sets are one document until the end. Texts that are null or without
 words have no shingles and no links; texts shorter than a shingle have one, all their words.
@@ -299,15 +299,11 @@ def near_groups(docs: DataFrame, size: int = 5) -> DataFrame:
     first = store_table(first, "sets")
     distinct = store_table(first.select("id").join(known.select(F.col("doc_id").alias("id"), "sketch"), "id")
                            .dropDuplicates(["id"]), "distinct")
-    # Sketches that agree in full can't be told apart by any tree: link them to the first of them.
-    twins = distinct.groupBy(F.xxhash64("sketch").alias("like")).agg(F.min("id").alias("a"), F.count("*").alias("n"))
-    pairs = (distinct.select(F.col("id").alias("b"), F.xxhash64("sketch").alias("like"))
-             .join(twins.where("n > 1"), "like").where("a != b").select("a", "b"))
-    nodes = tree_nodes(distinct.join(twins.select(F.col("a").alias("id")), "id", "left_semi"))
-    pairs = store_table(candidates(nodes).unionByName(pairs), "pairs")
-    links = store_table(confirmed(docs, pairs, size), "confirmed")
+    nodes = tree_nodes(distinct)
+    links = store_table(confirmed(docs, store_table(candidates(nodes), "pairs"), size), "confirmed")
     groups = components(links)
-    more = links_between(docs, nodes.where(f"n > {BLOCK}"), groups, size)
+    # Nodes of up to BEST + 1 documents have been compared in full.
+    more = links_between(docs, nodes.where(f"n > {BEST + 1}"), groups, size)
     if not more.isEmpty():
         groups = components(links.unionByName(more))
     named = first.join(groups, "id", "left").select(*(F.col(c).alias(f"of_{c}") for c in same),

@@ -70,6 +70,27 @@ def test_groups_above_the_size_of_a_block(spark):
     assert {(r.doc_id, r.component_id) for r in found.collect()} == {(i, 1 if i % 13 else 0) for i in range(2600)}
 
 
+def test_true_partner_behind_many_that_look_better(spark):
+    base = [f"b{k}" for k in range(183)]
+    docs = []
+    for i in range(600):  # 180 common runs of four words and 30 own ones: a similarity of 0.75
+        own = [f"x{i}-{k}" for k in range(30)]
+        docs.append((2 * i, " ".join(base + own)))
+        if i < 40:  # 187 of 233 runs in common with the one before: 0.803
+            docs.append((2 * i + 1, " ".join(base + own[:7] + [f"y{i}-{k}" for k in range(23)])))
+    found = near_groups(spark.createDataFrame(docs, "doc_id long, text string"), 4)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {doc_id: doc_id // 2 * 2 for doc_id, _ in docs}
+
+
+def test_link_that_only_one_of_two_equal_sketches_has(spark):
+    docs = []
+    for i in range(0, 30, 3):
+        text = [f"{i}w{k}" for k in range(2003)]
+        docs += [(i, " ".join(text[:1602])), (i + 1, " ".join(text[:1603])), (i + 2, " ".join(text))]
+    found = near_groups(spark.createDataFrame(docs, "doc_id long, text string"), 4)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i // 3 * 3 for i in range(30)}
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(50, 90)] + [(7, i) for i in range(1, 30)] + [(95, 95)]
     out = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
