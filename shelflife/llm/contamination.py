@@ -1,18 +1,18 @@
 """Find benchmark passages in documents, even if some of their words were replaced.
 
-Spaced seeds: each mask looks at six of eight consecutive words and ignores the other two, so a
-replaced word breaks few of the seeds around it. Seeds that a document shares with the benchmark
+Spaced seeds: each mask looks at some of a few consecutive words and ignores the others. The masks
+are chosen so that every overlap that counts has a seed, wherever its replaced words are. Seeds that a document shares with the benchmark
 are joined, and the text around each hit is laid over the benchmark item. An overlap counts if
 some 13 consecutive words (all words, if the item has fewer) agree in at least 80 % of places.
 
-Words are compared without the case of A-Z. Items of fewer than eight words have no seed and are
-not searched for. Null texts contain nothing. Rows with the same ``doc_id`` count as one document;
+Words are compared without the case of A-Z. Items without words are in no document. Null texts contain nothing. Rows with the same ``doc_id`` count as one document;
 items with the same text are each reported.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +23,32 @@ from ..session import store_table
 from .keyset import KeySet
 from .words import BASE, Words, chunks, mix, words
 
-MASKS = ("11101101", "11011011", "10110111")
-SPAN = 8
+#: One of them fits into 13 words wherever two of these are replaced.
+MASKS = ("11101101", "11011011", "10110111", "11100111", "11101011")
 WINDOW = 13
 AGREEMENT = 80  # per cent
 
 
-def seeds(w: Words) -> np.ndarray:
-    """Hash of each mask (column) from each word (row) on; only rows with ``SPAN`` words of their document count."""
-    h = np.concatenate([w.hashes, np.zeros(SPAN, np.uint64)])
-    n = len(w.hashes)
+def masks(size: int) -> tuple[str, ...]:
+    """The masks for items of ``size`` words.
+
+    Short items are cut into more parts than words may be replaced, and each mask leaves out as many parts.
+    """
+    if size >= WINDOW:
+        return MASKS
+    replaced = size * (100 - AGREEMENT) // 100
+    parts = (1, 3, 4)[replaced]
+    return tuple("".join("01"[i * parts // size not in out] for i in range(size))
+                 for out in combinations(range(parts), replaced) if size)
+
+
+def seeds(hashes: np.ndarray, chosen: tuple[str, ...]) -> np.ndarray:
+    """Hash of each mask (column) from each word (row) on; only masks that end in the same document count."""
+    h = np.concatenate([hashes, np.zeros(WINDOW, np.uint64)])
+    n = len(hashes)
     out = []
-    for number, mask in enumerate(MASKS):
-        total = np.full(n, number + 1, np.uint64)
+    for mask in chosen:
+        total = np.full(n, int("1" + mask, 2), np.uint64)
         for i, used in enumerate(mask):
             if used == "1":
                 total = total * np.uint64(BASE) + h[i:i + n]
@@ -43,9 +56,10 @@ def seeds(w: Words) -> np.ndarray:
     return np.stack(out, axis=1)
 
 
-def full_spans(w: Words) -> np.ndarray:
-    """Whether each word has the rest of its seed in the same document."""
-    return np.arange(len(w.hashes)) + SPAN <= np.repeat(w.first[1:], np.diff(w.first))
+def full_spans(w: Words, chosen: tuple[str, ...]) -> np.ndarray:
+    """Whether each mask (column) from each word (row) on ends in the same document."""
+    left = np.repeat(w.first[1:], np.diff(w.first)) - np.arange(len(w.hashes))
+    return left[:, None] >= [len(mask) for mask in chosen]
 
 
 def benchmark_words(benchmark: DataFrame) -> DataFrame:
@@ -55,10 +69,11 @@ def benchmark_words(benchmark: DataFrame) -> DataFrame:
             ids = batch.column(0).to_pylist()
             for at, part in chunks(batch.column(1)):
                 w = words(part)
-                keys, whole = seeds(w).view(np.int64), full_spans(w)
                 for i, (a, b) in enumerate(zip(w.first, w.first[1:])):
-                    start = np.flatnonzero(whole[a:b])
-                    found = [{"key": int(k), "start": int(s)} for s in start for k in keys[a + s]]
+                    chosen = masks(int(b - a))
+                    keys = seeds(w.hashes[a:b], chosen).view(np.int64) if chosen else np.empty((0, 0), np.int64)
+                    found = [{"key": int(k), "start": s} for s, row in enumerate(keys)
+                             for k, mask in zip(row, chosen) if s + len(mask) <= b - a]
                     yield pa.RecordBatch.from_pylist(
                         [{"item_id": ids[at + i], "words": w.hashes[a:b].view(np.int64).tolist(), "seeds": found}],
                         pa.schema(kinds))
@@ -69,8 +84,8 @@ def benchmark_words(benchmark: DataFrame) -> DataFrame:
         emit, "item_id long, words array<long>, seeds array<struct<key:long,start:int>>")
 
 
-def regions(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """``doc_id, first, words, hits``: stretches of documents around seeds that may be among ``keys``.
+def regions(docs: DataFrame, keys: DataFrame, chosen: tuple[str, ...]) -> DataFrame:
+    """``doc_id, first, words, hits``: stretches of documents around seeds of the chosen masks that may be among ``keys``.
 
     ``first`` is the position of the stretch's first word in the document; hits hold positions in the document.
     """
@@ -81,8 +96,8 @@ def regions(docs: DataFrame, keys: DataFrame) -> DataFrame:
             ids = batch.column(0).to_pylist()
             for at, part in chunks(batch.column(1)):
                 w = words(part)
-                keys = seeds(w)
-                hit = known.may_hold(keys) & full_spans(w)[:, None]
+                keys = seeds(w.hashes, chosen)
+                hit = known.may_hold(keys) & full_spans(w, chosen)
                 place = np.flatnonzero(hit.any(axis=1))
                 if not len(place):
                     continue
@@ -91,7 +106,7 @@ def regions(docs: DataFrame, keys: DataFrame) -> DataFrame:
                 rows = []
                 for a, b in zip(np.append(0, cut), np.append(cut, len(place))):
                     begin, end = w.first[doc[a]], w.first[doc[a] + 1]
-                    start, stop = max(begin, place[a] - WINDOW), min(end, place[b - 1] + SPAN + WINDOW)
+                    start, stop = max(begin, place[a] - WINDOW), min(end, place[b - 1] + 2 * WINDOW)
                     rows.append({"doc_id": ids[at + doc[a]], "first": start - begin,
                                  "words": w.hashes[start:stop].view(np.int64).tolist(),
                                  "hits": [{"key": int(k), "start": int(p - begin)} for p in place[a:b]
@@ -112,7 +127,9 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = store_table(benchmark_words(benchmark), "items")
     known = items.select("item_id", F.inline("seeds")).withColumnRenamed("start", "item_start")
-    found = store_table(regions(docs, known.select("key")), "regions")
+    sizes = items.select(F.least(F.size("words"), F.lit(WINDOW)).alias("size")).distinct().collect()
+    chosen = tuple(sorted({mask for row in sizes for mask in masks(row.size)} or MASKS))
+    found = store_table(regions(docs, known.select("key"), chosen), "regions")
     laid = (found.select("doc_id", "first", F.inline("hits")).join(known, "key")
             .select("doc_id", "first", "item_id", (F.col("start") - F.col("item_start")).alias("start")).distinct())
     pairs = (laid.join(found.select("doc_id", "first", "words").dropDuplicates(["doc_id", "first"]), ["doc_id", "first"])
