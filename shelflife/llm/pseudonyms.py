@@ -1,6 +1,7 @@
 """Replace personal data in texts by surrogates of the same kind and format.
 
-Found are e-mail addresses, telephone numbers, card numbers, IPv4 addresses, secrets (32 or more
+Found are e-mail addresses, telephone numbers (international, or national with separators), card
+numbers of 15 or 16 digits, IPv4 and IPv6 addresses, secrets (32 or more
 hexadecimal digits) and common given names. A surrogate follows from a secret key and the value, so
 the same value gets the same surrogate in every document, however its digits are grouped. Digits
 stay digits, letters stay letters of the same case, separators and country codes stay, and a given
@@ -30,12 +31,21 @@ NAMES = {
     "female greek": "Μαρία Ελένη Κατερίνα Σοφία Άννα Ιωάννα Δήμητρα Χριστίνα",
     "male greek": "Γιώργος Γιάννης Νίκος Κώστας Δημήτρης Παναγιώτης Μιχάλης Ανδρέας",
 }
+NATIONAL = "|".join([
+    r"(?:1[-. ])?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[-. ])[2-9][0-9]{2}[-. ][0-9]{4}",  # (974) 555-3436
+    r"0[1-9](?:[-. ][0-9]{2}){4}",  # 01 23 45 67 89
+    r"(?<![0-9] )\(?0[1-9][0-9]{1,3}\)?[ /][0-9]{3,4}[ -]?[0-9]{3,4}",  # 020 7946 0958
+])
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])",
-    "phone": r"(?<![\p{N}])\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?(?:[ -]?[0-9]{2,4}){2,4}(?![0-9])",
-    "card": r"(?<![\p{N}])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])",
+    "phone": r"(?<![\p{N}])\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?(?:[ -]?[0-9]{2,4}){2,4}(?![0-9])"
+             rf"|(?<![\p{{L}}\p{{N}}])(?<![0-9][-.])(?:{NATIONAL})(?![-.]?[0-9])",
+    "card": r"(?<![\p{N}])(?:[0-9]{4}(?:[ -]?[0-9]{4}){3}|(?:3[47][0-9]{2}|2131|1800)[ -]?[0-9]{6}[ -]?[0-9]{5})(?![0-9])",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
+    # Addresses of hosts start with four digits.
+    "ip6": r"(?<![\p{L}\p{N}:])[0-9a-fA-F]{4}(?:(?::[0-9a-fA-F]{1,4}){7}|(?::[0-9a-fA-F]{1,4}){0,5}:(?::[0-9a-fA-F]{1,4}){1,6}"
+           r"|(?::[0-9a-fA-F]{1,4}){0,6}::)(?![\p{L}\p{N}:])",
     **{kind: rf"(?<![\p{{L}}\p{{N}}])(?:{names.replace(' ', '|')})(?![\p{{L}}\p{{N}}])" for kind, names in NAMES.items()},
 }
 ANY = "|".join(PATTERNS.values())
@@ -51,7 +61,7 @@ def kind_of(value: Column) -> Column:
 def plain(kind: Column, value: Column) -> Column:
     """The value without differences in writing."""
     return (F.when(kind.isin("phone", "card"), F.regexp_replace(value, "[^0-9]", ""))
-            .when(kind.isin("email", "secret"), F.lower(value)).otherwise(value))
+            .when(kind.isin("email", "secret", "ip6"), F.lower(value)).otherwise(value))
 
 
 def surrogate(kind: Column, value: Column, draw: Column, key: str) -> Column:
@@ -65,7 +75,7 @@ def surrogate(kind: Column, value: Column, draw: Column, key: str) -> Column:
     def changed(c: Column, i: Column) -> Column:
         return (F.when((kind == "phone") & (i < F.length(value) - 10), c)
                 .when((kind == "email") & (i >= F.length(value) - domain_end), c)
-                .when((kind == "secret"), pick("0123456789abcdef", i))
+                .when((kind == "secret") | (kind == "ip6") & (c != ":"), pick("0123456789abcdef", i))
                 .when(c.rlike("[0-9]"), pick("0123456789", i))
                 .when(c.rlike(r"\p{L}"), pick("abcdefghijklmnopqrstuvwxyz", i)).otherwise(c))
 
@@ -129,7 +139,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
         draw = F.coalesce(F.element_at(F.col("found.draws"), F.concat_ws("\u0001", kind, bare)), F.lit(0))
         new = surrogate(kind, bare, draw, key)
         return (F.when(kind.isin("phone", "card"), written_like(value, new))
-                .when((kind == "secret") & (value == F.upper(value)), F.upper(new)).otherwise(new))
+                .when(kind.isin("secret", "ip6") & (value == F.upper(value)), F.upper(new)).otherwise(new))
 
     values = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     between = F.split(text, ANY, -1)

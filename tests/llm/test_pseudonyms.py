@@ -33,6 +33,19 @@ def test_format_and_coreference(spark):
     assert new[3:6] == TEXTS[3:6]
 
 
+def test_national_numbers_long_addresses_and_short_cards(spark):
+    found = ["(974) 555-3436", "974-555-3436", "974.555.3436", "1-974-555-3436", "01 23 45 67 89", "020 7946 0958",
+             "2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334", "fe80::1",
+             "378282246310005", "3782 822463 10005"]
+    new = rewritten(spark, [f"at {v}, then" for v in found])
+    for old, text in zip(found, new):
+        shape = "".join("[0-9a-fA-F]" if c.isalnum() else re.escape(c) for c in old)
+        assert re.fullmatch(f"at {shape}, then", text) and old not in text
+    assert new[1][3:6] == new[2][3:6] and new[9][3:18] == new[10][3:].replace(" ", "")[:15]
+    other = ["on 01-02-2024 12:30:45", "std::map cafe::Bar a::b", "2024-02-01 10:20", "aa:bb:cc:dd:ee:ff", "1 000 000 2000", "1 020 300 400"]
+    assert rewritten(spark, other) == other
+
+
 def test_distinct_values_stay_distinct(spark):
     # 9 ** 4 surrogates for 1500 addresses: many first draws collide.
     values = [f"{a}.{b}.{c}.{d}" for a in range(1, 7) for b in range(1, 10) for c in range(1, 10) for d in range(1, 4)]
