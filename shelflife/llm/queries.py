@@ -16,6 +16,7 @@ from .language import identify
 from .lines import without_copied_lines
 from .near_documents import near_groups
 from .near_vectors import near_vectors
+from .packing import packed
 from .pseudonyms import with_surrogates
 from .quality import classify
 from .segmentation import decoded, sampled_encodings
@@ -100,3 +101,10 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and group of near copies of each embedding."""
     return near_vectors(table(spark, root, "embeddings")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its token ids."""
+    found = packed(table(spark, root, "documents"), vocabulary("word_bpe_49k.json").decode(), end=1)
+    return found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                        "offset")
