@@ -17,6 +17,7 @@ from .lines import without_copied_lines
 from .near_documents import near_groups
 from .near_vectors import near_vectors
 from .packing import packed
+from .phrases import collocations
 from .pseudonyms import with_surrogates
 from .quality import classify
 from .segmentation import decoded, sampled_encodings
@@ -108,3 +109,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     found = packed(table(spark, root, "documents"), vocabulary("word_bpe_49k.json").decode(), end=1)
     return found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                         "offset")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(table(spark, root, "documents"))
