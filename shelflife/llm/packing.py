@@ -18,6 +18,7 @@ used twice if the documents come from a shuffle.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,35 +28,65 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from .token_counts import byte_letters
+
 CAPACITY = 2048
 SLACK = 4
 #: Words whose ids are remembered, and the longest of them in bytes; this only saves time.
-MAX_WORDS = 500_000
+MAX_WORDS = 1_000_000
 LONGEST_WORD = 64
 BATCH_BYTES = 4 << 20
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
-class WordIds(dict):
-    """Token ids of words between white space, as little-endian 32-bit numbers.
+#: Letters and then punctuation, in lower case: the tokenizer merges characters in each part alone.
+PLAIN_WORD = re.compile("([a-zß-öø-ÿ]*)([!-&(-/:-@[-`{-~]*)")
+LETTER = {byte: letter for letter, byte in byte_letters().items()}
+
 
-    For tokenizers that drop white space and never join characters across it.
+class WordIds:
+    """Token ids of texts as little-endian 32-bit numbers, put together from those of their words.
+
+    For byte-level tokenizers that ignore case, drop white space and separate letters from punctuation.
     """
 
     def __init__(self, tokenizer: str) -> None:
         self.library = Tokenizer.from_str(tokenizer)
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.library.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        self.merged = self.library.model.tokenize
+        self.known: dict[bytes, bytes] = {}
+
+    def look_up(self, word: bytes) -> bytes:
+        text = word.decode()
+        plain = PLAIN_WORD.fullmatch(text.lower())
+        if plain:
+            parts = [part.encode().decode("latin-1").translate(LETTER) for part in plain.groups() if part]
+            ids = [token.id for part in parts for token in self.merged(part)]
+        else:
+            ids = self.library.encode(text, add_special_tokens=False).ids
+        ids = np.array(ids, "<u4").tobytes()
         if len(word) <= LONGEST_WORD:
-            if len(self) >= MAX_WORDS:
-                self.clear()
-            self[word] = ids
+            if len(self.known) >= MAX_WORDS:
+                self.known.clear()
+            self.known[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+        words = (text or "").encode().split()
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            ids = [self.look_up(word) if known is None else known for word, known in zip(words, ids)]
+        return b"".join(ids)
+
+
+_loaded: dict[str, WordIds] = {}  # stays from task to task
+
+
+def word_ids(tokenizer: str) -> WordIds:
+    if tokenizer not in _loaded:
+        _loaded.clear()
+        _loaded[tokenizer] = WordIds(tokenizer)
+    return _loaded[tokenizer]
 
 
 class Piece(NamedTuple):
@@ -114,7 +145,7 @@ def sequences(docs: Iterator[tuple[int, bytes]], capacity: int, slack: int) -> I
 def packed(docs: DataFrame, tokenizer: str, end: int, capacity: int = CAPACITY, slack: int = SLACK) -> DataFrame:
     """``doc_id, start, length, ids, doc_tokens, sequence_id, offset`` for each piece of a document.
 
-    ``tokenizer`` is the content of a tokenizer file (JSON) that drops white space; ``end`` closes each
+    ``tokenizer`` is the content of a tokenizer file (JSON), of the kind that ``WordIds`` takes; ``end`` closes each
     document. ``start`` is the piece's place in its document and ``offset`` that in its sequence.
     ``ids`` holds little-endian unsigned 32-bit numbers.
     """
@@ -123,7 +154,7 @@ def packed(docs: DataFrame, tokenizer: str, end: int, capacity: int = CAPACITY,
     closing = np.array([end], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
+        words = word_ids(tokenizer)
         ids = ((doc_id.as_py(), words.encode(text.as_py()) + closing)
                for batch in batches for doc_id, text in zip(batch.column(0), batch.column(1)))
         number, size, rows = TaskContext.get().partitionId() << 40, 0, []

@@ -14,7 +14,8 @@ from shelflife.llm.queries import packed_sequences
 
 # Texts made up for the test.
 ODD = [None, "", " \n\t ", "x" * 9000, "word " * 3000, "It's 12 o'clock, isn't it? Yes\x1cno\x85so\xa0on",
-       "<|endoftext|> a<|startoftext|>b <|endoftext|>", "É é É ΣΑΣ Σ 漢字 🙂🙂", "a ́b", "same", "same"]
+       "<|endoftext|> a<|startoftext|>b <|endoftext|>", "É é É ΣΑΣ Σ 漢字 🙂🙂", "a ́b", "\u212a\u212b ẞß Åsa! (end). l'état, İI ſ",
+       "same", "same"]
 
 
 @pytest.fixture(scope="module")
