@@ -125,3 +125,30 @@ def batch_timeline(batches: DataFrame, snapshots: DataFrame, disposals: DataFram
               .unionByName(_event(disp, "disposed_at", DISPOSAL, F.col("id"),
                                   units=F.col("quantity_disposed"))))
     return events.orderBy("batch_id", "event_at", "event_type", "ref_id")
+
+
+def price_intervals(snapshots: DataFrame) -> DataFrame:
+    """Each shipment's history as unbroken periods of one price.
+
+    Worked through day by day, so that a shipment with a large share of all snapshots is spread over
+    tasks: windows span one day of one shipment, and a table with one row per shipment and day tells
+    what came before and what comes after.
+    """
+    instants = (snapshots.groupBy("batch_id", F.col("calculated_at").alias("at"))
+                .agg(F.max_by(F.struct(F.col("discounted_price").alias("price")), "id").alias("now"))
+                .withColumn("day", F.to_date("at")))
+    within, days = Window.partitionBy("batch_id", "day").orderBy("at"), Window.partitionBy("batch_id").orderBy("day")
+    daily = (instants.groupBy("batch_id", "day").agg(F.count("*").alias("n"), F.max_by("now", "at").alias("last"))
+             .select("batch_id", "day", F.lag("last").over(days).alias("day_before"), F.sum("n").over(days).alias("so_far"), "n",
+                     F.sum("n").over(Window.partitionBy("batch_id")).alias("total")))
+    placed = instants.withColumns({"place": F.row_number().over(within), "before": F.lag("now").over(within)})
+    old = F.coalesce("before", "day_before")
+    starts = (placed.join(daily, ["batch_id", "day"])
+              .where(old.isNull() | ~old["price"].eqNullSafe(F.col("now.price")))
+              .select("batch_id", "day", "now.price", "total", F.struct("at", (F.col("so_far") - F.col("n") + F.col("place")).alias("place")).alias("start")))
+    later = (starts.groupBy("batch_id", "day").agg(F.min("start").alias("first"))
+             .select("batch_id", "day", F.lead("first").over(days).alias("day_after")))
+    following = F.coalesce(F.lead("start").over(Window.partitionBy("batch_id", "day").orderBy("start")), F.col("day_after"))
+    return (starts.join(later, ["batch_id", "day"]).withColumn("next", following)
+            .select("batch_id", F.col("start.at").alias("from_at"), F.col("next.at").alias("to_at"), "price",
+                    (F.coalesce("next.place", F.col("total") + 1) - F.col("start.place")).alias("snapshot_times")))

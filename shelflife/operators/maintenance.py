@@ -6,8 +6,7 @@ writes them. Jobs append only rows that are not stored yet and write changed
 tables to new folders, so a rerun after a failure adds nothing twice.
 
 New ids are a hash of the row's natural key (shipment and instant), so the
-same input always gets the same id; an id that happens to collide with a
-stored one is re-hashed with a salt.
+same input gets the same id; where it is taken, the next of a few salted hashes.
 """
 
 from __future__ import annotations
@@ -39,24 +38,27 @@ class Outcome(NamedTuple):
     rejected: DataFrame
 
 
+#: Different ids that a row can take; two rows rarely want the same one, three times over never.
+ID_CHOICES = 3
+
+
 def stable_id(*parts: Column, salt: int = 0) -> Column:
     """A non-negative 64-bit id derived from ``parts``; identical input gives the same id."""
     return F.xxhash64(*parts, F.lit(salt)).bitwiseAND(F.lit(LONG_MAX))
 
 
 def assign_unused_ids(rows: DataFrame, stored_ids: DataFrame, *parts: str) -> DataFrame:
-    """Give ``rows`` an ``id`` from ``parts`` that no stored row uses.
+    """Give ``rows`` an ``id`` that neither a stored row nor another new row has.
 
-    Ids are checked against the stored ids with a semi join on the candidate
-    ids only; a colliding row takes the salted hash instead.
+    ``parts`` identify a row. Each row proposes a few hashes of them. Stored ids drop out, each of the
+    others goes to the first row that proposes it, and a row takes the first id that it was given.
     """
-    first = rows.withColumn("id", stable_id(*[F.col(p) for p in parts]))
-    taken = (stored_ids.select("id").join(first.select("id"), "id", "left_semi")
-             .distinct().withColumn("_taken", F.lit(True)))
-    return (first.join(taken, "id", "left")
-            .withColumn("id", F.when(F.col("_taken").isNull(), F.col("id"))
-                        .otherwise(stable_id(*[F.col(p) for p in parts], salt=1)))
-            .drop("_taken"))
+    choices = F.posexplode(F.array(*[stable_id(*parts, salt=salt) for salt in range(ID_CHOICES)])).alias("choice", "id")
+    free = rows.select(*parts, choices).join(stored_ids.select("id"), "id", "left_anti")
+    given = free.groupBy("id").agg(F.min(F.struct("choice", *parts)).alias("row")).select("id", "row.*")
+    taken = given.groupBy(*parts).agg(F.min_by("id", "choice").alias("id"))
+    return (rows.join(taken, list(parts), "left")
+            .withColumn("id", F.coalesce("id", F.raise_error(F.lit("no unused id left for a new row")).cast("long"))))
 
 
 def _rejects(df: DataFrame, reasons: Column, key: list[str]) -> DataFrame:
@@ -234,7 +236,7 @@ def record_disposals_job(batches: DataFrame, disposals_path: str, orders: DataFr
     stored = read_if_exists(spark, disposals_path, "disposal_log")
     new_rows = materialize(record_disposals(batches, stored, orders, at))
     append_parquet(new_rows, disposals_path)
-    own_id = [stable_id(F.col("batch_id"), F.col("disposed_at"), salt=salt) for salt in (0, 1)]
+    own_id = [stable_id(F.col("batch_id"), F.col("disposed_at"), salt=salt) for salt in range(ID_CHOICES)]
     logged = read_if_exists(spark, disposals_path, "disposal_log").where(F.col("id").isin(*own_id))
     write_parquet(zero_stock(batches, logged), new_batches_path)
     return new_rows

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.curve import FLOOR_FACTOR, add_markdown, add_preview, keep_priced, price_floor
+from ..functions.curve import CURVE_POWER, FLOOR_FACTOR, add_markdown, add_preview, keep_priced, price_floor
 from ..functions.time import (floored_seconds, instant_lit, instant_sql, resolve_duration,
                               resolve_instant)
 from .inventory import batch_details, discounted_products, distinct_snapshots, in_window
@@ -190,3 +190,37 @@ def thin_margin_products(products: DataFrame) -> DataFrame:
             .select("id", "name", "category", "buy_cost", "optimal_price", "floor_price",
                     (F.col("floor_price") - F.col("optimal_price")).cast("decimal(11,2)")
                     .alias("shortfall")))
+
+
+def price_change_schedule(products: DataFrame, batches: DataFrame, at: datetime | str | None = None,
+                          horizon: timedelta | float = timedelta(hours=24)) -> DataFrame:
+    """Every whole second after ``at`` at which a shipment's price changes, up to the horizon and its discard time.
+
+    The price falls cent by cent, so the curve is inverted at the border of each cent that lies between
+    the first and the last price. Only the seconds around these instants are priced, each with the one
+    before it. A price that can only jump, by a thin margin, does so right after the discount start. Where
+    a shipment has more cents to lose than seconds to do it in, all its seconds are priced.
+    """
+    at = resolve_instant(at)
+    horizon = resolve_duration(horizon, "horizon")
+    if horizon < timedelta(0):
+        raise ValueError("horizon must not be negative")
+    first = int(at.timestamp() // 1)
+    reach = F.least(instant_lit(at + horizon), F.col("discard_at"))
+    live = (batch_details(products, batches).where(instant_lit(at) < F.col("discard_at"))
+            .select("batch_id", *CURVE_INPUTS, F.timestamp_seconds(F.lit(first)).alias("_from"),
+                    F.date_trunc("second", reach).alias("_to")).where("_from < _to"))
+    ends = with_markdown(with_markdown(live, "_from", "_pct", "_high"), "_to", "_pct", "_low").drop("_pct")
+    border = (f"power((1 - (c - 0.5) / (100 * double(optimal_price))) / (1 - {FLOOR_FACTOR} * double(buy_cost) / double(optimal_price)),"
+              f" 1 / {CURVE_POWER}) * (unix_micros(discard_at) - unix_micros(discount_starts_at))")
+    crossed = f"bigint(floor((unix_micros(discount_starts_at) + {border}) / 1000000))"
+    seconds = F.expr(f"""CASE
+        WHEN _high < _low THEN array(unix_seconds(discount_starts_at) + 1)
+        WHEN 100 * (_high - _low) > unix_seconds(_to) - {first} THEN sequence({first + 1}, unix_seconds(_to))
+        WHEN _high > _low THEN array_distinct(flatten(transform(sequence(bigint(100 * _low) + 1, bigint(100 * _high)),
+            c -> sequence({crossed}, {crossed} + 2)))) END""")
+    times = (ends.withColumn("_second", F.explode(seconds)).where(f"_second > {first} AND _second <= unix_seconds(_to)")
+             .withColumns({"changes_at": F.timestamp_seconds("_second"), "_earlier": F.timestamp_seconds(F.col("_second") - 1)}))
+    priced = with_markdown(with_markdown(times, "_earlier", "_pct", "previous_price"), "changes_at", "_pct", "sale_price")
+    return (keep_priced(priced, F.col("previous_price") != F.col("sale_price"))
+            .select("batch_id", "changes_at", "previous_price", "sale_price"))

@@ -286,3 +286,17 @@ def markdown_cost(products: DataFrame, batches: DataFrame, snapshots: DataFrame,
         .alias("markdown_value"),
         F.sum(units * (F.col("current_price") - F.col("buy_cost"))).cast("decimal(20,2)")
         .alias("margin_value"))
+
+
+def waste_totals(products: DataFrame, batches: DataFrame, disposals: DataFrame) -> DataFrame:
+    """Disposals, units and purchase cost by month, category and method, with all subtotals and the grand total.
+
+    A null in one of the three columns stands for all its values.
+    """
+    details = batch_details(products, batches).select("batch_id", "category", "buy_cost")
+    rows = disposals.join(details, "batch_id").select(
+        F.trunc("disposed_at", "month").alias("month"), "category", "disposal_method", "quantity_disposed",
+        (F.col("quantity_disposed") * F.col("buy_cost")).alias("cost"))
+    return (rows.cube("month", "category", "disposal_method")
+            .agg(F.count("*").alias("disposals"), F.sum("quantity_disposed").alias("units"),
+                 F.coalesce(F.sum("cost"), F.lit(0)).cast("decimal(20,2)").alias("cost")))

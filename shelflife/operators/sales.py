@@ -12,12 +12,14 @@ days around it comes from a table with one row per shipment and day.
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.curve import price_floor
 from ..functions.time import instant_lit, micros_between, resolve_instant
+from ..session import store_table
 from .inventory import batch_details
 
 LEDGER_COLUMNS = ["batch_id", "from_at", "to_at", "phase", "units_sold", "unit_price"]
@@ -148,14 +150,142 @@ def discount_response(products: DataFrame, batches: DataFrame, counts: DataFrame
 
 
 def expected_leftovers(products: DataFrame, batches: DataFrame, counts: DataFrame, disposals: DataFrame,
-                       at: datetime | str | None = None) -> DataFrame:
+                       snapshots: DataFrame, at: datetime | str | None = None) -> DataFrame:
     """Units that each active shipment will still hold at its discard time if it keeps selling at its pace."""
     now = instant_lit(resolve_instant(at))
     active = batches.where((now < F.col("discard_at")) & (F.col("quantity_remaining") > 0))
-    pace = (priced_sales(products, active, counts, disposals).where(F.col("to_at") <= now).groupBy("batch_id")
+    pace = (priced_sales(products, active, counts, disposals, snapshots).where(F.col("to_at") <= now).groupBy("batch_id")
             .agg((tidy(F.sum("units_sold")) / F.sum("days")).alias("units_per_day")))
     left = F.col("quantity_remaining") - F.col("units_per_day") * micros_between(F.col("discard_at"), now) / MICROS_PER_DAY
     bounded = F.when(F.col("units_per_day").isNotNull(), F.greatest(F.lit(0.0), F.least(left, F.col("quantity_remaining").cast("double"))))
     return (batch_details(products, active).join(pace, "batch_id", "left").withColumn("expected_left", bounded)
             .select("batch_id", "quantity_remaining", "discard_at", "units_per_day", "expected_left",
                     (F.col("expected_left") * F.col("buy_cost").cast("double")).alias("cost_at_risk")))
+
+
+def clearance_shortlist(products: DataFrame, batches: DataFrame, counts: DataFrame, disposals: DataFrame,
+                        snapshots: DataFrame, at: datetime | str | None = None, capacity: int | None = None) -> DataFrame:
+    """Shipments by the cost they will probably waste, with running totals, until ``capacity`` units are reached.
+
+    The rows are split by range of that cost, so each task adds up its own part of the list. What the
+    parts before it hold comes from their totals, one row for each task.
+    """
+    risk = (expected_leftovers(products, batches, counts, disposals, snapshots, at)
+            .select("batch_id", "quantity_remaining", F.round("cost_at_risk", 2).cast("decimal(20,2)").alias("cost")).where("cost > 0"))
+    order = [F.desc("cost"), F.asc("batch_id")]
+    parts = int(risk.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = store_table(risk.repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id()), "shortlist")
+    figures = {"position": F.count("*"), "running_units": F.sum("quantity_remaining"), "running_cost": F.sum("cost")}
+    base, before = {"position": 0, "running_units": 0, "running_cost": Decimal(0)}, []
+    for total in listed.groupBy("part").agg(*(value.alias(name) for name, value in figures.items())).orderBy("part").collect():
+        before.append((total.part, *base.values()))
+        base = {name: base[name] + total[name] for name in figures}
+    earlier = risk.sparkSession.createDataFrame(
+        before, "part int, " + ", ".join(f"{name}_before {kind}" for name, kind in zip(figures, ("long", "long", "decimal(38,2)"))))
+    within = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = listed.withColumns({name: value.over(within) for name, value in figures.items()}).join(F.broadcast(earlier), "part")
+    found = running.select((F.col("position") + F.col("position_before")).alias("position"), "batch_id", "quantity_remaining",
+                           F.col("cost").cast("double").alias("cost_at_risk"),
+                           (F.col("running_units") + F.col("running_units_before")).alias("running_units"),
+                           (F.col("running_cost") + F.col("running_cost_before")).cast("double").alias("running_cost"))
+    return found if capacity is None else found.where(F.col("running_units") - F.col("quantity_remaining") < capacity)
+
+
+#: Evidence that counts as much as the overall response does in that of a category.
+PRIOR_EVIDENCE = 10_000
+
+
+def price_response_fit(products: DataFrame, batches: DataFrame, counts: DataFrame, disposals: DataFrame,
+                       snapshots: DataFrame) -> DataFrame:
+    """Relative gain in sales pace per point of discount, per category, drawn towards the overall one.
+
+    Discounts are compared within a shipment only, so products that sell well anyway don't distort it.
+    """
+    off = F.expr("100 * (1 - double(unit_price) / double(optimal_price))")
+    sales = (priced_sales(products, batches, counts, disposals, snapshots)
+             .where("phase IN ('before', 'during') AND unit_price > 0 AND unit_price <= optimal_price").withColumn("off", off))
+    shipments = (sales.groupBy("category", "batch_id")
+                 .agg(F.sum("units_sold").alias("units"), F.sum("days").alias("days"), F.sum(F.expr("off * days")).alias("off_days"),
+                      F.sum(F.expr("off * off * days")).alias("squares"), F.sum(F.expr("off * units_sold")).alias("off_units"))
+                 .where("round(units, 6) > 0").withColumn("mean", F.expr("off_days / days")))
+    sums = (shipments.groupBy("category")
+            .agg(F.count("*").alias("shipments"), F.sum(F.expr("off_units - mean * units")).alias("gain"),
+                 F.sum(F.expr("units / days * (squares - mean * off_days)")).alias("evidence")))
+    everything = sums.agg(F.expr("CASE WHEN round(sum(evidence), 6) > 0 THEN sum(gain) / sum(evidence) END")).scalar()
+    response = (F.col("gain") + PRIOR_EVIDENCE * everything) / (F.col("evidence") + PRIOR_EVIDENCE)
+    return sums.select("category", "shipments", tidy(F.col("evidence")).alias("evidence"), response.alias("response"))
+
+
+def daily_stock_value(products: DataFrame, batches: DataFrame, counts: DataFrame, disposals: DataFrame,
+                      start: datetime | str, end: datetime | str) -> DataFrame:
+    """Stock on hand and its cost per category at each midnight from ``start`` to ``end``.
+
+    A shipment is looked at only on days when something happened to it. What that changed in the totals
+    of its category is added to the following midnight, and running sums over midnights give the stock.
+    """
+    details = batch_details(products, batches).distinct()
+    midnight = lambda t: F.date_trunc("day", t - F.expr("INTERVAL 1 MICROSECOND")) + F.expr("INTERVAL 1 DAY")
+    first, last = midnight(instant_lit(resolve_instant(start))), instant_lit(resolve_instant(end))
+    events = (timeline(details, counts, disposals, None).where("quantity IS NOT NULL OR disposed != 0")
+              .withColumn("as_of", midnight(F.col("at"))))
+    day, days = Window.partitionBy("batch_id", "as_of"), Window.partitionBy("batch_id").orderBy("as_of")
+    count = F.max(F.when(F.col("quantity").isNotNull(), F.struct("at", "quantity"))).over(day)
+    later = F.when(F.col("count").isNull() | (F.col("at") > F.col("count.at")), F.col("disposed"))
+    spans = (events.withColumn("count", count).groupBy("batch_id", "as_of")
+             .agg(F.max("count.quantity").alias("quantity"), F.sum("disposed").alias("disposed"),
+                  F.coalesce(F.sum(later), F.lit(0)).alias("after"))
+             .withColumn("gone", F.sum("disposed").over(days))
+             .withColumn("level", F.last(F.expr("quantity - after + gone"), True).over(days))
+             .withColumn("until", F.lead("as_of").over(days)).withColumn("stock", F.expr("level - gone")).where("stock > 0")
+             .join(details.select("batch_id", "category", "buy_cost", "discard_at"), "batch_id")
+             .withColumn("spoils", F.greatest("as_of", F.date_trunc("day", "discard_at") + F.expr("INTERVAL 1 DAY"))))
+
+    def change(at: str, sign: int, expired: bool = False) -> Column:
+        live = 0 if expired else sign
+        return F.struct(F.expr(at).alias("as_of"), F.lit(live).alias("batches"), (live * F.col("stock")).alias("units"),
+                        (live * F.col("stock") * F.coalesce("buy_cost", F.lit(0))).cast("decimal(20,2)").alias("cost"),
+                        ((sign - live) * F.col("stock")).alias("expired_units"))
+
+    changes = F.array(change("as_of", 1), change("until", -1),
+                      change("CASE WHEN until IS NULL OR spoils < until THEN spoils END", 1, True),
+                      change("CASE WHEN spoils < until THEN until END", -1, True))
+    figures = ["batches", "units", "cost", "expired_units"]
+    by_day = (spans.select("category", F.explode(changes).alias("c")).select("category", "c.*").where("as_of IS NOT NULL")
+              .withColumn("as_of", F.greatest("as_of", first)).where(F.col("as_of") <= last)
+              .groupBy("category", "as_of").agg(*(F.sum(name).alias(name) for name in figures)))
+    so_far = Window.partitionBy("category").orderBy("as_of")
+    lasts = F.coalesce(F.lead("as_of").over(so_far) - F.expr("INTERVAL 1 DAY"), last)
+    return (by_day.withColumns({**{name: F.sum(name).over(so_far) for name in figures}, "last": lasts}).where("batches > 0")
+            .withColumn("as_of", F.explode(F.sequence("as_of", "last", F.expr("INTERVAL 1 DAY"))))
+            .select("as_of", "category", "batches", "units", F.col("cost").cast("decimal(20,2)").alias("cost"), "expired_units"))
+
+
+def sell_out_curve(products: DataFrame, batches: DataFrame, counts: DataFrame, disposals: DataFrame) -> DataFrame:
+    """Share of units still unsold at each age in days, per category.
+
+    A shipment counts as long as it is watched: up to its discard time and its last count. Its units leave
+    the stock at hand when they are disposed of, without counting as sold or unsold.
+    """
+    since = lambda column: micros_between(F.col(column), F.col("received_at"))
+    sales = (priced_sales(products, batches, counts, disposals)
+             .withColumns({"start": since("from_at"), "end": since("to_at"), "life": since("discard_at")})
+             .withColumn("age", F.explode(F.expr(f"sequence(start div {MICROS_PER_DAY}, (end - 1) div {MICROS_PER_DAY})")))
+             .select("batch_id", "age", "category", "quantity_received", "life", "end", F.lit(0).alias("disposed"), F.expr(f"""units_sold
+                 * (least(end, (age + 1) * {MICROS_PER_DAY}) - greatest(start, age * {MICROS_PER_DAY})) / (end - start)""").alias("sold")))
+    gone = (disposals.select("id", "batch_id", "disposed_at", "quantity_disposed").distinct()
+            .join(batches.select(F.col("id").alias("batch_id"), "received_at").distinct(), "batch_id").where("disposed_at > received_at")
+            .select("batch_id", F.ceil(since("disposed_at") / MICROS_PER_DAY).alias("age"), F.col("quantity_disposed").alias("disposed")))
+    path = Window.partitionBy("batch_id").orderBy("age")
+    days = (sales.unionByName(gone, allowMissingColumns=True).groupBy("batch_id", "age")
+            .agg(F.sum("sold").alias("sold"), F.sum("disposed").alias("disposed"),
+                 *(F.max(name).alias(name) for name in ("category", "quantity_received", "life", "end")))
+            .withColumn("watched", F.least("life", F.max("end").over(Window.partitionBy("batch_id"))))
+            .withColumn("held", F.col("quantity_received") - F.sum("disposed").over(path)
+                        - F.coalesce(F.sum("sold").over(path.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
+            .where(f"sold IS NOT NULL AND (age + 1) * {MICROS_PER_DAY} <= watched"))
+    ages = Window.partitionBy("category").orderBy("age")
+    curve = (days.groupBy("category", "age").agg(F.count("*").alias("shipments"), F.sum("held").alias("held"), F.sum("sold").alias("sold"))
+             .withColumn("ended", F.max(F.round("held", 6) <= 0).over(ages))
+             .withColumn("left", F.product(F.expr("1 - try_divide(sold, held)")).over(ages)))
+    return curve.select("category", F.col("age").cast("int").alias("age_days"), "shipments", tidy(F.col("held")).alias("units_held"),
+                        tidy(F.col("sold")).alias("units_sold"), F.when(~F.col("ended"), F.round("left", 9)).alias("share_unsold"))

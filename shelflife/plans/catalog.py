@@ -14,8 +14,9 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import feeds, history, inventory, maintenance, pricing, quality, reports, sales
-from ..session import ensure_utc
+from ..operators import closing, feeds, history, inventory, maintenance, pricing, quality, reports, sales
+from ..session import ensure_utc, new_work_dir
+from ..sources.by_day import add_by_day, rows_by_day
 from ..sources.tables import load_tables, read_table
 from .sql import future_deal_prices
 
@@ -174,6 +175,11 @@ def stale_deals(spark: SparkSession, root: str, at=REPORT_AT,
     return pricing.stale_deals(p, b, e, at, max_age)
 
 
+def price_change_schedule(spark: SparkSession, root: str, at=REPORT_AT, horizon=timedelta(hours=24)) -> DataFrame:
+    p, b = _tables(spark, root, "product_types", "batches")
+    return pricing.price_change_schedule(p, b, at, horizon)
+
+
 def thin_margin_products(spark: SparkSession, root: str) -> DataFrame:
     return pricing.thin_margin_products(_read(spark, root, "product_types"))
 
@@ -193,6 +199,10 @@ def waste_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.waste_report(p, b, d)
 
 
+def waste_totals(spark: SparkSession, root: str) -> DataFrame:
+    return reports.waste_totals(*_tables(spark, root, "product_types", "batches", "disposal_log"))
+
+
 def daily_waste(spark: SparkSession, root: str) -> DataFrame:
     p, b, d = _tables(spark, root, "product_types", "batches", "disposal_log")
     return reports.daily_waste(d, p, b)
@@ -273,11 +283,31 @@ def discount_response(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expected_leftovers(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
-    return sales.expected_leftovers(*_tables(spark, root, *SALES_TABLES), at)
+    return sales.expected_leftovers(*_tables(spark, root, *SALES_TABLES, "discount_events"), at)
+
+
+def clearance_shortlist(spark: SparkSession, root: str, at=REPORT_AT, capacity: int | None = None) -> DataFrame:
+    return sales.clearance_shortlist(*_tables(spark, root, *SALES_TABLES, "discount_events"), at, capacity)
+
+
+def price_response_fit(spark: SparkSession, root: str) -> DataFrame:
+    return sales.price_response_fit(*_tables(spark, root, *SALES_TABLES, "discount_events"))
+
+
+def sell_out_curve(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sell_out_curve(*_tables(spark, root, *SALES_TABLES))
+
+
+def daily_stock_value(spark: SparkSession, root: str, start=REPLAY_START, end=REPORT_AT) -> DataFrame:
+    return sales.daily_stock_value(*_tables(spark, root, *SALES_TABLES), start, end)
 
 
 # ---- history
 
+def price_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return history.price_intervals(_read(spark, root, "discount_events"))
+
+
 def snapshot_deltas(spark: SparkSession, root: str) -> DataFrame:
     return history.snapshot_deltas(_read(spark, root, "discount_events"))
 
@@ -388,3 +418,16 @@ def delete_products(spark: SparkSession, root: str) -> DataFrame:
 def load_inventory(spark: SparkSession, root: str) -> DataFrame:
     report, _ = maintenance.load_inventory(*_inv(spark, root))
     return report
+
+
+def close_day(spark: SparkSession, root: str, at=REPORT_AT) -> DataFrame:
+    inbox = _tables(spark, root, "deliveries", "stock_updates", "disposal_orders")
+    return closing.close_day(_inv(spark, root), *inbox, new_work_dir(spark, "close-day"), at)
+
+
+def store_by_day(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "by-day")
+    paths = {name: f"{work}/{name}" for name in ("batches", "discount_events", "disposal_log")}
+    for name, path in paths.items():
+        add_by_day(_read(spark, root, name), name, path)
+    return rows_by_day(spark, paths)

@@ -23,6 +23,7 @@ from ..streaming.deals import current_deals, start_stream_deals
 from ..streaming.ingest import read_quarantine, start_stream_snapshot_ingest
 from ..streaming.prices import read_answers, start_stream_prices
 from ..streaming.stock import read_winners, start_stream_stock_levels
+from ..streaming.surges import read_surges, start_request_surges
 from ..streaming.totals import start_stream_disposal_totals
 from .catalog import REPORT_AT
 
@@ -80,3 +81,9 @@ def stream_disposal_totals(spark: SparkSession, root: str) -> DataFrame:
     order = F.array_position(F.array(*[F.lit(m) for m in ("discarded", "donated", "animal_feed")]),
                              F.col("disposal_method"))
     return totals.orderBy(order, "disposal_method")
+
+
+def request_surges(spark: SparkSession, root: str, factor: float = 3) -> DataFrame:
+    work = new_work_dir(spark, "surges")
+    _run(start_request_surges(_source(spark, root, "price_requests"), f"{work}/out", f"{work}/checkpoint", factor))
+    return read_surges(spark, f"{work}/out")

@@ -22,6 +22,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the entries of a folder; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [str(status.getPath()) for status in fs.listStatus(folder)]
+
+
 def read_if_exists(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The typed table at ``path``, or an empty table of that layout when there is none."""
     if path_exists(spark, path):

@@ -188,3 +188,15 @@ def test_load_counts_agree_with_row_reasons(spark, odd_dir):
         rows = checked[r.table_name]
         assert rows.count() == r.rows_distinct
         assert rows.filter(F.size("reasons") == 0).count() == r.rows_accepted
+
+
+def test_ids_stay_unique_when_hashes_clash(spark, monkeypatch):
+    # Hashes of few bits, so that many rows want the same id.
+    monkeypatch.setattr(mt, "LONG_MAX", 0x3FFFF)
+    monkeypatch.setattr(mt, "ID_CHOICES", 6)
+    rows = spark.range(3000).select(F.col("id").alias("batch_id"), F.lit(T0).alias("calculated_at"))
+    stored = spark.range(0, 0x40000, 50)
+    given = mt.assign_unused_ids(rows, stored, "batch_id", "calculated_at")
+    ids = {r.id for r in given.collect()}
+    assert len(ids) == 3000 and not any(i % 50 == 0 for i in ids)
+    assert ids == {r.id for r in mt.assign_unused_ids(rows.repartition(7), stored, "batch_id", "calculated_at").collect()}

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import os
-from pathlib import Path
 
 import pytest
 
 from oracle import assert_same_rows, duck_connection
-from shelflife.plans import catalog
-from shelflife.plans.oracle import ORACLE_SQL_FILES
+from shelflife.plans import catalog, streams
+from shelflife.plans.oracle import reference_sql
 
 ORDERED = {"best_deals", "inventory_overview", "low_stock", "deals_by_category", "expiring_soonest",
            "fresh_batches", "expiry_queue", "product_catalog", "batch_history", "disposal_summary",
            "most_requested_batches"}
 
+SQL = reference_sql()
 PARAMETERS = {"deals_by_category": {"category": "Dairy"}}
 
 
@@ -31,8 +31,7 @@ def duck(folder):
     return duck_connection(folder)
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL_FILES))
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_sql(spark, folder, duck, name):
-    df = getattr(catalog, name)(spark, folder, **PARAMETERS.get(name, {}))
-    sql = Path(ORACLE_SQL_FILES[name]).read_text()
-    assert_same_rows(df, duck, sql, ordered=name in ORDERED)
+    df = getattr(streams if hasattr(streams, name) else catalog, name)(spark, folder, **PARAMETERS.get(name, {}))
+    assert_same_rows(df, duck, SQL[name], ordered=name in ORDERED)

@@ -34,10 +34,10 @@ def shop(spark):
     }
 
 
-def test_lift_and_leftovers(shop):
+def test_lift_and_leftovers(spark, shop):
     row = sales.markdown_lift(**shop).first()
     assert row[2:] == (40.0, 40.0, 4.0, 2.0, 2.0)
-    row = sales.expected_leftovers(**shop, at=day(7)).first()
+    row = sales.expected_leftovers(**shop, snapshots=spark.createDataFrame([], SCHEMAS["discount_events"]), at=day(7)).first()
     assert row.units_per_day == pytest.approx(80 / 6)
     assert row.expected_left == pytest.approx(15 - 80 / 6) and row.cost_at_risk == row.expected_left
 
@@ -89,3 +89,24 @@ def test_same_names(spark):
     found = quality.product_name_duplicates(spark.createDataFrame(rows, SCHEMAS["product_types"])).collect()
     assert {r.id: (r.name, r.first_id, r.products) for r in found} == {
         i: (names[i], i - i % 2 if i < 2 else 3 if i < 5 else 5, 2) for i in (0, 1, 3, 4, 5, 6)}
+
+
+def test_shortlist_ends_at_capacity(spark, sf_medium):
+    whole = catalog.clearance_shortlist(spark, sf_medium).orderBy("position").collect()
+    assert [r.position for r in whole] == list(range(1, len(whole) + 1))
+    for capacity in (1, whole[2].running_units, whole[2].running_units + 1, 10**9):
+        cut = catalog.clearance_shortlist(spark, sf_medium, capacity=capacity).orderBy("position").collect()
+        assert cut == whole[:len(cut)]
+        assert len(cut) == next((i for i, r in enumerate(whole, 1) if r.running_units >= capacity), len(whole))
+
+
+def test_curve_counts_watched_days_only(shop):
+    # 100 units; 15 sold a day up to day 4, then 22.5 a day with 5 disposed of; the last count is on day 6.
+    shop["counts"] = shop["counts"].where("count_id != 1").union(
+        shop["counts"].where("count_id = 1").withColumn("quantity_counted", F.lit(40)))
+    rows = sales.sell_out_curve(**shop).orderBy("age_days").collect()
+    assert [(r.units_held, r.units_sold) for r in rows] == [(100, 15), (85, 15), (70, 15), (55, 15), (40, 10), (25, 10)]
+    left = 1.0
+    for r in rows:
+        left *= 1 - r.units_sold / r.units_held
+        assert r.share_unsold == pytest.approx(left, abs=1e-9)

@@ -15,6 +15,7 @@ from shelflife.streaming.deals import current_deals, start_stream_deals
 from shelflife.streaming.ingest import read_quarantine, read_store, start_stream_snapshot_ingest
 from shelflife.streaming.prices import read_answers, start_stream_prices
 from shelflife.streaming.stock import read_kept_batches, read_winners, start_stream_stock_levels
+from shelflife.streaming.surges import read_surges, start_request_surges, surges
 from shelflife.streaming.totals import start_stream_disposal_totals
 
 AT = "2024-02-01T00:00:00Z"
@@ -106,3 +107,25 @@ def test_stream_disposal_totals_equals_batch(spark, tables, tmp_path):
                       d, "id", tmp_path)
     got = read_current(spark, f"{out}/totals", schema="disposal_method string, batches bigint, total_units bigint")
     _same(got, reports.disposal_summary(d))
+
+
+def test_request_surges_equal_one_pass(spark, tables, tmp_path):
+    out, ckpt, requests = str(tmp_path / "out"), str(tmp_path / "ckpt"), tables["price_requests"]
+    _run_in_two_steps(spark, lambda s: start_request_surges(s, out, ckpt, factor=1.5), "price_requests", requests, "request_id", tmp_path)
+    want = surges(requests.dropDuplicates(["request_id"]), factor=1.5)
+    assert want.count() > 0
+    _same(read_surges(spark, out), want)
+
+
+def test_late_requests_take_surges_back(spark, tmp_path):
+    # Look-ups made up for the test: shipment 1 stands out until the others are asked about as often.
+    incoming, out, ckpt = (str(tmp_path / name) for name in ("in", "out", "ckpt"))
+    at = "timestamp'2024-01-05 10:20:00'"
+    first = spark.range(12).selectExpr("id AS request_id", "CASE WHEN id < 9 THEN 1 ELSE id END AS batch_id", "null AS at_timestamp", f"{at} AS requested_at")
+    later = spark.range(100, 140).selectExpr("id AS request_id", "9 + id % 3 AS batch_id", "null AS at_timestamp", f"{at} AS requested_at")
+    seen = []
+    for rows in (first, first, later):
+        rows.selectExpr("request_id", "bigint(batch_id) AS batch_id", "timestamp(at_timestamp) AS at_timestamp", "requested_at").write.mode("append").parquet(incoming)
+        start_request_surges(read_stream(spark, incoming, "price_requests"), out, ckpt).awaitTermination()
+        seen.append([(r.batch_id, r.requests, r.hour_average) for r in read_surges(spark, out).collect()])
+    assert seen == [[(1, 9, 3.0)], [(1, 9, 3.0)], []]
