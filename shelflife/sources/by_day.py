@@ -23,14 +23,14 @@ TIME_COLUMN = {"batches": "discard_at", "discount_events": "calculated_at", "dis
 DAY = "day"
 
 
-def on_days(df: DataFrame, days: DataFrame, column: str = DAY) -> DataFrame:
-    """Rows of ``df`` on the days that ``days`` holds.
+def same_partitions(df: DataFrame, rows: DataFrame, column: str = DAY) -> DataFrame:
+    """The rows of ``df`` in the partitions, by ``column``, to which ``rows`` belong.
 
-    The days go into the filter as values, one for each day and not for each row, so that Spark
+    Their values go into the filter, one for each partition and not for each row, so that Spark
     leaves out all other partitions before it reads anything.
     """
-    found = [row[0] for row in days.select(column).distinct().collect()]
-    known = F.col(column).isin([day for day in found if day is not None])
+    found = [row[0] for row in rows.select(column).distinct().collect()]
+    known = F.col(column).isin([value for value in found if value is not None])
     return df.where(known | F.col(column).isNull() if None in found else known)
 
 
@@ -39,7 +39,7 @@ def add_by_day(rows: DataFrame, name: str, path: str) -> DataFrame:
     spark = rows.sparkSession
     new = conform(rows, name).distinct().withColumn(DAY, F.to_date(TIME_COLUMN[name]))
     if path_exists(spark, path):
-        stored = on_days(spark.read.parquet(path), new).select(new.columns)
+        stored = same_partitions(spark.read.parquet(path), new).select(new.columns)
         new = store_table(new.exceptAll(stored), "new_rows")
     # Days are joined or split into files of a useful size, however unequal they are.
     new.hint("rebalance", DAY).write.mode("append").partitionBy(DAY).parquet(path)

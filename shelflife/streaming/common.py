@@ -4,7 +4,8 @@ A ``foreachBatch`` function may run again for the same epoch after a failure.
 Every table the streams maintain is therefore written as one folder per epoch
 (``<table>/epoch=<n>``), overwritten when an epoch is replayed, and the current
 state is the folder of the highest completed epoch. Replays write the same
-rows again instead of adding them twice.
+rows again instead of adding them twice. Of the versions that a run has written,
+it keeps the last few, so that readers of a recent one can finish.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.sinks import path_exists
 from ..sources.tables import SCHEMAS, conform
 
+KEPT_VERSIONS = 3
+_written: dict[str, list[int]] = {}  # epochs of each table that this process wrote and hasn't removed
 _EPOCH = re.compile(r"epoch=(\d+)$")
 
 
@@ -59,4 +62,10 @@ def read_current(spark: SparkSession, table: str, schema_name: str | None = None
 
 
 def write_version(df: DataFrame, table: str, epoch: int) -> None:
+    """Write the table's version for ``epoch`` and remove older ones that this process wrote."""
     df.write.mode("overwrite").parquet(epoch_path(table, epoch))
+    mine = _written.setdefault(table, [])
+    mine[:] = [*(e for e in mine if e != epoch), epoch]
+    while len(mine) > KEPT_VERSIONS:
+        folder = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(epoch_path(table, mine.pop(0)))
+        folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

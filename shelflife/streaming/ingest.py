@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.maintenance import validate_snapshots
+from ..sources.by_day import same_partitions
 from ..sources.sinks import path_exists
 from ..sources.tables import SCHEMAS
 
@@ -26,11 +27,11 @@ QUARANTINE_SCHEMA = "id bigint, batch_id bigint, calculated_at timestamp, reason
 MONTH = "calculated_month"
 
 
-def _stored_keys(spark, path: str, keys: list[str], months: DataFrame) -> DataFrame | None:
-    """Key columns of the rows stored under the months in ``months`` (partition-pruned)."""
+def _stored_keys(spark, path: str, keys: list[str], rows: DataFrame) -> DataFrame | None:
+    """Key columns of the rows stored under the months of ``rows`` (partition-pruned)."""
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).select(*keys, MONTH).join(months, MONTH, "left_semi")
+    return same_partitions(spark.read.parquet(path).select(*keys, MONTH), rows, MONTH)
 
 
 def start_stream_snapshot_ingest(snapshot_stream: DataFrame, products: DataFrame, batches: DataFrame,
@@ -43,14 +44,13 @@ def start_stream_snapshot_ingest(snapshot_stream: DataFrame, products: DataFrame
         # Used for both tables below; cached, not written: it is recomputed identically if lost.
         checked = (validate_snapshots(rows, products, batches)
                    .withColumn(MONTH, F.trunc(F.to_date("calculated_at"), "month")).persist())
-        months = checked.select(MONTH).distinct()
         good = checked.filter(F.size("reasons") == 0).select(*columns, MONTH).dropDuplicates(["id"])
-        stored = _stored_keys(spark, store_path, ["id"], months)
+        stored = _stored_keys(spark, store_path, ["id"], checked)
         if stored is not None:
             good = good.join(stored, ["id", MONTH], "left_anti")
         bad = (checked.select("id", "batch_id", "calculated_at", F.explode("reasons").alias("reason"), MONTH)
                .distinct())
-        quarantined = _stored_keys(spark, quarantine_path, ["id", "reason"], months)
+        quarantined = _stored_keys(spark, quarantine_path, ["id", "reason"], checked)
         if quarantined is not None:
             bad = bad.join(quarantined, ["id", "reason", MONTH], "left_anti")
         good.write.mode("append").partitionBy(MONTH).parquet(store_path)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.pricing import price_requests_answered
 from ..session import materialize
+from ..sources.by_day import same_partitions
 from ..sources.sinks import path_exists
 
 ANSWER_COLUMNS = ["request_id", "batch_id", "priced_at", "outcome", "discount_pct", "sale_price"]
@@ -37,9 +38,8 @@ def start_stream_prices(request_stream: DataFrame, products: DataFrame, batches:
         fresh = (requests.dropDuplicates(["request_id"])
                  .withColumn("requested_date", F.to_date("requested_at")))
         if path_exists(spark, out_path):
-            dates = fresh.select("requested_date").distinct()
-            answered = (spark.read.parquet(out_path).select("request_id", "requested_date")
-                        .join(dates, "requested_date", "left_semi"))
+            answered = same_partitions(spark.read.parquet(out_path).select("request_id", "requested_date"),
+                                       fresh, "requested_date")
             fresh = fresh.join(answered, ["request_id", "requested_date"], "left_anti")
         fresh = materialize(fresh)
         answer_requests(fresh, products, batches, ("requested_date",)).write.mode("append") \

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.maintenance import apply_stock, stock_winners, validate_stock_updates
 from ..session import materialize
+from ..sources.by_day import same_partitions
 from ..sources.sinks import path_exists
 
 WINNER_SCHEMA = "batch_id bigint, quantity_before int, quantity_after int, updated_at timestamp"
@@ -49,7 +50,7 @@ def _overwrite_buckets(df: DataFrame, path: str) -> None:
 def _in_buckets(spark, path: str, touched: DataFrame) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).join(touched, BUCKET, "left_semi")
+    return same_partitions(spark.read.parquet(path), touched, BUCKET)
 
 
 def start_stream_stock_levels(update_stream: DataFrame, batches: DataFrame, out_root: str,
@@ -95,7 +96,7 @@ def start_stream_stock_levels(update_stream: DataFrame, batches: DataFrame, out_
         kept = batches.withColumn(BUCKET, bucket_of("id", buckets))
         if path_exists(spark, batches_t):
             kept = kept.join(touched, BUCKET, "left_semi")
-        current = spark.read.parquet(winners_t).join(touched, BUCKET, "left_semi").drop(BUCKET)
+        current = same_partitions(spark.read.parquet(winners_t), touched, BUCKET).drop(BUCKET)
         _overwrite_buckets(apply_stock(kept, current), batches_t)
         checked.unpersist()
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.by_day import DAY, add_by_day, on_days
+from ..sources.by_day import DAY, add_by_day, same_partitions
 
 FACTOR = 3
 
@@ -33,7 +33,7 @@ def start_request_surges(request_stream: DataFrame, out_root: str, checkpoint: s
         rows = rows.dropDuplicates(["request_id"]).persist()
         add_by_day(rows, "price_requests", f"{out_root}/requests")
         touched = rows.select(F.to_date("requested_at").alias(DAY))
-        found = surges(on_days(rows.sparkSession.read.parquet(f"{out_root}/requests"), touched), factor)
+        found = surges(same_partitions(rows.sparkSession.read.parquet(f"{out_root}/requests"), touched), factor)
         # A touched day without surges must lose those it had, so its partition gets a row without a shipment.
         emptied = touched.distinct().select(F.col(DAY).cast("timestamp").alias("hour"))
         (found.unionByName(emptied, allowMissingColumns=True).withColumn(DAY, F.to_date("hour")).hint("rebalance", DAY)

@@ -19,6 +19,7 @@ def files(path: str) -> dict[str, float]:
 @pytest.mark.parametrize("name", ["batches", "discount_events", "disposal_log"])
 def test_late_and_repeated_rows(spark, odd_dir, tmp_path, name):
     rows, path, time = read_table(spark, odd_dir, name), str(tmp_path / name), TIME_COLUMN[name]
+    rows = rows.where(F.col(time).between("2023-12-01", "2024-03-01"))
     day = rows.groupBy(F.to_date(time).alias("day")).count().orderBy(F.desc("count"), "day").first().day
     late = (F.pmod("id", F.lit(2)) == 0) & (F.to_date(time) == F.lit(day))
     add_by_day(rows.where(~late), name, path)
