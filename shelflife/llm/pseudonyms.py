@@ -5,10 +5,12 @@ numbers of 15 or 16 digits, IPv4 and IPv6 addresses, secrets (32 or more
 hexadecimal digits) and common given names. A surrogate follows from a secret key and the value, so
 the same value gets the same surrogate in every document, however its digits are grouped. Digits
 stay digits, letters stay letters of the same case, separators and country codes stay, and a given
-name becomes one of the same gender and script.
+name becomes one of the same gender and script. Telephone numbers are compared and changed from their
+ninth digit from the end, so a number keeps its surrogate with or without its country code.
 
 No two values share a surrogate and none keeps its own: values whose surrogates collide draw again,
-all but the first, until no collision is left. Texts stay where they are; only the few values that
+all but the first, until no collision is left. Later draws have more values to choose from than the
+format of the first one allows, so there is always a free one. Texts stay where they are; only the few values that
 drew again are joined to the documents that hold them.
 
 Null texts stay null, and rows and other columns are left alone. Everything runs as SQL expressions.
@@ -16,6 +18,8 @@ Null texts stay null, and rows and other columns are left alone. Everything runs
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +53,10 @@ PATTERNS = {
     **{kind: rf"(?<![\p{{L}}\p{{N}}])(?:{names.replace(' ', '|')})(?![\p{{L}}\p{{N}}])" for kind, names in NAMES.items()},
 }
 ANY = "|".join(PATTERNS.values())
+#: From this draw on, surrogates may be longer than the values.
+WIDER = 3
+#: Put around the values found in a text, so that one pass both finds and separates them.
+MARK = "\u0001"
 
 
 def kind_of(value: Column) -> Column:
@@ -60,31 +68,37 @@ def kind_of(value: Column) -> Column:
 
 def plain(kind: Column, value: Column) -> Column:
     """The value without differences in writing."""
-    return (F.when(kind.isin("phone", "card"), F.regexp_replace(value, "[^0-9]", ""))
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    return (F.when(kind == "phone", F.right(digits, F.lit(9))).when(kind == "card", digits)
             .when(kind.isin("email", "secret", "ip6"), F.lower(value)).otherwise(value))
 
 
-def surrogate(kind: Column, value: Column, draw: Column, key: str) -> Column:
-    """The surrogate of a plain value: as long as the value, but for names."""
-    digest = F.sha2(F.concat_ws("\u0001", F.lit(key), kind, value, draw.cast("string")), 512)
+def digest_of(kind: Column, value: Column, draw: Column, key: str) -> Column:
+    return F.sha2(F.concat_ws("\u0001", F.lit(key), kind, value, draw.cast("string")), 512)
+
+
+def surrogate(kind: Column, value: Column, draw: Column, digest: Column) -> Column:
+    """The surrogate of a plain value: as long as the value, but for names and late draws."""
     number = lambda i: F.conv(F.substring(digest, F.pmod(i, F.lit(62)) * 2 + 1, F.lit(4)), 16, 10).cast("int")
     pick = lambda letters, i: F.substring(F.lit(letters), number(i) % len(letters) + 1, F.lit(1))
     characters = F.split(value, "")
     domain_end = F.length(F.substring_index(value, ".", -1))
 
     def changed(c: Column, i: Column) -> Column:
-        return (F.when((kind == "phone") & (i < F.length(value) - 10), c)
-                .when((kind == "email") & (i >= F.length(value) - domain_end), c)
+        return (F.when((kind == "email") & (i >= F.length(value) - domain_end), c)
                 .when((kind == "secret") | (kind == "ip6") & (c != ":"), pick("0123456789abcdef", i))
                 .when(c.rlike("[0-9]"), pick("0123456789", i))
                 .when(c.rlike(r"\p{L}"), pick("abcdefghijklmnopqrstuvwxyz", i)).otherwise(c))
 
     def octet(part: Column, i: Column) -> Column:
-        return (F.when(F.length(part) == 1, 1 + number(i) % 9).when(F.length(part) == 2, 10 + number(i) % 90)
+        return (F.when(draw >= WIDER, number(i) % 256).when(F.length(part) == 1, number(i) % 10).when(F.length(part) == 2, 10 + number(i) % 90)
                 .otherwise(100 + number(i) % 156)).cast("string")
 
     out = F.when(kind == "ip", F.array_join(F.transform(F.split(value, r"\."), octet), ".")).otherwise(
         F.array_join(F.transform(characters, changed), ""))
+    wide = F.regexp_replace(F.left(digest, F.lit(32)), "(?<=.)(?=(?:.{4})+$)", ":")
+    out = (F.when((draw >= WIDER) & (kind == "ip6"), wide)
+           .when((draw >= WIDER) & (kind == "email"), F.concat(F.right(digest, F.lit(12)), out)).otherwise(out))
     for name, names in NAMES.items():
         listed = F.array(*map(F.lit, names.split()))
         # Later draws join more names, so there are always enough.
@@ -94,13 +108,14 @@ def surrogate(kind: Column, value: Column, draw: Column, key: str) -> Column:
 
 
 def written_like(value: Column, new: Column) -> Column:
-    """Put the characters of ``new`` in the places of the digits of ``value``, and keep what is between them."""
-    start = F.struct(F.lit("").alias("out"), F.lit(1).alias("next"))
+    """Put the characters of ``new`` in the places of the last digits of ``value``, and keep everything else."""
+    unchanged = F.length(F.regexp_replace(value, "[^0-9]", "")) - F.length(new)
+    start = F.struct(F.lit("").alias("out"), (1 - unchanged).alias("next"))
 
     def put(done: Column, c: Column) -> Column:
         is_digit = c.rlike("[0-9]")
-        return F.struct(F.concat(done["out"], F.when(is_digit, F.substring(new, done["next"], F.lit(1))).otherwise(c)).alias("out"),
-                        (done["next"] + is_digit.cast("int")).alias("next"))
+        character = F.when(is_digit & (done["next"] > 0), F.substring(new, done["next"], F.lit(1))).otherwise(c)
+        return F.struct(F.concat(done["out"], character).alias("out"), (done["next"] + is_digit.cast("int")).alias("next"))
 
     return F.aggregate(F.split(value, ""), start, put, lambda done: done["out"])
 
@@ -109,7 +124,9 @@ def drawn_again(values: DataFrame, key: str) -> DataFrame:
     """``kind, plain, draw``: the values whose first surrogate was taken, with the draw that gave a free one."""
     state = store_table(values.select("kind", "plain", F.lit(0).alias("draw")), "values")
     while True:
-        given = state.withColumn("new", surrogate(F.col("kind"), F.col("plain"), F.col("draw"), key))
+        drawn = F.col("kind"), F.col("plain"), F.col("draw")
+        given = (state.withColumn("digest", digest_of(*drawn, key))
+                 .withColumn("new", surrogate(*drawn, F.col("digest"))).drop("digest"))
         first = (given.groupBy("kind", "new").agg(F.min(F.struct("draw", "plain")).alias("first"), F.count("*").alias("n"))
                  .where("n > 1").withColumnsRenamed({"kind": "of_kind", "new": "of_new"}))
         shared = given.join(first, (F.col("kind") == F.col("of_kind")) & (F.col("new") == F.col("of_new")), "left")
@@ -133,17 +150,34 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     rows = with_found(docs, store_table(draws, "draws"))
     text = F.col("row.text")
 
-    def replaced(value: Column) -> Column:
-        kind = kind_of(value)
-        bare = plain(kind, value)
-        draw = F.coalesce(F.element_at(F.col("found.draws"), F.concat_ws("\u0001", kind, bare)), F.lit(0))
-        new = surrogate(kind, bare, draw, key)
-        return (F.when(kind.isin("phone", "card"), written_like(value, new))
+    marked = F.regexp_replace(text, f"(?:{ANY})", f"{MARK}$0{MARK}")
+    # Texts that hold the mark themselves are matched twice instead.
+    apart = F.flatten(F.zip_with(F.split(text, ANY, -1), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)),
+                                 lambda a, b: F.array_compact(F.array(a, b))))
+    parts = F.when(text.contains(MARK), apart).otherwise(F.split(marked, MARK, -1))
+    rows = rows.select("row", "found", parts.alias("parts"))
+
+    # Every step binds its result, so that it is worked out once for a value and not wherever it is used.
+    def step(rows: DataFrame, **new: Callable[[Column], Column]) -> DataFrame:
+        old = rows.schema["parts"].dataType.elementType.names
+        return rows.withColumn("parts", F.transform("parts", lambda part: F.struct(
+            *(part[name].alias(name) for name in old), *(make(part).alias(name) for name, make in new.items()))))
+
+    # Values are at odd places; what is between them has no kind.
+    rows = rows.withColumn("parts", F.transform("parts", lambda part, i: F.struct(
+        part.alias("value"), F.when(i % 2 == 1, kind_of(part)).alias("kind"))))
+    rows = step(rows, plain=lambda part: plain(part["kind"], part["value"]))
+    rows = step(rows, draw=lambda part: F.coalesce(
+        F.element_at(F.col("found.draws"), F.concat_ws("\u0001", part["kind"], part["plain"])), F.lit(0)))
+    rows = step(rows, digest=lambda part: F.when(part["kind"].isNotNull(), digest_of(part["kind"], part["plain"], part["draw"], key)))
+    rows = step(rows, new=lambda part: F.when(part["kind"].isNotNull(), surrogate(
+        part["kind"], part["plain"], part["draw"], part["digest"])))
+
+    def rewritten(part: Column) -> Column:
+        kind, value, new = part["kind"], part["value"], part["new"]
+        return (F.when(kind.isNull(), value).when(kind.isin("phone", "card"), written_like(value, new))
                 .when(kind.isin("secret", "ip6") & (value == F.upper(value)), F.upper(new)).otherwise(new))
 
-    values = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    between = F.split(text, ANY, -1)
-    joined = F.array_join(F.zip_with(between, F.transform(values, replaced),
-                                     lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    n = F.coalesce(F.size(values), F.lit(0))
+    n = F.coalesce(F.floor(F.size("parts") / 2).cast("int"), F.lit(0))
+    joined = F.array_join(F.transform("parts", rewritten), "")
     return unpacked(rows, text=F.when(n > 0, joined).otherwise(text), n_replaced=F.when(text.isNull(), 0).otherwise(n))

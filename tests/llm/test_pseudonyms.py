@@ -47,11 +47,25 @@ def test_national_numbers_long_addresses_and_short_cards(spark):
 
 
 def test_distinct_values_stay_distinct(spark):
-    # 9 ** 4 surrogates for 1500 addresses: many first draws collide.
-    values = [f"{a}.{b}.{c}.{d}" for a in range(1, 7) for b in range(1, 10) for c in range(1, 10) for d in range(1, 4)]
+    # As many addresses as have this format, and more of the shortest mail addresses than there are.
+    values = [".".join(f"{i:04}") for i in range(10_000)] + [f"{a}@{b}.co" for a in "abcdefghijkl0123" for b in "abcdefghijklmnopqrstuvwxyz"]
+    values += [f"{a}@{b}.co" for a in "mnopqrstuvwxyz456789" for b in "abcdefghijklmnopqrstuvwxyz0123456789"]
     names = [name for listed in NAMES.values() for name in listed.split()]
     new = rewritten(spark, [f"x {v} y {v}" for v in values + names])
     found = [re.fullmatch(r"x (\S+) y \1", t)[1] for t in new]
     assert len(set(found)) == len(found)
     assert not any(a == b for a, b in zip(values + names, found))
     assert rewritten(spark, []) == []
+
+
+def test_country_code_makes_no_difference(spark):
+    a, b, c, d = rewritten(spark, ["+1 (974) 555-3436", "(974) 555-3436", "+44 20 7946 0958", "020 7946 0958"])
+    assert a == "+1 " + b and b != "(974) 555-3436"
+    assert c.replace(" ", "")[-9:] == d.replace(" ", "")[-9:] != "079460958" and c[:4] == "+44 "
+
+
+def test_marks_and_long_texts(spark):
+    clean = "plain words " * 200_000
+    new = rewritten(spark, ["a\u0001b 97.51.17.173 \u0001", "97.51.17.173", clean, clean + "97.51.17.173"])
+    assert new[0] == f"a\u0001b {new[1]} \u0001" and new[1] != "97.51.17.173"
+    assert new[2:] == [clean, clean + new[1]]
