@@ -34,7 +34,8 @@ MAX_FEATURES = 50_000
 MIN_DOCUMENTS = 5
 MIN_G = 30.0
 #: A mark of bad text must be so many times (as a natural logarithm) likelier there. The strongest of the hundreds
-#: of weak features in any long text would otherwise look like evidence.
+#: of weak features in any long text would otherwise look like evidence. One that no good document has needs no
+#: such ratio, which few labels can't reach.
 MIN_RATIO = 4.5
 PREFIXES = (4, 6)
 SYMBOLS = np.frombuffer(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", np.uint8)
@@ -112,7 +113,7 @@ def learn(docs: DataFrame, labels: DataFrame, bad: Column) -> tuple[np.ndarray,
             .withColumn("g", term(F.col("bad"), n * rate) + term(good, n * (1 - rate)))
             .withColumn("ratio", F.log((F.col("bad") + 0.5) / (total.bad + 1.0))
                         - F.log((good + 0.5) / (total.n - total.bad + 1.0)))
-            .where((F.col("g") >= MIN_G) & ((F.col("ratio") >= MIN_RATIO) | (F.col("ratio") < 0)))
+            .where((F.col("g") >= MIN_G) & ((F.col("ratio") >= MIN_RATIO) | (good == 0) | (F.col("ratio") < 0)))
             .orderBy(F.desc("g"), "feature").limit(MAX_FEATURES)
             .select("feature", "ratio").toPandas())
     hashes = kept["feature"].to_numpy(np.int64).view(np.uint64)
