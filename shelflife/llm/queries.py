@@ -20,7 +20,7 @@ from .packing import packed
 from .phrases import collocations
 from .pseudonyms import with_surrogates
 from .quality import classify
-from .segmentation import decoded, sampled_encodings
+from .segmentation import sampled_encodings
 from .suffix_tree import scores
 from .token_counts import token_counts
 
@@ -81,10 +81,7 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
     """Two distinct segmentations of each document, and the number of characters that the first one decodes to."""
-    model = vocabulary("piece_bpe_32k.model")
-    docs = table(spark, root, "documents")
-    found = sampled_encodings(docs, model)
-    return found.withColumn("n_chars", F.length(decoded(F.get("samples", F.lit(0))["ids"], model)))
+    return sampled_encodings(table(spark, root, "documents"), vocabulary("piece_bpe_32k.model"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -38,7 +38,11 @@ SAMPLES = "array<struct<ids:array<int>,log_prob:double,log_inclusion:double>>"
 
 
 class Pieces(NamedTuple):
-    """A vocabulary: sorted hashes of its pieces, their ids and log weights, and the bytes of every id."""
+    """A vocabulary: sorted hashes of its pieces, their ids and log weights, and the bytes of every id.
+
+    ``maybe`` tells by the lowest bits of a hash whether a piece may have it. The bytes of id ``i`` are
+    ``spelling[spelling_first[i]:spelling_first[i + 1]]``.
+    """
 
     hashes: np.ndarray
     ids: np.ndarray
@@ -46,6 +50,9 @@ class Pieces(NamedTuple):
     text: list[bytes]
     byte_ids: np.ndarray
     longest: int
+    maybe: np.ndarray
+    spelling: np.ndarray
+    spelling_first: np.ndarray
 
 
 def load_pieces(model: bytes) -> Pieces:
@@ -63,8 +70,11 @@ def load_pieces(model: bytes) -> Pieces:
     ends = np.cumsum([len(p) for p in points])
     hashes = Sums(np.concatenate(points)).span(np.append(0, ends[:-1]), ends)
     order = np.argsort(hashes)
+    maybe = np.zeros(1 << 20, bool)
+    maybe[hashes & np.uint64(len(maybe) - 1)] = True
     return Pieces(hashes[order], np.array(plain, np.int32)[order], weights[order], text, byte_ids,
-                  max(len(p) for p in points))
+                  max(len(p) for p in points), maybe, np.frombuffer(b"".join(text), np.uint8),
+                  np.append(0, np.cumsum([len(x) for x in text])))
 
 
 def code_points(text: str) -> np.ndarray:
@@ -84,70 +94,85 @@ class Sums:
 
 
 class Lattice:
-    """The distinct units of some texts with the chance of each next piece at each character."""
+    """The distinct units of some texts with the chance of each next piece at each character.
+
+    Every character of a unit is a node, numbered by its distance from the unit's end. A node's edges
+    are the pieces that start there, longest first; node ``i`` owns ``first[i]:first[i + 1]``.
+    """
 
     def __init__(self, points: np.ndarray, start: np.ndarray, end: np.ndarray, pieces: Pieces) -> None:
         _, chosen, self.unit = np.unique(Sums(points).span(start, end), return_index=True, return_inverse=True)
         size = (end - start)[chosen]
-        self.end = np.cumsum(size)
-        self.start = self.end - size
-        own = points[np.repeat(start[chosen] - self.start, size) + np.arange(size.sum())]
-        left = np.repeat(self.end, size) - np.arange(len(own))  # characters up to the end of the unit
-        widest = min(pieces.longest, int(left.max()))
-        self.ids = np.full((len(own), widest), -1, np.int32)
-        weight = np.full((len(own), widest), -np.inf)
-        maybe = np.zeros(1 << 20, bool)
-        maybe[pieces.hashes & np.uint64((1 << 20) - 1)] = True
-        sums = Sums(own)
-        for n in range(1, widest + 1):
-            at = np.flatnonzero(left >= n)
-            key = sums.span(at, at + n)
-            likely = maybe[key & np.uint64((1 << 20) - 1)]
-            at, key = at[likely], key[likely]
-            place = np.minimum(np.searchsorted(pieces.hashes, key), len(pieces.hashes) - 1)
-            found = pieces.hashes[place] == key
-            # columns run from the longest piece to the shortest
-            self.ids[at[found], widest - n] = pieces.ids[place[found]]
-            weight[at[found], widest - n] = pieces.weights[place[found]]
-        missing = self.ids[:, -1] < 0
-        self.ids[missing, -1] = -1 - own[missing].astype(np.int64)
-        n_bytes = 1 + (own > 0x7F) + (own > 0x7FF) + (own > 0xFFFF)
-        weight[missing, -1] = -(np.log(len(pieces.text)) + 2) * n_bytes[missing]
-
-        total = np.zeros(len(own))
+        ends = np.cumsum(size)
+        own = points[np.repeat(start[chosen] - ends + size, size) + np.arange(size.sum())]
+        left = np.repeat(ends, size) - np.arange(len(own))  # characters up to the end of the unit
         order = np.argsort(left, kind="stable")
-        for at in np.split(order, np.flatnonzero(np.diff(left[order])) + 1):
-            n = min(widest, int(left[at[0]]))
-            for size in range(1, n + 1):
-                if left[at[0]] > size:
-                    weight[at, widest - size] += total[at + size]
-            top = weight[at].max(axis=1)
-            total[at] = top + np.log(np.exp(weight[at] - top[:, None]).sum(axis=1))
-        self.below = np.cumsum(np.exp(weight - total[:, None]), axis=1)
-        self.below[:, -1] = 1.0
-        self.widest = widest
+        node = np.empty(len(own) + 1, np.int32)
+        node[order] = np.arange(len(own))
+        self.start = node[ends - size]
+
+        found = [self.matches(Sums(own), np.flatnonzero(left >= n), n, pieces)
+                 for n in range(min(pieces.longest, int(left.max())), 0, -1)]
+        missing = np.ones(len(own), bool)
+        missing[found[-1][0]] = False
+        missing = np.flatnonzero(missing)
+        char = own[missing]
+        n_bytes = 1 + (char > 0x7F) + (char > 0x7FF) + (char > 0xFFFF)
+        found.append((missing, np.ones(len(missing), np.int32), (-1 - char.astype(np.int64)).astype(np.int32),
+                      -(np.log(len(pieces.text)) + 2) * n_bytes))
+        at, length, ids, weight = (np.concatenate(column) for column in zip(*found))
+        by_node = np.argsort(node[at], kind="stable")
+        at, length, self.ids, weight = at[by_node], length[by_node], ids[by_node], weight[by_node]
+        self.next = np.where(left[at] > length, node[at + length], -1)
+        count = np.bincount(node[at], minlength=len(own))
+        self.first = np.append(0, np.cumsum(count))
+
+        total = np.zeros(len(own) + 1)  # the last one stands for the end of a unit
+        cuts = np.append(np.flatnonzero(np.diff(left[order], prepend=0)), len(own))
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            edges = slice(self.first[low], self.first[high])
+            weight[edges] += total[self.next[edges]]
+            begin, n = self.first[low:high] - self.first[low], count[low:high]
+            top = np.maximum.reduceat(weight[edges], begin)
+            total[low:high] = top + np.log(np.add.reduceat(np.exp(weight[edges] - np.repeat(top, n)), begin))
+        self.below = np.exp(weight - np.repeat(total[:-1], count))
+        for i in range(1, int(count.max())):
+            edge = self.first[:-1][count > i] + i
+            self.below[edge] += self.below[edge - 1]
+        self.below[self.first[1:] - 1] = 1.0
+
+    @staticmethod
+    def matches(sums: Sums, at: np.ndarray, n: int, pieces: Pieces) -> tuple[np.ndarray, ...]:
+        """``(place, length, id, weight)`` of the pieces of ``n`` characters that start at the places ``at``."""
+        key = sums.span(at, at + n)
+        likely = pieces.maybe[key & np.uint64(len(pieces.maybe) - 1)]
+        at, key = at[likely], key[likely]
+        place = np.minimum(np.searchsorted(pieces.hashes, key), len(pieces.hashes) - 1)
+        found = pieces.hashes[place] == key
+        at, place = at[found], place[found]
+        return at, np.full(len(at), n, np.int32), pieces.ids[place], pieces.weights[place]
 
     def draw(self, unit: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For each unit the segmentation at ``u``: ``(low, chance, ids, count)``; it owns ``low <= u < low + chance``."""
-        at, end = self.start[unit], self.end[unit]
-        low, chance, u = np.zeros(len(unit)), np.ones(len(unit)), u.copy()
-        active, steps = np.arange(len(unit)), []
-        count = np.zeros(len(unit), np.int64)
+        low, chance, count = np.zeros(len(unit)), np.ones(len(unit)), np.zeros(len(unit), np.int64)
+        active, node, u, steps = np.arange(len(unit)), self.start[unit], u, []
         while len(active):
-            here = at[active]
-            below = self.below[here]
-            pick = np.minimum((below <= u[active, None]).sum(axis=1), self.widest - 1)
-            rows = np.arange(len(active))
-            high = below[rows, pick]
-            base = np.where(pick > 0, below[rows, pick - 1], 0.0)
-            share = np.maximum(high - base, 1e-300)
-            u[active] = np.clip((u[active] - base) / share, 0.0, 1 - 1e-16)
+            first = self.first[node]
+            edge = first.copy()
+            further = np.flatnonzero(self.below[edge] <= u)
+            while len(further):
+                edge[further] += 1
+                further = further[self.below[edge[further]] <= u[further]]
+            base = np.where(edge > first, self.below[edge - 1], 0.0)
+            share = np.maximum(self.below[edge] - base, 1e-300)
             low[active] += chance[active] * base
             chance[active] *= share
-            steps.append((active, self.ids[here, pick]))
+            steps.append((active, self.ids[edge]))
             count[active] += 1
-            at[active] = here + self.widest - pick
-            active = active[at[active] < end[active]]
+            node = self.next[edge]
+            on = node >= 0
+            u = np.clip((u[on] - base[on]) / share[on], 0.0, 1 - 1e-16)
+            active, node = active[on], node[on]
         first = np.cumsum(count) - count
         ids = np.empty(count.sum(), np.int32)
         for step, (rows, found) in enumerate(steps):
@@ -175,52 +200,98 @@ def outside(u: float, taken: list[tuple[float, float]]) -> float:
     return min(u, 1 - 1e-16)
 
 
-def drawn(lattice: Lattice, unit: np.ndarray, key: int, k: int) -> list[tuple[np.ndarray, float, float]]:
-    """``k`` distinct segmentations of one document's units: ``(ids, log-probability, log inclusion chance)``."""
-    keys = mix(np.uint64(key) + np.arange(len(unit), dtype=np.uint64))
-    frontier = [(-float(-np.log(-np.log(uniform(keys[:1], 99)[0]))), 0, 0, None, [])]
-    found = []
-    while frontier and len(found) < k:
-        bound, _, at, parent, taken = heapq.heappop(frontier)
-        u = uniform(keys[at:], 2 * len(found))
-        if taken:
-            u[0] = outside(u[0], taken)
-        low, chance, ids, count = lattice.draw(unit[at:], u)
-        if parent:
-            low, chance, count = (np.concatenate([old[:at], new]) for old, new in zip(parent, (low, chance, count)))
-            ids = np.concatenate([parent[3][:count[:at].sum()], ids])
-        log = np.log(chance)
-        before = np.cumsum(log) - log
-        left = 1 - chance[at:]
-        left[0] -= sum(width for _, width in taken)
+def drawn(lattice: Lattice, unit: np.ndarray, first: np.ndarray, keys: np.ndarray,
+          k: int) -> list[list[tuple[np.ndarray, float, float]]]:
+    """``k`` distinct segmentations of each document: ``(ids, log-probability, log inclusion chance)``.
+
+    Document ``i`` owns the units ``first[i]:first[i + 1]``. The documents take each turn together.
+    """
+    size = np.diff(first)
+    owner = np.repeat(np.arange(len(size)), size)
+    place = np.arange(len(unit)) - first[owner]
+    key = mix(keys[owner] + place.astype(np.uint64))
+    low, chance = np.zeros((k, len(unit))), np.ones((k, len(unit)))
+    count, start = np.zeros((k, len(unit)), np.int64), np.zeros((k, len(unit)), np.int64)  # of a unit's ids in the pool
+    pool = np.zeros(0, np.int32)
+    # Per document a heap of regions: height, order, first unit that differs, turn that it differs from, parts taken.
+    heaps: list[list[tuple]] = [[] for _ in size]
+    full = np.flatnonzero(size)
+    for i, top in zip(full, -np.log(-np.log(uniform(key[first[full]], 99)))):
+        heaps[i].append((-float(top), 0, 0, 0, []))
+    found: list[list[tuple[np.ndarray, float]]] = [[] for _ in size]
+    for turn in range(k):
+        asked = np.array([i for i, heap in enumerate(heaps) if heap], int)
+        if not len(asked):
+            break
+        regions = [heapq.heappop(heaps[i]) for i in asked]
+        cut, parent, bound = np.full(len(size), -1), np.zeros(len(size), int), np.zeros(len(size))
+        cut[asked], parent[asked], bound[asked] = ([r[i] for r in regions] for i in (2, 3, 0))
+        old = np.flatnonzero(place < cut[owner])
+        for part in (low, chance, count, start):
+            part[turn, old] = part[parent[owner[old]], old]
+        new = np.flatnonzero((cut[owner] >= 0) & (place >= cut[owner]))
+        begin = np.searchsorted(new, first[asked] + cut[asked])
+        u = uniform(key[new], 2 * turn)
+        for at, region in zip(begin, regions):
+            if region[4]:
+                u[at] = outside(u[at], region[4])
+        low[turn, new], chance[turn, new], ids, count[turn, new] = lattice.draw(unit[new], u)
+        start[turn, new] = len(pool) + np.cumsum(count[turn, new]) - count[turn, new]
+        pool = np.append(pool, ids)
+
+        log = np.log(chance[turn])
+        before = np.zeros(len(unit))
+        for i in asked:
+            own = slice(first[i], first[i + 1])
+            np.cumsum(log[own], out=before[own])
+        left = 1 - chance[turn, new]
+        left[begin] -= [sum(width for _, width in region[4]) for region in regions]
         left[left < 1e-12] = 0  # nothing but rounding: the unit has no other segmentation
         with np.errstate(divide="ignore"):
-            mass = before[at:] + np.log(left)
-        height = truncated(mass, -bound, uniform(keys[at:], 2 * len(found) + 1))
-        sample = (low, chance, count, ids)
-        best = np.argpartition(-height, min(k, len(height) - 1))[:k + 1]  # no more can be needed
-        for i in best[np.isfinite(height[best])]:
-            others = taken if i == 0 else []
-            heapq.heappush(frontier, (-float(height[i]), len(found) * len(unit) + int(i), at + int(i), sample,
-                                      [*others, (float(low[at + i]), float(chance[at + i]))]))
-        found.append((ids, float(log.sum())))
-    last = -frontier[0][0] if frontier else -np.inf
-    gap = [min(log - last, 700.0) for _, log in found]
-    return [(ids, log, float(x if x < -30 else np.log(-np.expm1(-np.exp(x))))) for (ids, log), x in zip(found, gap)]
-
-
-def with_bytes(ids: np.ndarray, pieces: Pieces) -> np.ndarray:
-    """Replace characters outside the vocabulary (negative) by the pieces of their bytes."""
-    if not (ids < 0).any():
-        return ids
-    return np.concatenate([pieces.byte_ids[list(chr(-1 - i).encode())] if i < 0 else [i] for i in ids]).astype(np.int32)
+            mass = (before - log)[new] + np.log(left)
+        height = truncated(mass, -bound[owner[new]], uniform(key[new], 2 * turn + 1))
+        n = count[turn]
+        ends = np.append(0, np.cumsum(n))
+        ids = pool[np.repeat(start[turn] - ends[:-1], n) + np.arange(ends[-1])]
+        for i, a, b, (_, _, at, _, taken) in zip(asked, begin, np.append(begin[1:], len(new)), regions):
+            best = np.argpartition(-height[a:b], min(k, b - a - 1))[:k + 1]  # no more can be needed
+            for j in best[np.isfinite(height[a:b][best])]:
+                others, differs = taken if j == 0 else [], new[a + j]
+                heapq.heappush(heaps[i], (-float(height[a + j]), turn * int(size[i]) + int(j), at + int(j), turn,
+                                          [*others, (float(low[turn, differs]), float(chance[turn, differs]))]))
+            found[i].append((ids[ends[first[i]]:ends[first[i + 1]]], float(log[first[i]:first[i + 1]].sum())))
+    return [with_inclusion(samples, -heap[0][0] if heap else -np.inf) for samples, heap in zip(found, heaps)]
+
+
+def with_inclusion(samples: list[tuple[np.ndarray, float]], last: float) -> list[tuple[np.ndarray, float, float]]:
+    """Add the log of each sample's chance to be drawn, given the height ``last`` of the best one left out."""
+    gap = [min(log - last, 700.0) for _, log in samples]
+    return [(ids, log, float(x if x < -30 else np.log(-np.expm1(-np.exp(x))))) for (ids, log), x in zip(samples, gap)]
+
+
+def with_bytes(ids: np.ndarray, ends: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Replace characters outside the vocabulary (negative) by the pieces of their bytes; ``ends`` moves along."""
+    rare = ids < 0
+    char = -1 - ids[rare]
+    width = np.ones(len(ids), np.int64)
+    width[rare] += (char > 0x7F).astype(int) + (char > 0x7FF) + (char > 0xFFFF)
+    out = np.repeat(ids, width)
+    out[out < 0] = pieces.byte_ids[np.frombuffer(char.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)]
+    return out, np.append(0, np.cumsum(width))[ends]
+
+
+def spelled(ids: np.ndarray, ends: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes that the pieces stand for; ``ends`` moves along."""
+    first, size = pieces.spelling_first[ids], np.diff(pieces.spelling_first)[ids]
+    total = np.append(0, np.cumsum(size))
+    return pieces.spelling[np.repeat(first - total[:-1], size) + np.arange(total[-1])], total[ends]
 
 
 def sampled_encodings(docs: DataFrame, model: bytes, k: int = 2, seed: int = 0) -> DataFrame:
-    """``doc_id, samples``: up to ``k`` distinct segmentations of each whole text, likeliest draws first.
+    """``doc_id, samples, n_chars``: up to ``k`` distinct segmentations of each whole text, likeliest draws first.
 
     ``model`` is the content of a SentencePiece model file. ``log_inclusion`` is the log of the chance
-    to be among the draws, for weighting them.
+    to be among the draws, for weighting them. ``n_chars`` is the length of what the first one decodes to.
     """
     pieces = load_pieces(model)  # as large as the vocabulary
 
@@ -232,40 +303,47 @@ def sampled_encodings(docs: DataFrame, model: bytes, k: int = 2, seed: int = 0)
                 points = code_points("".join(texts))
                 ends = np.cumsum([len(t) for t in texts])
                 first = ends - [len(t) for t in texts]
-                rows = [[(np.zeros(0, np.int32), 0.0, 0.0)]] * len(part)
+                rows = [[] for _ in part]
                 if len(points):
                     gap, line = points == 32, points == 10
                     cut = gap & ~np.append(False, gap[:-1]) | line | np.append(False, line[:-1])
                     cut[first[first < ends]] = True
                     start = np.flatnonzero(cut)
                     lattice = Lattice(points, start, np.append(start[1:], len(points)), pieces)
-                    own = np.searchsorted(start, first), np.searchsorted(start, ends)
                     keys = mix(ids[at:at + len(part)] + mix(np.uint64(seed)[None]))
-                    rows = [drawn(lattice, lattice.unit[a:b], int(key), k) if b > a else row
-                            for a, b, key, row in zip(*own, keys, rows)]
+                    rows = drawn(lattice, lattice.unit, np.searchsorted(start, np.append(first, len(points))), keys, k)
                 yield packed(batch.column(0).slice(at, len(part)), rows, pieces)
 
-    return docs.select("doc_id", "text").mapInArrow(emit, f"doc_id {dict(docs.dtypes)['doc_id']}, samples {SAMPLES}")
+    return docs.select("doc_id", "text").mapInArrow(
+        emit, f"doc_id {dict(docs.dtypes)['doc_id']}, samples {SAMPLES}, n_chars int")
 
 
 def packed(doc_ids: pa.Array, rows: list[list[tuple]], pieces: Pieces) -> pa.RecordBatch:
+    """The samples of each document as a column; a document without units has the empty one."""
+    rows = [row or [(np.zeros(0, np.int32), 0.0, 0.0)] for row in rows]
     samples = [sample for row in rows for sample in row]
-    ids = [with_bytes(s[0], pieces) for s in samples]
-    offsets = lambda sizes: pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
-    lists = pa.ListArray.from_arrays(offsets([len(x) for x in ids]), pa.array(np.concatenate(ids)))
+    offsets = lambda sizes: np.append(0, np.cumsum(sizes)).astype(np.int64)
+    ids, ends = with_bytes(np.concatenate([s[0] for s in samples]), offsets([len(s[0]) for s in samples]), pieces)
+    own = offsets([len(r) for r in rows])
+    text, text_ends = spelled(ids, ends, pieces)
+    chars = np.append(0, np.cumsum((text & 0xC0) != 0x80))[text_ends]  # all but the bytes that continue a character
+    n_chars = np.maximum(np.diff(chars)[own[:-1]] - 1, 0)  # without the space put before a text
+    lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
     fields = [lists, pa.array([s[1] for s in samples]), pa.array([s[2] for s in samples])]
     structs = pa.StructArray.from_arrays(fields, ["ids", "log_prob", "log_inclusion"])
     return pa.RecordBatch.from_arrays(
-        [doc_ids, pa.ListArray.from_arrays(offsets([len(r) for r in rows]), structs)], ["doc_id", "samples"])
+        [doc_ids, pa.ListArray.from_arrays(pa.array(own.astype(np.int32)), structs), pa.array(n_chars.astype(np.int32))],
+        ["doc_id", "samples", "n_chars"])
 
 
 def decoded(ids: Column, model: bytes) -> Column:
     """The text that an array of piece ids stands for; bytes that aren't UTF-8 become U+FFFD."""
-    text = load_pieces(model).text
+    pieces = load_pieces(model)
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array([None if row is None else b"".join([text[i] for i in row]).decode(errors="replace")[1:]
+        return pa.array([None if row is None else
+                         spelled(np.array(row, np.int64), np.zeros(1, int), pieces)[0].tobytes().decode(errors="replace")[1:]
                          for row in column.to_pylist()], pa.string())
 
     return decode(ids)

@@ -31,6 +31,7 @@ def test_round_trip_and_distinct(spark, model):
     for row in flat.select("doc_id", decoded(flat.ids, model).alias("text")).collect():
         assert row.text == (TEXTS[row.doc_id] or "")
     for row in rows:
+        assert row.n_chars == len(TEXTS[row.doc_id] or "")
         assert len({tuple(s.ids) for s in row.samples}) == len(row.samples)
         assert all(s.log_prob <= 0 and s.log_inclusion <= 0 for s in row.samples)
     assert len(rows[[r.doc_id for r in rows].index(4)].samples) == 4
@@ -54,8 +55,8 @@ def test_frequencies_match_enumeration(model):
     expected = {way: math.exp(w - total) for way, w in ways}
     lattice = Lattice(code_points(" the"), np.array([0]), np.array([4]), pieces)
     first, second, n = Counter(), Counter(), 20_000
-    for key in range(n):
-        draws = drawn(lattice, lattice.unit, key * 7919, 2)
+    keys = np.arange(n, dtype=np.uint64) * np.uint64(7919)
+    for draws in drawn(lattice, np.zeros(n, int), np.arange(n + 1), keys, 2):
         a, b = (tuple(pieces.text[i] for i in ids) for ids, *_ in draws)
         assert a != b and draws[0][1] == pytest.approx(math.log(expected[a]))
         first[a] += 1
@@ -64,4 +65,4 @@ def test_frequencies_match_enumeration(model):
     for way, p in expected.items():
         for seen, chance in ((first[way], p), (second[way], after(way))):
             assert abs(seen / n - chance) < 5 * math.sqrt(chance / n) + 1e-3
-    assert len(drawn(lattice, lattice.unit, 1, 1000)) == sum(p > 1e-12 for p in expected.values())
+    assert len(drawn(lattice, lattice.unit, np.array([0, 1]), keys[:1], 1000)[0]) == sum(p > 1e-12 for p in expected.values())
