@@ -2,20 +2,25 @@
 
 NN-descent builds a graph of nearest neighbours. It starts from vectors that lie next to each
 other along random projections. In each round every vector introduces its neighbours to each
-other, and each keeps the best it has met. An audit compares some vectors with all others by brute
-force; rounds go on until the graph holds their nearest partners or stops improving.
+other, and each keeps the best it has met. Edges above the threshold link vectors into groups.
 
-Edges above the threshold link vectors into groups. A vector whose list is full of such edges may
-have more, so lists are then enlarged to the whole group: its members are compared with each
-other in blocks, which gives exact numbers of links without writing down the pairs.
+A short list fills up with a vector's own group. Lists are therefore enlarged: the group counts
+as listed, and a second list is for neighbours outside of it. The descent goes on with these
+lists and joins the groups that it finds linked. In each round an audit compares some vectors
+with all others by brute force, and links that it finds missing join groups too. The search
+ends when neither finds a link between groups. The members of each group are then compared
+in blocks, which gives exact numbers of links without writing down the pairs.
+
+Equal vectors take part once and count as often as they occur.
 
 Null and zero vectors, vectors with null or non-finite components, and rows without a label link
-with nothing. Equal vectors link like others. Rows with the same ``vec_id`` count as one vector.
+with nothing. Rows with the same ``vec_id`` count as one vector.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +35,7 @@ COSINE = 0.93
 NEIGHBOURS = 8
 PROJECTIONS = 6
 BITS = 8
-MAX_ROUNDS = 6
-AUDITED = 200
-TARGET_RECALL = 0.99
+AUDITED = 500
 BLOCK = 1024
 EDGES = "id long, other long, cosine double"
 
@@ -112,7 +115,7 @@ def first_neighbours(vectors: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(ids[a[same]]), pa.array(ids[b[same]]), pa.array(cosine)],
                                                      ["id", "other", "cosine"])
 
-    rows = vectors.mapInArrow(coded, "id long, label string, x array<double>, code long, place double")
+    rows = vectors.select("id", "label", "x").mapInArrow(coded, "id long, label string, x array<double>, code long, place double")
     order = ["label", "code", "place", "id"]
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(linked, EDGES)
 
@@ -125,85 +128,118 @@ def best(edges: DataFrame) -> DataFrame:
             .withColumn("place", F.row_number().over(order)).where(f"place <= {NEIGHBOURS}").drop("place"))
 
 
-def introduced(graph: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Edges between the neighbours of each vector, those who list it included."""
+def introduced(graphs: list[DataFrame], vectors: DataFrame) -> DataFrame:
+    """Edges between the neighbours of each vector in any graph, those who list it included.
+
+    ``vectors`` has a column ``component``; vectors that share it are not introduced.
+    """
     back = Window.partitionBy("pivot").orderBy(F.desc("cosine"), "id")
-    listed_by = (graph.select(F.col("other").alias("pivot"), "id", "cosine").withColumn("place", F.row_number().over(back))
-                 .where(f"place <= {NEIGHBOURS}").select("pivot", "id"))
-    members = graph.select(F.col("id").alias("pivot"), F.col("other").alias("id")).union(listed_by).distinct()
+    sides = [side for graph in graphs for side in (
+        graph.select(F.col("id").alias("pivot"), F.col("other").alias("id")),
+        graph.select(F.col("id").alias("pivot"), "id"),
+        graph.select(F.col("other").alias("pivot"), "id", "cosine").withColumn("place", F.row_number().over(back))
+        .where(f"place <= {NEIGHBOURS}").select("pivot", "id"))]
+    members = reduce(DataFrame.union, sides).distinct()
 
     def meet(group: list[np.ndarray]) -> list[np.ndarray]:
-        ids, x = group
+        ids, component, x = group
         cosine = x @ x.T
-        np.fill_diagonal(cosine, -2)
-        near = np.argsort(-cosine, axis=1)[:, :min(3, len(ids) - 1)]
+        cosine[component[:, None] == component] = -2
+        near = np.argsort(-cosine, axis=1)[:, :3]
         a = np.repeat(np.arange(len(ids)), near.shape[1])
-        return [ids[a], ids[near.ravel()], cosine[a, near.ravel()]]
+        b = near.ravel()
+        apart = cosine[a, b] > -2
+        return [ids[a[apart]], ids[b[apart]], cosine[a, b][apart]]
+
+    return by_group(members.join(vectors.select("id", "component", "x"), "id"), "pivot", ["id", "component", "x"], meet, EDGES)
+
 
-    return by_group(members.join(vectors.select("id", "x"), "id"), "pivot", ["id", "x"], meet, EDGES)
+def across(edges: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The edges between vectors of different components."""
+    own = vectors.select("id", F.col("component").alias("from"))
+    return (edges.join(own, "id").join(own.toDF("other", "to"), "other").where(F.col("from") != F.col("to"))
+            .select("id", "other", "cosine"))
 
 
-def recall(graph: DataFrame, vectors: DataFrame) -> float:
-    """Share of some vectors with a partner whose nearest partner's cosine the graph has reached, by brute force."""
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED).collect()
-    known = {label: ([r.id for r in sample if r.label == label], np.array([r.x for r in sample if r.label == label]))
-             for label in {r.label for r in sample}}
+def audited(vectors: DataFrame, turn: int) -> DataFrame:
+    """Links between components that some vectors have, by comparison with all others: ``a, b``, an id and a component."""
+    grouped = F.col("id") != F.col("component")
+    order = [F.xxhash64("id", F.lit(turn)), "id"]
+    sample = (vectors.where(grouped).orderBy(*order).limit(AUDITED)
+              .union(vectors.where(~grouped).orderBy(*order).limit(AUDITED)).collect())
+    known = {}
+    for row in sample:
+        known.setdefault(row.label, []).append((row.id, row.component, row.x))
+    known = {label: [np.array(column) for column in zip(*rows)] for label, rows in known.items()}
 
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top: dict[int, float] = {}
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, label = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            for name, (asked, x) in known.items():
+            label, component = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            for name, (asked, home, x) in known.items():
                 own = np.flatnonzero(label == name)
                 if len(own):
-                    cosine = x @ matrix(batch.column(2).take(pa.array(own))).T
-                    cosine[np.array(asked)[:, None] == ids[own]] = -2
-                    top |= {a: max(top.get(a, -2), c) for a, c in zip(asked, cosine.max(axis=1).tolist())}
-        yield pa.RecordBatch.from_arrays([pa.array(list(top), pa.int64()), pa.array(list(top.values()), pa.float64())],
-                                         ["id", "cosine"])
+                    near = x @ matrix(batch.column(2).take(pa.array(own))).T >= COSINE
+                    a, b = np.nonzero(near & (home[:, None] != component[own]))
+                    pairs = np.unique(np.stack([asked[a], component[own][b]], axis=1), axis=0)
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    truth = vectors.mapInArrow(nearest, "id long, cosine double").groupBy("id").agg(F.max("cosine").alias("nearest"))
-    found = graph.groupBy("id").agg(F.max("cosine").alias("found"))
-    share = (truth.where(f"nearest >= {COSINE}").join(found, "id", "left")
-             .agg(F.avg(F.coalesce(F.col("found") >= F.col("nearest") - 1e-9, F.lit(False)).cast("int"))).first()[0])
-    return 1.0 if share is None else share
+    return vectors.select("label", "component", "x").mapInArrow(compare, "a long, b long").distinct()
 
 
 def link_counts(groups: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``id, n_links``: links of each member of a group with the others, compared in blocks."""
+    """``id, n_links``: links of each member of a group with the others and their copies, compared in blocks."""
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = (groups.join(sizes, "component").join(vectors.select("id", "x"), "id")
+    members = (groups.join(sizes, "component").join(vectors.select("id", "x", "copies"), "id")
                .withColumn("own", F.pmod(F.xxhash64("id"), "blocks")))
     pairs = members.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     key = lambda a, b: F.xxhash64("component", a, b).alias("block")
-    asks = pairs.select(key("own", "with"), "id", "x", F.lit(True).alias("asks"))
-    answers = pairs.select(key("with", "own"), "id", "x", F.lit(False).alias("asks"))
+    asks = pairs.select(key("own", "with"), "id", "x", "copies", F.lit(True).alias("asks"))
+    answers = pairs.select(key("with", "own"), "id", "x", "copies", F.lit(False).alias("asks"))
 
     def count(group: list[np.ndarray]) -> list[np.ndarray]:
-        ids, x, asks = group
+        ids, x, copies, asks = group
         asks = asks.astype(bool)
         linked = (x[asks] @ x[~asks].T >= COSINE) & (ids[asks][:, None] != ids[~asks])
-        return [ids[asks], linked.sum(axis=1)]
+        return [ids[asks], linked @ copies[~asks]]
 
-    return (by_group(asks.union(answers), "block", ["id", "x", "asks"], count, "id long, n long")
+    return (by_group(asks.union(answers), "block", ["id", "x", "copies", "asks"], count, "id long, n long")
             .groupBy("id").agg(F.sum("n").alias("n_links")))
 
 
+def linked_groups(vectors: DataFrame) -> DataFrame:
+    """``id, component`` of all vectors that have links."""
+    alone = vectors.withColumn("component", F.col("id"))
+    graph = store_table(best(first_neighbours(vectors)), "neighbours")
+    graph = store_table(best(graph.unionByName(introduced([graph], alone))), "neighbours")
+    outer = graph
+    near = lambda edges: edges.where(F.col("cosine") >= COSINE).select(F.col("id").alias("a"), F.col("other").alias("b"))
+    links, turn = near(graph), 0
+    while True:
+        groups = store_table(components(links), "groups")
+        placed = store_table(vectors.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "placed")
+        # A few members of each group, so that the next ones along a projection are of other groups.
+        few = Window.partitionBy("component").orderBy(F.xxhash64("id", F.lit(turn)), "id")
+        thin = placed.withColumn("place", F.row_number().over(few)).where(f"place <= {NEIGHBOURS // 2}")
+        start = first_neighbours(thin)
+        outer = store_table(best(across(start.unionByName(outer), placed)), "outer")
+        outer = store_table(best(outer.unionByName(introduced([graph, outer], placed))), "outer")
+        more = store_table(near(outer).unionByName(audited(placed, turn)), "more-links")
+        if more.isEmpty():
+            return groups
+        links, turn = groups.toDF("a", "b").unionByName(more), turn + 1
+
+
 def near_vectors(table: DataFrame) -> DataFrame:
     """``vec_id, n_links, component_id`` for each row of ``vec_id, embedding, label``."""
-    vectors = store_table(usable(table), "vectors")
-    graph = store_table(best(first_neighbours(vectors)), "neighbours")
-    reached = recall(graph, vectors)
-    for _ in range(MAX_ROUNDS):
-        if reached >= TARGET_RECALL:
-            break
-        graph = store_table(best(graph.unionByName(introduced(graph, vectors))), "neighbours")
-        reached = recall(graph, vectors)
-    # One more round for vectors that the audit did not look at.
-    graph = store_table(best(graph.unionByName(introduced(graph, vectors))), "neighbours")
-    groups = store_table(components(graph.where(F.col("cosine") >= COSINE).select(F.col("id").alias("a"), F.col("other").alias("b"))),
-                         "groups")
-    found = groups.join(link_counts(groups, vectors), "id")
-    return (table.select("vec_id").join(found, F.col("vec_id") == F.col("id"), "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component", "vec_id").cast("long").alias("component_id")))
+    rows = store_table(usable(table), "vectors")
+    vectors = store_table(rows.groupBy("label", "x").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+                          .select("id", "label", "x", "copies"), "distinct-vectors")
+    same = rows.join(vectors.where("copies > 1").withColumnRenamed("id", "first"), ["label", "x"], "left").select(
+        F.col("id").alias("vec_id"), F.coalesce("first", "id").alias("id"), (F.coalesce("copies", F.lit(1)) - 1).alias("equal"))
+    groups = linked_groups(vectors)
+    found = same.join(groups.join(link_counts(groups, vectors), "id"), "id", "left").select(
+        "vec_id", (F.coalesce("n_links", F.lit(0)) + F.col("equal")).cast("long").alias("n_links"),
+        F.coalesce("component", "id").alias("component_id"))
+    return table.select("vec_id").join(found, "vec_id", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("component_id", "vec_id").cast("long").alias("component_id"))

@@ -38,5 +38,19 @@ def test_same_links_as_all_cosines(spark):
     found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()}
     right = expected(rows)
     assert found.keys() == right.keys()
-    assert sum(found[i] == right[i] for i in right) >= 0.995 * len(right)
+    assert found == right
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_links_between_close_groups_and_copies(spark):
+    rng = np.random.default_rng(5)
+    centre, away = rng.standard_normal(32), rng.standard_normal(32)
+    away -= away @ centre / (centre @ centre) * centre
+    centres = [centre, centre + away * 0.33 * np.linalg.norm(centre) / np.linalg.norm(away)]
+    rows = [(2 * i + n, [float(v) for v in c + rng.standard_normal(32) * 0.02], 1) for i in range(50) for n, c in enumerate(centres)]
+    rows += [(1000 + i, [1.0] * 31 + [-9.0], 1) for i in range(60)]
+    rng.shuffle(rows)
+    right = expected(rows)
+    assert right[0] == (99, 0) and right[1059] == (59, 1000)
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == right
