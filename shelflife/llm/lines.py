@@ -1,9 +1,12 @@
-"""Remove lines that repeat an earlier line of the corpus, give or take one word.
+"""Remove lines that repeat an earlier line of the corpus; long ones give or take one word.
 
-Two lines count as copies if their word edit distance is at most 1. All variants of a line
-with one word left out are hashed; lines within the bound share a variant, so an ordinary
-join on the hashes finds them, and the edit distance of what it finds is verified. A line
-goes if an earlier one, by ``(doc_id, line number)``, is a copy of it.
+Two lines of ten or more words count as copies if their word edit distance is at most 1, shorter
+ones only if their words are the same: one word often is what a short line is about. All
+variants of a line with one word left out are hashed; lines within the bound share a variant,
+so an ordinary join on the hashes finds them, and the edit distance of what it finds is
+verified. In the order of ``(doc_id, line number)``, a line goes if one that stays is a copy of
+it. Each round decides on the lines whose earlier copies are decided, so a chain of lines, each
+one word off the last, takes as many rounds as half its length.
 
 Most lines have no near copy and needn't emit variants. A single edit leaves the first or
 the second half of a line as it was, so a line takes part only if one of its halves also
@@ -29,6 +32,7 @@ from .rows import unpacked, with_found
 from .words import BASE, INVERSE, chunks, mix, powers, words
 
 MIN_WORDS = 5
+MIN_WORDS_NEAR = 10
 LINES = "doc_id long, line int, id long, words array<long>, variants array<struct<key:long,side:int>>"
 
 
@@ -109,8 +113,9 @@ def repeated_halves(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for _, part in chunks(batch.column(0)):
                 lines = Lines(part)
-                keys = lines.halves()
-                yield pa.RecordBatch.from_arrays([signed(keys.ravel()), signed(np.repeat(lines.id, keys.shape[1]))],
+                near = lines.end - lines.first >= MIN_WORDS_NEAR
+                keys = lines.halves()[near]
+                yield pa.RecordBatch.from_arrays([signed(keys.ravel()), signed(np.repeat(lines.id[near], keys.shape[1]))],
                                                  ["key", "id"])
 
     return (docs.select("text").mapInArrow(emit, "key long, id long").groupBy("key")
@@ -127,7 +132,7 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
             for at, part in chunks(batch.column(1)):
                 lines = Lines(part)
                 seen = near.may_hold(lines.halves())
-                chosen = np.flatnonzero(seen.any(axis=1))
+                chosen = np.flatnonzero(seen.any(axis=1) & (lines.end - lines.first >= MIN_WORDS_NEAR))
                 keys, side, count = lines.variants(chosen, seen[chosen])
                 size = (lines.end - lines.first)[chosen]
                 inside = np.repeat(lines.first[chosen] - np.cumsum(size) + size, size) + np.arange(size.sum())
@@ -151,7 +156,7 @@ def within_one_edit(a: str, b: str) -> str:
 
 
 def copied_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line``: the lines, counted from 0, that copy an earlier line."""
+    """``doc_id, line``: the lines, counted from 0, that copy an earlier line which stays."""
     lines = store_table(hashed_lines(docs), "lines")
     at = F.struct("doc_id", "line")
     distinct = lines.groupBy("id").agg(F.min(at).alias("first"), F.count("*").alias("n"))
@@ -164,17 +169,32 @@ def copied_lines(docs: DataFrame) -> DataFrame:
         .join(distinct.select(F.col("id").alias("own_id"), "first"),
               (F.col("own") == F.col("own_id")) & (at == F.col("first")))
         .select("first", "words", "variants"), "near-lines")
-    variants = earliest.select("first", F.inline("variants"))
-    shared = (variants.groupBy("key").agg(*(F.min(F.when(F.col("side") == s, F.col("first"))).alias(f"side{s}") for s in range(3)),
-                                          F.count("*").alias("n")).where("n > 1").drop("n"))
-    other = F.when(F.col("side") == 0, F.col("side0")).when(F.col("side") == 1, F.col("side2")).otherwise(F.col("side1"))
-    pairs = variants.join(shared, "key").select("first", other.alias("earlier")).where("earlier < first").distinct()
-    near = (pairs.join(earliest.select("first", F.col("words").alias("a")), "first")
-            .join(earliest.select(F.col("first").alias("earlier"), F.col("words").alias("b")), "earlier")
-            .where(within_one_edit("a", "b")).select("first").distinct())
+    near = near_copies(earliest.select("first", F.inline("variants")), earliest.select("first", "words"))
     return repeats.unionByName(near.select("first.doc_id", "first.line"))
 
 
+def near_copies(variants: DataFrame, words: DataFrame) -> DataFrame:
+    """``first``: the lines within one edit of an earlier line that isn't one of them itself."""
+    gone = None
+    while True:
+        shared = (variants.groupBy("key").agg(*(F.min(F.when(F.col("side") == s, F.col("first"))).alias(f"side{s}") for s in range(3)),
+                                              F.count("*").alias("n")).where("n > 1").drop("n"))
+        other = F.when(F.col("side") == 0, F.col("side0")).when(F.col("side") == 1, F.col("side2")).otherwise(F.col("side1"))
+        pairs = variants.join(shared, "key").select("first", other.alias("earlier")).where("earlier < first").distinct()
+        pairs = store_table(pairs.join(words.withColumnRenamed("words", "a"), "first")
+                            .join(words.toDF("earlier", "b"), "earlier")
+                            .where(within_one_edit("a", "b")).select("first", "earlier"), "near-pairs")
+        waiting = pairs.select("first").distinct()
+        found = store_table(pairs.join(waiting.toDF("earlier"), "earlier", "left_anti").select("first").distinct(), "near-copies")
+        gone = found if gone is None else gone.unionByName(found)
+        rest = waiting.join(found, "first", "left_anti")
+        if rest.isEmpty():
+            return gone
+        # Only lines that share a variant with an undecided one matter from here on.
+        keys = variants.join(rest, "first", "left_semi").select("key").distinct()
+        variants = store_table(variants.join(keys, "key", "left_semi").join(found, "first", "left_anti"), "variants")
+
+
 def without_copied_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with every copied line taken out of ``text``; all rows and columns stay."""
     gone = copied_lines(docs).groupBy("doc_id").agg(F.collect_list("line").alias("lines"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from shelflife.llm.lines import MIN_WORDS, without_copied_lines
+from shelflife.llm.lines import MIN_WORDS, MIN_WORDS_NEAR, without_copied_lines
 
 SCHEMA = "doc_id long, text string, line string, found int"
 
@@ -27,10 +27,11 @@ def expected(docs: list[tuple]) -> dict[int, str | None]:
         kept = []
         for line in text.split("\n"):
             words = line.lower().split()
-            if len(words) < MIN_WORDS or not any(edits(words, other) <= 1 for other in seen):
+            copies = lambda other: words == other or (
+                min(len(words), len(other)) >= MIN_WORDS_NEAR and edits(words, other) <= 1)
+            if len(words) < MIN_WORDS or not any(map(copies, seen)):
                 kept.append(line)
-            if len(words) >= MIN_WORDS:
-                seen.append(words)
+                seen += [words] * (len(words) >= MIN_WORDS)
         out[doc_id] = "\n".join(kept)
     return out
 
@@ -38,7 +39,7 @@ def expected(docs: list[tuple]) -> dict[int, str | None]:
 def test_same_as_comparing_all_pairs(spark):
     rng = random.Random(3)
     word = lambda: rng.choice("a b c d e f g h i j".split())
-    base = [[word() for _ in range(n)] for n in (5, 6, 7, 7, 12, 30)]
+    base = [[word() for _ in range(n)] for n in (5, 7, 10, 11, 12, 30)]
     docs = []
     for doc_id in range(60):
         lines = []
@@ -56,5 +57,16 @@ def test_same_as_comparing_all_pairs(spark):
     assert {r.doc_id: r.text for r in out.collect()} == expected(docs)
 
 
+def test_each_removed_line_has_a_copy_that_stays(spark):
+    short = ["Add 2 cups of flour", "Add 3 cups of flour", "Add 3 cups of sugar", "add  3 cups of sugar"]
+    words = "one two three four five six seven eight nine ten eleven twelve".split()
+    chain = [" ".join(["new"] * n + words[n:]) for n in range(8)]
+    docs = list(enumerate(short + chain))
+    out = without_copied_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(3))
+    found = {r.doc_id: r.text for r in out.collect()}
+    assert found == expected(docs)
+    assert [found[i] != "" for i in range(12)] == [True, True, True, False] + [True, False] * 4
+
+
 def test_empty_table(spark):
     assert without_copied_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
