@@ -72,10 +72,14 @@ class Languages:
     """Centroids learned from rows ``doc_id, text, lang``."""
 
     def __init__(self, training: DataFrame) -> None:
-        order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-        sample = store_table(training.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-                             .withColumn("place", F.row_number().over(order)).where(f"place <= {MAX_PER_LANGUAGE}"),
-                             "language-sample")
+        order = [F.xxhash64("doc_id"), "doc_id"]
+        place = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        usable = training.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "text", "lang")
+        # Ranked without texts, and within parts of a language first, so that no task gets all rows of one.
+        chosen = (usable.select("doc_id", "lang").distinct().withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(256)))
+                  .withColumn("place", place("lang", "part")).where(f"place <= {MAX_PER_LANGUAGE}")
+                  .withColumn("place", place("lang")).where(f"place <= {MAX_PER_LANGUAGE}").select("doc_id", "lang", "place"))
+        sample = store_table(usable.join(chosen, ["doc_id", "lang"]), "language-sample")
 
         def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total, n = np.zeros(SIZE, np.int64), 0
