@@ -31,8 +31,9 @@ def tidy(total: Column) -> Column:
     return F.round(total, 6) + F.lit(0.0)
 
 
-def timeline(details: DataFrame, counts: DataFrame, disposals: DataFrame, snapshots: DataFrame | None) -> DataFrame:
-    """One row per shipment and instant at which something happened.
+def timeline(details: DataFrame, counts: DataFrame, disposals: DataFrame, snapshots: DataFrame | None,
+             disposals_cut: bool = False) -> DataFrame:
+    """One row per shipment and instant at which something happened, spread over tasks by shipment and ``day``.
 
     ``quantity`` is null but for counts, ``price`` (a struct) but for snapshots; ``cuts`` tells whether
     the ledger is cut there, and ``disposed`` how many units were disposed of.
@@ -50,59 +51,71 @@ def timeline(details: DataFrame, counts: DataFrame, disposals: DataFrame, snapsh
              rows(valid, "counted_at", "quantity_counted", "count_id"),
              rows(details, "discount_starts_at"), rows(details, "discard_at"),
              rows(disposals.select("id", "batch_id", "disposed_at", "quantity_disposed").distinct(), "disposed_at",
-                  disposed="quantity_disposed", cuts="false")]
+                  disposed="quantity_disposed", cuts=str(disposals_cut).lower())]
     if snapshots is not None:
         parts.append(rows(snapshots, "calculated_at", order="id", price="discounted_price"))
     every = parts[0]
     for part in parts[1:]:
         every = every.unionByName(part)
     counted, priced = F.col("quantity").isNotNull(), F.col("priced")
-    return (every.where("at IS NOT NULL").groupBy("batch_id", "at")
+    return (every.withColumn("day", F.to_date("at")).where("batch_id IS NOT NULL AND at IS NOT NULL AND day IS NOT NULL")
+            .repartition("batch_id", "day").groupBy("batch_id", "day", "at")
             .agg(F.max_by("quantity", F.when(counted, F.col("id"))).alias("quantity"),
                  F.max_by(F.struct("price"), F.when(priced, F.col("id"))).alias("price"),
                  F.sum("disposed").alias("disposed"), F.max("cuts").alias("cuts")))
 
 
 def priced_sales(products: DataFrame, batches: DataFrame, counts: DataFrame, disposals: DataFrame,
-                 snapshots: DataFrame | None = None) -> DataFrame:
-    """The ledger with the details of each row's shipment. Without snapshots, nothing is cut or priced by them."""
-    details = batch_details(products, batches).distinct()
-    day = Window.partitionBy("batch_id", "day").orderBy("at")
-    so_far, later = day.rowsBetween(Window.unboundedPreceding, 0), day.rowsBetween(1, Window.unboundedFollowing)
+                 snapshots: DataFrame | None = None, disposals_cut: bool = False) -> DataFrame:
+    """The ledger with the details of each row's shipment. Without snapshots, nothing is cut or priced by them.
+
+    ``stock`` is what the shipment held at the start of a row, and ``last_count_at`` the time of its last count.
+    With ``disposals_cut``, rows are also cut at disposals, so that stock leaves within a row by sales only.
+    """
+    details = store_table(batch_details(products.select("id", "name", "category", "buy_cost", "optimal_price").distinct(),
+                                        batches.distinct()), "shipments")
+    so_far = Window.partitionBy("batch_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    # Finds the next value in one pass; a frame of all later rows would be read anew for every row.
+    following = lambda column, keys, order: F.expr(f"lead({column}) IGNORE NULLS OVER (PARTITION BY {keys} ORDER BY {order})")
+    later = lambda column: following(column, "batch_id, day", "at")
     # A count's level is its quantity plus all units disposed of until then, so sales are the fall in level.
     level = F.when(F.col("quantity").isNotNull(), F.struct("at", (F.col("quantity") + F.sum("disposed").over(so_far)).alias("level")))
-    events = (timeline(details, counts, disposals, snapshots).withColumn("day", F.to_date("at"))
+    events = (timeline(details, counts, disposals, snapshots, disposals_cut)
               .withColumn("count", level).withColumn("cut", F.when(F.col("cuts"), F.col("at"))))
 
     known = (events.groupBy("batch_id", "day")
              .agg(F.sum("disposed").alias("disposed"), F.max("count").alias("last_count"), F.min("count").alias("first_count"),
                   F.min("cut").alias("first_cut"), F.max_by("price", F.when(F.col("price").isNotNull(), F.col("at"))).alias("price")))
     days = Window.partitionBy("batch_id").orderBy("day")
-    before, after = days.rowsBetween(Window.unboundedPreceding, -1), days.rowsBetween(1, Window.unboundedFollowing)
+    before, after = days.rowsBetween(Window.unboundedPreceding, -1), lambda column: following(column, "batch_id", "day")
     shifted = lambda count, by: F.when(count.isNotNull(), F.struct(count["at"].alias("at"), (count["level"] + by).alias("level")))
     around = (known.withColumn("base", F.coalesce(F.sum("disposed").over(before), F.lit(0)))
               .withColumn("last_count", shifted(F.col("last_count"), F.col("base")))
               .withColumn("first_count", shifted(F.col("first_count"), F.col("base")))
               .select("batch_id", "day", "base", F.last("last_count", True).over(before).alias("count_before"),
-                      F.first("first_count", True).over(after).alias("count_after"),
-                      F.first("first_cut", True).over(after).alias("cut_after"),
+                      after("first_count").alias("count_after"),
+                      after("first_cut").alias("cut_after"),
+                      F.max("last_count.at").over(Window.partitionBy("batch_id")).alias("last_count_at"),
                       F.last("price", True).over(before).alias("price_before")))
 
     within = events.select("batch_id", "day", "at", "cuts", F.last("count", True).over(so_far).alias("old"),
-                           F.first("count", True).over(later).alias("new"), F.first("cut", True).over(later).alias("next"),
+                           later("count").alias("new"), later("cut").alias("next"),
+                           F.sum("disposed").over(so_far).alias("gone"),
                            F.last("price", True).over(so_far).alias("price")).where("cuts")
+    share = lambda later, earlier: (F.col("old.level") - F.col("new.level")) * (
+        micros_between(F.col(later), F.col(earlier)) / micros_between(F.col("new.at"), F.col("old.at")))
     pieces = (within.join(around, ["batch_id", "day"])
               .select("batch_id", F.col("at").alias("from_at"), F.coalesce("next", "cut_after").alias("to_at"),
                       F.coalesce(shifted(F.col("old"), F.col("base")), "count_before").alias("old"),
                       F.coalesce(shifted(F.col("new"), F.col("base")), "count_after").alias("new"),
-                      F.coalesce("price", "price_before").alias("price"))
-              .where("old IS NOT NULL AND new IS NOT NULL"))
-    share = micros_between(F.col("to_at"), F.col("from_at")) / micros_between(F.col("new.at"), F.col("old.at"))
+                      F.coalesce("price", "price_before").alias("price"), (F.col("gone") + F.col("base")).alias("gone"), "last_count_at")
+              .where("old IS NOT NULL AND new IS NOT NULL")
+              .select("batch_id", "from_at", "to_at", "price", "last_count_at", (share("to_at", "from_at") + F.lit(0.0)).alias("units_sold"),
+                      (F.col("old.level") - F.col("gone") - share("from_at", "old.at")).alias("stock")))
     phase = F.expr("""CASE WHEN discount_starts_at IS NULL OR discount_starts_at >= discard_at THEN NULL
         WHEN to_at <= discount_starts_at THEN 'before' WHEN to_at <= discard_at THEN 'during' ELSE 'after' END""")
     return (pieces.join(details, "batch_id")
-            .withColumns({"phase": phase, "units_sold": (F.col("old.level") - F.col("new.level")) * share + F.lit(0.0),
-                          "unit_price": F.when(F.col("price").isNull(), F.col("optimal_price")).otherwise(F.col("price.price")),
+            .withColumns({"phase": phase, "unit_price": F.when(F.col("price").isNull(), F.col("optimal_price")).otherwise(F.col("price.price")),
                           "days": micros_between(F.col("to_at"), F.col("from_at")) / MICROS_PER_DAY}))
 
 
@@ -267,24 +280,20 @@ def sell_out_curve(products: DataFrame, batches: DataFrame, counts: DataFrame, d
     the stock at hand when they are disposed of, without counting as sold or unsold.
     """
     since = lambda column: micros_between(F.col(column), F.col("received_at"))
-    sales = (priced_sales(products, batches, counts, disposals)
-             .withColumns({"start": since("from_at"), "end": since("to_at"), "life": since("discard_at")})
-             .withColumn("age", F.explode(F.expr(f"sequence(start div {MICROS_PER_DAY}, (end - 1) div {MICROS_PER_DAY})")))
-             .select("batch_id", "age", "category", "quantity_received", "life", "end", F.lit(0).alias("disposed"), F.expr(f"""units_sold
-                 * (least(end, (age + 1) * {MICROS_PER_DAY}) - greatest(start, age * {MICROS_PER_DAY})) / (end - start)""").alias("sold")))
-    gone = (disposals.select("id", "batch_id", "disposed_at", "quantity_disposed").distinct()
-            .join(batches.select(F.col("id").alias("batch_id"), "received_at").distinct(), "batch_id").where("disposed_at > received_at")
-            .select("batch_id", F.ceil(since("disposed_at") / MICROS_PER_DAY).alias("age"), F.col("quantity_disposed").alias("disposed")))
-    path = Window.partitionBy("batch_id").orderBy("age")
-    days = (sales.unionByName(gone, allowMissingColumns=True).groupBy("batch_id", "age")
-            .agg(F.sum("sold").alias("sold"), F.sum("disposed").alias("disposed"),
-                 *(F.max(name).alias(name) for name in ("category", "quantity_received", "life", "end")))
-            .withColumn("watched", F.least("life", F.max("end").over(Window.partitionBy("batch_id"))))
-            .withColumn("held", F.col("quantity_received") - F.sum("disposed").over(path)
-                        - F.coalesce(F.sum("sold").over(path.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
-            .where(f"sold IS NOT NULL AND (age + 1) * {MICROS_PER_DAY} <= watched"))
+    opens = f"age * {MICROS_PER_DAY}"
+    days = (priced_sales(products, batches, counts, disposals, disposals_cut=True)
+            .select("category", "stock", "units_sold", since("from_at").alias("start"), since("to_at").alias("end"),
+                    F.least(since("discard_at"), since("last_count_at")).alias("watched"))
+            .withColumns({"first": F.expr(f"start div {MICROS_PER_DAY}"),
+                          "last": F.expr(f"least((end - 1) div {MICROS_PER_DAY}, watched div {MICROS_PER_DAY} - 1)")})
+            .withColumn("age", F.explode(F.expr("CASE WHEN first <= last THEN sequence(first, last) END")))
+            .select("category", "age", F.expr(f"start <= {opens}").alias("opened"),
+                    F.expr(f"stock - units_sold * ({opens} - start) / (end - start)").alias("held"),
+                    F.expr(f"units_sold * (least(end, {opens} + {MICROS_PER_DAY}) - greatest(start, {opens})) / (end - start)").alias("sold")))
     ages = Window.partitionBy("category").orderBy("age")
-    curve = (days.groupBy("category", "age").agg(F.count("*").alias("shipments"), F.sum("held").alias("held"), F.sum("sold").alias("sold"))
+    # Each day of a shipment begins within one row of its ledger, and that row tells the stock at hand.
+    curve = (days.groupBy("category", "age")
+             .agg(F.count_if("opened").alias("shipments"), F.sum(F.when(F.col("opened"), F.col("held"))).alias("held"), F.sum("sold").alias("sold"))
              .withColumn("ended", F.max(F.round("held", 6) <= 0).over(ages))
              .withColumn("left", F.product(F.expr("1 - try_divide(sold, held)")).over(ages)))
     return curve.select("category", F.col("age").cast("int").alias("age_days"), "shipments", tidy(F.col("held")).alias("units_held"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -110,3 +111,18 @@ def test_curve_counts_watched_days_only(shop):
     for r in rows:
         left *= 1 - r.units_sold / r.units_held
         assert r.share_unsold == pytest.approx(left, abs=1e-9)
+
+
+def physical_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_next_events_are_found_in_one_pass(spark, shop):
+    # A frame from the next row to the last is read anew for every row: a busy day then takes the square of its events.
+    snapshots = spark.createDataFrame([(i, 7, Decimal("10.00"), Decimal("1.80"), day(4.5) + timedelta(seconds=i)) for i in range(2000)],
+                                      SCHEMAS["discount_events"])
+    ledger = sales.sales_ledger(**shop, snapshots=snapshots)
+    assert "RowFrame, 1, unboundedfollowing" not in physical_plan(ledger)
+    rows = ledger.orderBy("from_at").collect()
+    assert len(rows) == 2002 and sum(r.units_sold for r in rows) == pytest.approx(80)
+    assert [a.to_at for a in rows[:-1]] == [b.from_at for b in rows[1:]]
