@@ -126,3 +126,7 @@ def test_next_events_are_found_in_one_pass(spark, shop):
     rows = ledger.orderBy("from_at").collect()
     assert len(rows) == 2002 and sum(r.units_sold for r in rows) == pytest.approx(80)
     assert [a.to_at for a in rows[:-1]] == [b.from_at for b in rows[1:]]
+
+
+def test_lift_moves_only_the_columns_it_needs(shop):
+    assert "product_name" not in physical_plan(sales.markdown_lift(**shop))
