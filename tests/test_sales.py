@@ -130,3 +130,7 @@ def test_next_events_are_found_in_one_pass(spark, shop):
 
 def test_lift_moves_only_the_columns_it_needs(shop):
     assert "product_name" not in physical_plan(sales.markdown_lift(**shop))
+
+
+def test_curve_adds_up_days_before_the_shuffle(shop):
+    assert not re.search(r"hashpartitioning\(batch_id#\d+L, age#", physical_plan(sales.sell_out_curve(**shop)))
