@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import store_table
 from .inventory import distinct_snapshots
 from .reports import DISPOSAL_METHODS
 
@@ -98,20 +99,19 @@ def duplicate_keys(products: DataFrame, batches: DataFrame, snapshots: DataFrame
 def orphan_rows(products: DataFrame, batches: DataFrame, snapshots: DataFrame,
                 disposals: DataFrame) -> DataFrame:
     """Foreign-key violations: the missing parent of each orphaned row."""
-    product_ids = products.select(F.col("id").alias("parent_id")).distinct()
-    batch_ids = batches.select(F.col("id").alias("parent_id")).distinct()
-
     def orphans(child: DataFrame, table: str, fk: str, parents: DataFrame) -> DataFrame:
-        # Anti join first: the child table is shuffled once, and only the (rare)
-        # orphans are de-duplicated afterwards.
+        # The missing parents first: a parent with a large share of the rows counts once there,
+        # and their (usually short) list then picks the orphans without a shuffle of the child table.
+        missing = store_table(child.select(F.col(fk).alias("missing_id")).distinct()
+                              .join(parents, F.col("missing_id") == parents["id"], "left_anti"), "missing-parents")
         return (child.select("id", F.col(fk).alias("parent_id"))
-                .join(parents, "parent_id", "left_anti").distinct()
+                .join(missing, F.col("parent_id").eqNullSafe(F.col("missing_id")), "left_semi").distinct()
                 .select(F.lit(table).alias("table_name"), "id", "parent_id"))
 
     return reduce(DataFrame.unionByName, [
-        orphans(batches, "batches", "product_type_id", product_ids),
-        orphans(snapshots, "discount_events", "batch_id", batch_ids),
-        orphans(disposals, "disposal_log", "batch_id", batch_ids)])
+        orphans(batches, "batches", "product_type_id", products),
+        orphans(snapshots, "discount_events", "batch_id", batches),
+        orphans(disposals, "disposal_log", "batch_id", batches)])
 
 
 def tied_latest_snapshots(snapshots: DataFrame) -> DataFrame:

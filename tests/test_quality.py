@@ -72,3 +72,15 @@ def test_duplicate_keys(spark):
 def test_orphan_rows(spark):
     got = sorted(tuple(r) for r in quality.orphan_rows(*_tables(spark)).collect())
     assert got == [("batches", 15, 99), ("discount_events", 104, 77), ("disposal_log", 203, 88)]
+
+
+def test_orphans_of_a_frequent_missing_parent(spark):
+    # Most snapshots name one missing shipment; only the short list of missing parents is joined with them.
+    at = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    make = lambda name, rows: spark.createDataFrame(rows, SCHEMAS[name])
+    products = make("product_types", [(1, "Milk", "Dairy", None, None, 1, 2, at)])
+    batches = make("batches", [(7, 1, 5, 5, at, at, at, at), (8, None, 5, 5, at, at, at, at)])
+    snapshots = make("discount_events", [(i, 7 if i % 10 == 0 else 9, None, None, at) for i in range(1000)] * 2)
+    found = quality.orphan_rows(products, batches, snapshots, make("disposal_log", [(1, 7, "donated", 5, at, None)]))
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(found.collect()) == [("batches", 8, None)] + [("discount_events", i, 9) for i in range(1000) if i % 10]
