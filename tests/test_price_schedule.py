@@ -47,3 +47,10 @@ def test_stored_shipments(spark, sf_small):
     some = inv.batches.where("discard_at > '2024-02-01' AND discount_starts_at < '2024-02-02'").where("id % 3 = 0")
     got = pricing.price_change_schedule(inv.products, some, catalog.REPORT_AT)
     assert same(got, every_second(inv.products, some, catalog.REPORT_AT, 24)) > 1000
+
+
+def test_shipments_are_spread_before_their_changes_are_listed(spark, sf_small):
+    # A small file of shipments is read by one task, but each shipment can have thousands of changes.
+    changes = catalog.price_change_schedule(spark, sf_small)
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
