@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
-from shelflife.llm.near_vectors import COSINE, near_vectors
+from pyspark.sql import functions as F
+
+from shelflife.llm.near_vectors import COSINE, best, introduced, near_vectors, shortened, usable
 
 
 def expected(rows: list[tuple]) -> dict[int, tuple[int, int]]:
@@ -54,3 +56,22 @@ def test_links_between_close_groups_and_copies(spark):
     assert right[0] == (99, 0) and right[1059] == (59, 1000)
     found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
     assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == right
+
+
+def test_vectors_of_different_lengths(spark):
+    rng = np.random.default_rng(6)
+    rows = {size: [(size * 1000 + i, [float(v) for v in np.ones(size) + rng.standard_normal(size) * 0.2], 1) for i in range(40)]
+            for size in (8, 12)}
+    found = near_vectors(spark.createDataFrame(rows[8] + rows[12], "vec_id long, embedding array<double>, label int"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == expected(rows[8]) | expected(rows[12])
+
+
+def test_only_better_neighbours_are_introduced(spark):
+    x = np.random.default_rng(7).standard_normal((40, 16))
+    table = spark.createDataFrame([(i, [float(v) for v in row], 1) for i, row in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    vectors = shortened(usable(table).select("id", "label", "x", F.lit(1).cast("long").alias("copies"))).withColumn("component", F.col("id"))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    every = [(a, b, float(x[a] @ x[b])) for a in range(40) for b in range(40) if a != b]
+    graph = best(spark.createDataFrame(every, "id long, other long, cosine double"))
+    # The lists are complete, so nothing is sent but what is in them already.
+    assert introduced([graph], vectors).join(graph, ["id", "other"], "left_anti").isEmpty()
