@@ -4,15 +4,16 @@ Stock is counted a few times per shipment. Between two counts, whatever left the
 disposed of was sold, evenly over the time between them. The ledger cuts that time wherever the price
 or the phase of the shipment changes; the reports here add up its rows.
 
-One shipment may hold a large share of all counts and snapshots. Its timeline is therefore worked
-through day by day: windows only span one day of one shipment, and what a day needs to know of the
-days around it comes from a table with one row per shipment and day.
+One shipment may hold a large share of all counts and snapshots. The timeline of such a busy shipment
+is worked through day by day: windows only span one of its days, and what a day needs to know of the
+days around it comes from a table with one row per busy shipment and day. All others are done at once.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from .inventory import batch_details
 
 LEDGER_COLUMNS = ["batch_id", "from_at", "to_at", "phase", "units_sold", "unit_price"]
 MICROS_PER_DAY = 86_400_000_000
+#: Shipments with more counts, disposals and snapshots than that are split by day.
+BUSY = 10_000
 
 
 def tidy(total: Column) -> Column:
@@ -32,9 +35,10 @@ def tidy(total: Column) -> Column:
 
 
 def timeline(details: DataFrame, counts: DataFrame, disposals: DataFrame, snapshots: DataFrame | None,
-             disposals_cut: bool = False) -> DataFrame:
+             disposals_cut: bool = False, busy: DataFrame | None = None) -> DataFrame:
     """One row per shipment and instant at which something happened, spread over tasks by shipment and ``day``.
 
+    With ``busy``, a list of shipments, ``day`` is null for all others, so that each of them stays in one piece.
     ``quantity`` is null but for counts, ``price`` (a struct) but for snapshots; ``cuts`` tells whether
     the ledger is cut there, and ``disposed`` how many units were disposed of.
     """
@@ -58,13 +62,23 @@ def timeline(details: DataFrame, counts: DataFrame, disposals: DataFrame, snapsh
     for part in parts[1:]:
         every = every.unionByName(part)
     counted, priced = F.col("quantity").isNotNull(), F.col("priced")
-    return (every.withColumn("day", F.to_date("at")).where("batch_id IS NOT NULL AND at IS NOT NULL AND day IS NOT NULL")
+    day = F.to_date("at")
+    if busy is not None:
+        every = every.join(F.broadcast(busy.withColumn("busy", F.lit(True))), "batch_id", "left")
+        day = F.when(F.col("busy"), day)
+    return (every.withColumn("day", day).where("batch_id IS NOT NULL AND at IS NOT NULL")
             .repartition("batch_id", "day").groupBy("batch_id", "day", "at")
             .agg(F.max_by("quantity", F.when(counted, F.col("id"))).alias("quantity"),
                  F.max_by(F.struct("price"), F.when(priced, F.col("id"))).alias("price"),
                  F.sum("disposed").alias("disposed"), F.max("cuts").alias("cuts")))
 
 
+def busy_shipments(*tables: DataFrame) -> DataFrame:
+    """``batch_id`` of each shipment with more than ``BUSY`` rows in all tables together."""
+    ids = reduce(DataFrame.union, [table.select("batch_id") for table in tables])
+    return store_table(ids.groupBy("batch_id").count().where(F.col("count") > BUSY).select("batch_id"), "busy-shipments")
+
+
 def priced_sales(products: DataFrame, batches: DataFrame, counts: DataFrame, disposals: DataFrame,
                  snapshots: DataFrame | None = None, disposals_cut: bool = False) -> DataFrame:
     """The ledger with the details of each row's shipment. Without snapshots, nothing is cut or priced by them.
@@ -74,16 +88,21 @@ def priced_sales(products: DataFrame, batches: DataFrame, counts: DataFrame, dis
     """
     details = store_table(batch_details(products.select("id", "name", "category", "buy_cost", "optimal_price").distinct(),
                                         batches.distinct()), "shipments")
-    so_far = Window.partitionBy("batch_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    tables = [counts, disposals] + ([] if snapshots is None else [snapshots])
+    busy = busy_shipments(*tables)
+    piece = Window.partitionBy("batch_id", "day").orderBy("at")
+    so_far, whole = (piece.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
     # Finds the next value in one pass; a frame of all later rows would be read anew for every row.
     following = lambda column, keys, order: F.expr(f"lead({column}) IGNORE NULLS OVER (PARTITION BY {keys} ORDER BY {order})")
     later = lambda column: following(column, "batch_id, day", "at")
     # A count's level is its quantity plus all units disposed of until then, so sales are the fall in level.
     level = F.when(F.col("quantity").isNotNull(), F.struct("at", (F.col("quantity") + F.sum("disposed").over(so_far)).alias("level")))
-    events = (timeline(details, counts, disposals, snapshots, disposals_cut)
-              .withColumn("count", level).withColumn("cut", F.when(F.col("cuts"), F.col("at"))))
+    of = lambda details, counts, disposals, snapshots=None: (
+        timeline(details, counts, disposals, snapshots, disposals_cut, busy)
+        .withColumn("count", level).withColumn("cut", F.when(F.col("cuts"), F.col("at"))))
+    events = of(details, *tables)
 
-    known = (events.groupBy("batch_id", "day")
+    known = (of(*(table.join(F.broadcast(busy), "batch_id", "left_semi") for table in (details, *tables))).groupBy("batch_id", "day")
              .agg(F.sum("disposed").alias("disposed"), F.max("count").alias("last_count"), F.min("count").alias("first_count"),
                   F.min("cut").alias("first_cut"), F.max_by("price", F.when(F.col("price").isNotNull(), F.col("at"))).alias("price")))
     days = Window.partitionBy("batch_id").orderBy("day")
@@ -100,15 +119,16 @@ def priced_sales(products: DataFrame, batches: DataFrame, counts: DataFrame, dis
 
     within = events.select("batch_id", "day", "at", "cuts", F.last("count", True).over(so_far).alias("old"),
                            later("count").alias("new"), later("cut").alias("next"),
-                           F.sum("disposed").over(so_far).alias("gone"),
+                           F.sum("disposed").over(so_far).alias("gone"), F.max("count.at").over(whole).alias("last_at"),
                            F.last("price", True).over(so_far).alias("price")).where("cuts")
     share = lambda later, earlier: (F.col("old.level") - F.col("new.level")) * (
         micros_between(F.col(later), F.col(earlier)) / micros_between(F.col("new.at"), F.col("old.at")))
-    pieces = (within.join(around, ["batch_id", "day"])
+    pieces = (within.join(around, ["batch_id", "day"], "left").withColumn("base", F.coalesce("base", F.lit(0)))
               .select("batch_id", F.col("at").alias("from_at"), F.coalesce("next", "cut_after").alias("to_at"),
                       F.coalesce(shifted(F.col("old"), F.col("base")), "count_before").alias("old"),
                       F.coalesce(shifted(F.col("new"), F.col("base")), "count_after").alias("new"),
-                      F.coalesce("price", "price_before").alias("price"), (F.col("gone") + F.col("base")).alias("gone"), "last_count_at")
+                      F.coalesce("price", "price_before").alias("price"), (F.col("gone") + F.col("base")).alias("gone"),
+                      F.coalesce("last_count_at", "last_at").alias("last_count_at"))
               .where("old IS NOT NULL AND new IS NOT NULL")
               .select("batch_id", "from_at", "to_at", "price", "last_count_at", (share("to_at", "from_at") + F.lit(0.0)).alias("units_sold"),
                       (F.col("old.level") - F.col("gone") - share("from_at", "old.at")).alias("stock")))

@@ -6,6 +6,7 @@ import re
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,3 +135,22 @@ def test_lift_moves_only_the_columns_it_needs(shop):
 
 def test_curve_adds_up_days_before_the_shuffle(shop):
     assert not re.search(r"hashpartitioning\(batch_id#\d+L, age#", physical_plan(sales.sell_out_curve(**shop)))
+
+
+@pytest.mark.parametrize("report", ["clearance_shortlist"])
+def test_splitting_busy_shipments_by_day_changes_nothing(spark, sf_small, monkeypatch, report):
+    def rows(busy: int) -> pd.DataFrame:
+        monkeypatch.setattr(sales, "BUSY", busy)
+        found = getattr(catalog, report)(spark, sf_small).toPandas()
+        return found.sort_values(list(found.select_dtypes(exclude="float").columns), ignore_index=True)
+
+    assert len(rows(3)) > 0
+    pd.testing.assert_frame_equal(rows(3), rows(10_000))
+
+
+def test_only_busy_shipments_are_split(spark, shop, monkeypatch):
+    details = sales.batch_details(shop["products"], shop["batches"])
+    for busy, days in ((10, {None}), (5, {day(n).date() for n in (0, 4, 5, 6, 8)})):
+        monkeypatch.setattr(sales, "BUSY", busy)
+        found = sales.timeline(details, shop["counts"], shop["disposals"], None, busy=sales.busy_shipments(shop["counts"], shop["disposals"]))
+        assert {r.day for r in found.collect()} == days
