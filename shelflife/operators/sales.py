@@ -244,6 +244,7 @@ def price_response_fit(products: DataFrame, batches: DataFrame, counts: DataFram
     sums = (shipments.groupBy("category")
             .agg(F.count("*").alias("shipments"), F.sum(F.expr("off_units - mean * units")).alias("gain"),
                  F.sum(F.expr("units / days * (squares - mean * off_days)")).alias("evidence")))
+    sums = store_table(sums, "responses")  # read twice: for each category, and for all together
     everything = sums.agg(F.expr("CASE WHEN round(sum(evidence), 6) > 0 THEN sum(gain) / sum(evidence) END")).scalar()
     response = (F.col("gain") + PRIOR_EVIDENCE * everything) / (F.col("evidence") + PRIOR_EVIDENCE)
     return sums.select("category", "shipments", tidy(F.col("evidence")).alias("evidence"), response.alias("response"))

@@ -137,7 +137,7 @@ def test_curve_adds_up_days_before_the_shuffle(shop):
     assert not re.search(r"hashpartitioning\(batch_id#\d+L, age#", physical_plan(sales.sell_out_curve(**shop)))
 
 
-@pytest.mark.parametrize("report", ["clearance_shortlist", "discount_response", "expected_leftovers", "floor_breach_exposure"])
+@pytest.mark.parametrize("report", ["clearance_shortlist", "discount_response", "expected_leftovers", "floor_breach_exposure", "price_response_fit"])
 def test_splitting_busy_shipments_by_day_changes_nothing(spark, sf_small, monkeypatch, report):
     def rows(busy: int) -> pd.DataFrame:
         monkeypatch.setattr(sales, "BUSY", busy)
@@ -154,3 +154,8 @@ def test_only_busy_shipments_are_split(spark, shop, monkeypatch):
         monkeypatch.setattr(sales, "BUSY", busy)
         found = sales.timeline(details, shop["counts"], shop["disposals"], None, busy=sales.busy_shipments(shop["counts"], shop["disposals"]))
         assert {r.day for r in found.collect()} == days
+
+
+def test_fit_reads_the_ledger_once(shop, spark):
+    snapshots = spark.createDataFrame([(1, 7, Decimal("50.00"), Decimal("1.00"), day(5))], SCHEMAS["discount_events"])
+    assert "Window" not in physical_plan(sales.price_response_fit(**shop, snapshots=snapshots))
