@@ -137,7 +137,7 @@ def test_curve_adds_up_days_before_the_shuffle(shop):
     assert not re.search(r"hashpartitioning\(batch_id#\d+L, age#", physical_plan(sales.sell_out_curve(**shop)))
 
 
-@pytest.mark.parametrize("report", ["clearance_shortlist", "discount_response", "expected_leftovers", "floor_breach_exposure", "price_response_fit", "sell_out_curve"])
+@pytest.mark.parametrize("report", ["clearance_shortlist", "discount_response", "expected_leftovers", "floor_breach_exposure", "price_response_fit", "sell_out_curve", "markdown_lift"])
 def test_splitting_busy_shipments_by_day_changes_nothing(spark, sf_small, monkeypatch, report):
     def rows(busy: int) -> pd.DataFrame:
         monkeypatch.setattr(sales, "BUSY", busy)
