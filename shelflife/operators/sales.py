@@ -184,10 +184,16 @@ def discount_response(products: DataFrame, batches: DataFrame, counts: DataFrame
 
 def expected_leftovers(products: DataFrame, batches: DataFrame, counts: DataFrame, disposals: DataFrame,
                        snapshots: DataFrame, at: datetime | str | None = None) -> DataFrame:
-    """Units that each active shipment will still hold at its discard time if it keeps selling at its pace."""
+    """Units that each active shipment will still hold at its discard time if it keeps selling at its pace.
+
+    Units are summed over all rows of the ledger that end by ``at``, whatever their price. Of the snapshots, only
+    the last one until then decides how far these rows reach; the others cut them without changing the sum.
+    """
     now = instant_lit(resolve_instant(at))
     active = batches.where((now < F.col("discard_at")) & (F.col("quantity_remaining") > 0))
-    pace = (priced_sales(products, active, counts, disposals, snapshots).where(F.col("to_at") <= now).groupBy("batch_id")
+    cuts = (snapshots.where(F.col("calculated_at") <= now).groupBy("batch_id").agg(F.max("calculated_at").alias("calculated_at"))
+            .selectExpr("batch_id", "calculated_at", "0 AS id", "decimal(null) AS discounted_price"))
+    pace = (priced_sales(products, active, counts, disposals, cuts).where(F.col("to_at") <= now).groupBy("batch_id")
             .agg((tidy(F.sum("units_sold")) / F.sum("days")).alias("units_per_day")))
     left = F.col("quantity_remaining") - F.col("units_per_day") * micros_between(F.col("discard_at"), now) / MICROS_PER_DAY
     bounded = F.when(F.col("units_per_day").isNotNull(), F.greatest(F.lit(0.0), F.least(left, F.col("quantity_remaining").cast("double"))))

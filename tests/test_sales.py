@@ -159,3 +159,25 @@ def test_only_busy_shipments_are_split(spark, shop, monkeypatch):
 def test_fit_reads_the_ledger_once(shop, spark):
     snapshots = spark.createDataFrame([(1, 7, Decimal("50.00"), Decimal("1.00"), day(5))], SCHEMAS["discount_events"])
     assert "Window" not in physical_plan(sales.price_response_fit(**shop, snapshots=snapshots))
+
+
+@pytest.fixture()
+def ledger_inputs(monkeypatch):
+    """The tables that each ledger is worked out from."""
+    seen, ledger = [], sales.priced_sales
+
+    def noted(*tables, **options):
+        seen.append(tables)
+        return ledger(*tables, **options)
+
+    monkeypatch.setattr(sales, "priced_sales", noted)
+    return seen
+
+
+def test_leftovers_need_one_snapshot_per_shipment(shop, spark, ledger_inputs):
+    snapshots = spark.createDataFrame([(i, 7, Decimal("10.00"), Decimal("1.80"), day(n)) for i, n in enumerate((4.5, 5.25, 5.75))],
+                                      SCHEMAS["discount_events"])
+    row = sales.expected_leftovers(**shop, snapshots=snapshots, at=day(5.5)).first()
+    assert row.units_per_day == pytest.approx(65 / 5.25)
+    assert [r.calculated_at for r in ledger_inputs[0][4].select(F.unix_timestamp("calculated_at").alias("calculated_at")).collect()] == [
+        day(5.25).timestamp()]
