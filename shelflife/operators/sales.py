@@ -158,7 +158,17 @@ def markdown_lift(products: DataFrame, batches: DataFrame, counts: DataFrame, di
 
 def floor_breach_exposure(products: DataFrame, batches: DataFrame, counts: DataFrame, disposals: DataFrame,
                           snapshots: DataFrame) -> DataFrame:
-    """Units of each product sold below its price floor, and the money lost against the floor."""
+    """Units of each product sold below its price floor, and the money lost against the floor.
+
+    The ledger is only worked out for shipments whose full price or any snapshot is below the floor.
+    """
+    floors = products.select(F.col("id").alias("product_type_id"), "optimal_price", price_floor(F.col("buy_cost")).alias("price_floor"))
+    lowest = snapshots.groupBy("batch_id").agg(F.min("discounted_price").alias("lowest"))
+    below = store_table(batches.select(F.col("id").alias("batch_id"), "product_type_id").join(floors, "product_type_id")
+                        .join(lowest, "batch_id", "left").where("least(optimal_price, lowest) < price_floor")
+                        .select("batch_id").distinct(), "priced-below-floor")
+    batches = batches.join(below, batches["id"] == below["batch_id"], "left_semi")
+    counts, disposals, snapshots = (table.join(below, "batch_id", "left_semi") for table in (counts, disposals, snapshots))
     sales = (priced_sales(products, batches, counts, disposals, snapshots)
              .withColumn("price_floor", price_floor(F.col("buy_cost"))).where("unit_price < price_floor"))
     return (sales.groupBy("product_type_id", "product_name", "price_floor")

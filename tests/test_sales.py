@@ -174,6 +174,14 @@ def ledger_inputs(monkeypatch):
     return seen
 
 
+def test_breaches_need_only_shipments_priced_below_the_floor(shop, spark, ledger_inputs):
+    shop["batches"] = shop["batches"].union(shop["batches"].withColumn("id", F.lit(8)))
+    snapshots = spark.createDataFrame([(i, i, Decimal("50.00"), Decimal(price), day(5)) for i, price in ((7, "1.00"), (8, "1.08"))],
+                                      SCHEMAS["discount_events"])
+    assert sales.floor_breach_exposure(**shop, snapshots=snapshots).first().units_below_floor == 20.0
+    assert [r.id for r in ledger_inputs[0][1].collect()] == [7]
+
+
 def test_leftovers_need_one_snapshot_per_shipment(shop, spark, ledger_inputs):
     snapshots = spark.createDataFrame([(i, 7, Decimal("10.00"), Decimal("1.80"), day(n)) for i, n in enumerate((4.5, 5.25, 5.75))],
                                       SCHEMAS["discount_events"])
