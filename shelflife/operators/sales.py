@@ -34,43 +34,37 @@ def tidy(total: Column) -> Column:
     return F.round(total, 6) + F.lit(0.0)
 
 
+#: What a row of a timeline tells, in the order in which things of one instant take effect.
+DISPOSED, PRICED, PHASE, RECEIVED, COUNTED = range(5)
+
+
 def timeline(details: DataFrame, counts: DataFrame, disposals: DataFrame, snapshots: DataFrame | None,
-             disposals_cut: bool = False, busy: DataFrame | None = None) -> DataFrame:
-    """One row per shipment and instant at which something happened, spread over tasks by shipment and ``day``.
+             busy: DataFrame | None = None) -> DataFrame:
+    """One row for each thing that happened to a shipment: its receipt, phases, counts, disposals and snapshots.
 
+    ``kind`` tells which. ``units`` are those received, counted or disposed of, and ``price`` is that of a snapshot.
     With ``busy``, a list of shipments, ``day`` is null for all others, so that each of them stays in one piece.
-    ``quantity`` is null but for counts, ``price`` (a struct) but for snapshots; ``cuts`` tells whether
-    the ledger is cut there, and ``disposed`` how many units were disposed of.
     """
-    def rows(df: DataFrame, at: str, quantity: str = "null", order: str = "null", disposed: str = "0",
-             price: str = "null", cuts: str = "true") -> DataFrame:
-        return df.selectExpr("batch_id", f"{at} AS at", f"int({quantity}) AS quantity", f"bigint({order}) AS id",
-                             f"bigint({disposed}) AS disposed", f"decimal({price}) AS price" if price == "null" else f"{price} AS price",
-                             f"{cuts} AS cuts", f"{price != 'null'} AS priced")
-
-    received = details.select("batch_id", "received_at", "quantity_received")
-    valid = (counts.join(received, "batch_id")
-             .where("counted_at > received_at AND quantity_counted BETWEEN 0 AND quantity_received"))
-    parts = [rows(received, "received_at", "quantity_received", "0"),
-             rows(valid, "counted_at", "quantity_counted", "count_id"),
-             rows(details, "discount_starts_at"), rows(details, "discard_at"),
-             rows(disposals.select("id", "batch_id", "disposed_at", "quantity_disposed").distinct(), "disposed_at",
-                  disposed="quantity_disposed", cuts=str(disposals_cut).lower())]
+    def rows(df: DataFrame, kind: int, at: str, order: str = "null", units: str = "null", price: str = "null") -> DataFrame:
+        return df.selectExpr("batch_id", f"{at} AS at", f"tinyint({kind}) AS kind", f"bigint({order}) AS id",
+                             f"int({units}) AS units", f"CAST({price} AS DECIMAL(10, 2)) AS price")
+
+    parts = [rows(details, RECEIVED, "received_at", units="quantity_received"),
+             rows(details, PHASE, "discount_starts_at"), rows(details, PHASE, "discard_at"),
+             rows(counts, COUNTED, "counted_at", "count_id", "quantity_counted"),
+             rows(disposals.select("id", "batch_id", "disposed_at", "quantity_disposed").distinct(), DISPOSED, "disposed_at",
+                  units="quantity_disposed")]
     if snapshots is not None:
-        parts.append(rows(snapshots, "calculated_at", order="id", price="discounted_price"))
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.unionByName(part)
-    counted, priced = F.col("quantity").isNotNull(), F.col("priced")
-    day = F.to_date("at")
+        parts.append(rows(snapshots, PRICED, "calculated_at", "id", price="discounted_price"))
+    every, day = reduce(DataFrame.unionByName, parts).where("batch_id IS NOT NULL AND at IS NOT NULL"), F.to_date("at")
     if busy is not None:
         every = every.join(F.broadcast(busy.withColumn("busy", F.lit(True))), "batch_id", "left")
         day = F.when(F.col("busy"), day)
-    return (every.withColumn("day", day).where("batch_id IS NOT NULL AND at IS NOT NULL")
-            .repartition("batch_id", "day").groupBy("batch_id", "day", "at")
-            .agg(F.max_by("quantity", F.when(counted, F.col("id"))).alias("quantity"),
-                 F.max_by(F.struct("price"), F.when(priced, F.col("id"))).alias("price"),
-                 F.sum("disposed").alias("disposed"), F.max("cuts").alias("cuts")))
+    return every.withColumn("day", day).drop("busy")
+
+
+#: Counts that hold, for rows of a timeline with the details of their shipment.
+VALID = f"kind != {COUNTED} OR at > received_at AND units BETWEEN 0 AND quantity_received"
 
 
 def busy_shipments(*tables: DataFrame) -> DataFrame:
@@ -79,66 +73,94 @@ def busy_shipments(*tables: DataFrame) -> DataFrame:
     return store_table(ids.groupBy("batch_id").count().where(F.col("count") > BUSY).select("batch_id"), "busy-shipments")
 
 
+def following(column: str, keys: str, order: str) -> Column:
+    """The next value that isn't null, found in one pass; a frame of all later rows would be read anew for every row."""
+    return F.expr(f"lead({column}) IGNORE NULLS OVER (PARTITION BY {keys} ORDER BY {order})")
+
+
 def priced_sales(products: DataFrame, batches: DataFrame, counts: DataFrame, disposals: DataFrame,
                  snapshots: DataFrame | None = None, disposals_cut: bool = False) -> DataFrame:
     """The ledger with the details of each row's shipment. Without snapshots, nothing is cut or priced by them.
 
     ``stock`` is what the shipment held at the start of a row, and ``last_count_at`` the time of its last count.
     With ``disposals_cut``, rows are also cut at disposals, so that stock leaves within a row by sales only.
+
+    The timeline is sorted once, and all that a row needs is looked up in that order. Of several rows at one
+    instant the last one starts the ledger row; the others would start empty ones.
     """
-    details = store_table(batch_details(products.select("id", "name", "category", "buy_cost", "optimal_price").distinct(),
-                                        batches.distinct()), "shipments")
     tables = [counts, disposals] + ([] if snapshots is None else [snapshots])
-    busy = busy_shipments(*tables)
-    piece = Window.partitionBy("batch_id", "day").orderBy("at")
+    details, busy = batch_details(products, batches), busy_shipments(*tables)
+    shipments = batches.withColumnRenamed("id", "batch_id")
+    keys, order = ["batch_id", "piece"], ["at", "kind", "id"]
+    names = ", ".join(keys), ", ".join(order)
+    piece = Window.partitionBy(*keys).orderBy(*order)
     so_far, whole = (piece.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
-    # Finds the next value in one pass; a frame of all later rows would be read anew for every row.
-    following = lambda column, keys, order: F.expr(f"lead({column}) IGNORE NULLS OVER (PARTITION BY {keys} ORDER BY {order})")
-    later = lambda column: following(column, "batch_id, day", "at")
-    # A count's level is its quantity plus all units disposed of until then, so sales are the fall in level.
-    level = F.when(F.col("quantity").isNotNull(), F.struct("at", (F.col("quantity") + F.sum("disposed").over(so_far)).alias("level")))
-    of = lambda details, counts, disposals, snapshots=None: (
-        timeline(details, counts, disposals, snapshots, disposals_cut, busy)
-        .withColumn("count", level).withColumn("cut", F.when(F.col("cuts"), F.col("at"))))
-    events = of(details, *tables)
-
-    known = (of(*(table.join(F.broadcast(busy), "batch_id", "left_semi") for table in (details, *tables))).groupBy("batch_id", "day")
-             .agg(F.sum("disposed").alias("disposed"), F.max("count").alias("last_count"), F.min("count").alias("first_count"),
-                  F.min("cut").alias("first_cut"), F.max_by("price", F.when(F.col("price").isNotNull(), F.col("at"))).alias("price")))
-    days = Window.partitionBy("batch_id").orderBy("day")
-    before, after = days.rowsBetween(Window.unboundedPreceding, -1), lambda column: following(column, "batch_id", "day")
-    shifted = lambda count, by: F.when(count.isNotNull(), F.struct(count["at"].alias("at"), (count["level"] + by).alias("level")))
-    around = (known.withColumn("base", F.coalesce(F.sum("disposed").over(before), F.lit(0)))
-              .withColumn("last_count", shifted(F.col("last_count"), F.col("base")))
-              .withColumn("first_count", shifted(F.col("first_count"), F.col("base")))
-              .select("batch_id", "day", "base", F.last("last_count", True).over(before).alias("count_before"),
-                      after("first_count").alias("count_after"),
-                      after("first_cut").alias("cut_after"),
-                      F.max("last_count.at").over(Window.partitionBy("batch_id")).alias("last_count_at"),
-                      F.last("price", True).over(before).alias("price_before")))
-
-    within = events.select("batch_id", "day", "at", "cuts", F.last("count", True).over(so_far).alias("old"),
-                           later("count").alias("new"), later("cut").alias("next"),
-                           F.sum("disposed").over(so_far).alias("gone"), F.max("count.at").over(whole).alias("last_at"),
-                           F.last("price", True).over(so_far).alias("price")).where("cuts")
+    in_one_piece = F.lit("1970-01-01").cast("date")
+
+    def events(shipments: DataFrame, *tables: DataFrame) -> DataFrame:
+        return (timeline(shipments, *tables, *([None] if snapshots is None else []), busy=busy)
+                .withColumn("piece", F.coalesce("day", in_one_piece)).drop("day"))
+
+    def levels(events: DataFrame) -> DataFrame:
+        # A count's level is its quantity plus all units disposed of until then, so sales are the fall in level.
+        gone = F.coalesce(F.sum(F.when(F.col("kind") == DISPOSED, F.col("units"))).over(so_far), F.lit(0))
+        cut = F.col("at") if disposals_cut else F.when(F.col("kind") != DISPOSED, F.col("at"))
+        holds = (F.col("kind") >= RECEIVED) & ~F.col("next").eqNullSafe(F.col("at"))
+        return (events.where(VALID).withColumn("cut", cut).withColumns({"gone": gone, "next": following("cut", *names)})
+                .withColumns({"count": F.when(holds, F.struct("at", (F.col("units") + F.col("gone")).alias("level"))),
+                              "price": F.when(F.col("kind") == PRICED, F.struct("price"))}))
+
+    heads = details.withColumn("piece", in_one_piece)
+    around = {"base": "bigint", "count_before": "struct<at: timestamp, level: bigint>", "count_after": "struct<at: timestamp, level: bigint>",
+              "cut_after": "timestamp", "price_before": "struct<price: decimal(10, 2)>", "last_count_at": "timestamp"}
+    if busy.isEmpty():
+        heads = heads.withColumns({name: F.lit(0 if name == "base" else None).cast(kind) for name, kind in around.items()})
+    else:
+        few = [table.join(F.broadcast(busy), "batch_id", "left_semi") for table in (shipments, *tables)]
+        received = few[0].select("batch_id", "received_at", "quantity_received").distinct()
+        known = (levels(events(*few).join(F.broadcast(received), "batch_id")).groupBy(*keys)
+                 .agg(F.coalesce(F.sum(F.when(F.col("kind") == DISPOSED, F.col("units"))), F.lit(0)).alias("disposed"),
+                      F.max("count").alias("last_count"), F.min("count").alias("first_count"), F.min("cut").alias("first_cut"),
+                      F.max_by("price", F.when(F.col("price").isNotNull(), F.struct("at", "id"))).alias("price")))
+        days = Window.partitionBy("batch_id").orderBy("piece")
+        before, after = days.rowsBetween(Window.unboundedPreceding, -1), lambda column: following(column, "batch_id", "piece")
+        known = (known.withColumn("base", F.coalesce(F.sum("disposed").over(before), F.lit(0)))
+                 .withColumns({name: shifted(F.col(name), F.col("base")) for name in ("last_count", "first_count")})
+                 .select(*keys, "base", F.last("last_count", True).over(before).alias("count_before"),
+                         after("first_count").alias("count_after"), after("first_cut").alias("cut_after"),
+                         F.last("price", True).over(before).alias("price_before"),
+                         F.max("last_count.at").over(Window.partitionBy("batch_id")).alias("last_count_at")))
+        known = known.withColumnRenamed("piece", "busy_day")
+        heads = (heads.join(F.broadcast(known), "batch_id", "left")
+                 .withColumns({"piece": F.coalesce("busy_day", "piece"), "base": F.coalesce("base", F.lit(0))}).drop("busy_day"))
+    heads = heads.repartition(*keys).dropDuplicates(keys)
+
     share = lambda later, earlier: (F.col("old.level") - F.col("new.level")) * (
         micros_between(F.col(later), F.col(earlier)) / micros_between(F.col("new.at"), F.col("old.at")))
-    pieces = (within.join(around, ["batch_id", "day"], "left").withColumn("base", F.coalesce("base", F.lit(0)))
-              .select("batch_id", F.col("at").alias("from_at"), F.coalesce("next", "cut_after").alias("to_at"),
-                      F.coalesce(shifted(F.col("old"), F.col("base")), "count_before").alias("old"),
-                      F.coalesce(shifted(F.col("new"), F.col("base")), "count_after").alias("new"),
-                      F.coalesce("price", "price_before").alias("price"), (F.col("gone") + F.col("base")).alias("gone"),
-                      F.coalesce("last_count_at", "last_at").alias("last_count_at"))
-              .where("old IS NOT NULL AND new IS NOT NULL")
-              .select("batch_id", "from_at", "to_at", "price", "last_count_at", (share("to_at", "from_at") + F.lit(0.0)).alias("units_sold"),
-                      (F.col("old.level") - F.col("gone") - share("from_at", "old.at")).alias("stock")))
     phase = F.expr("""CASE WHEN discount_starts_at IS NULL OR discount_starts_at >= discard_at THEN NULL
         WHEN to_at <= discount_starts_at THEN 'before' WHEN to_at <= discard_at THEN 'during' ELSE 'after' END""")
-    return (pieces.join(details, "batch_id")
-            .withColumns({"phase": phase, "unit_price": F.when(F.col("price").isNull(), F.col("optimal_price")).otherwise(F.col("price.price")),
+    received = heads.select(*keys, "received_at", "quantity_received")
+    return (levels(events(shipments, *tables).join(received, keys)).drop("received_at", "quantity_received")
+            .withColumns({"old": F.last("count", True).over(so_far), "new": following("count", *names),
+                          "price": F.last("price", True).over(so_far), "last_at": F.max("count.at").over(whole)})
+            .where("cut IS NOT NULL").join(heads.withColumnRenamed("last_count_at", "last_of_days"), keys)
+            .withColumns({"from_at": F.col("at"), "to_at": F.coalesce("next", "cut_after"),
+                          "old": F.coalesce(shifted(F.col("old"), F.col("base")), "count_before"),
+                          "new": F.coalesce(shifted(F.col("new"), F.col("base")), "count_after"),
+                          "price": F.coalesce("price", "price_before"), "gone": F.col("gone") + F.col("base"),
+                          "last_count_at": F.coalesce("last_of_days", "last_at")})
+            .where("from_at < to_at AND old IS NOT NULL AND new IS NOT NULL")
+            .withColumns({"units_sold": share("to_at", "from_at") + F.lit(0.0), "phase": phase,
+                          "stock": F.col("old.level") - F.col("gone") - share("from_at", "old.at"),
+                          "unit_price": F.when(F.col("price").isNull(), F.col("optimal_price")).otherwise(F.col("price.price")),
                           "days": micros_between(F.col("to_at"), F.col("from_at")) / MICROS_PER_DAY}))
 
 
+def shifted(count: Column, by: Column) -> Column:
+    """A count with its level raised by the units disposed of on earlier days."""
+    return F.when(count.isNotNull(), F.struct(count["at"].alias("at"), (count["level"] + by).alias("level")))
+
+
 def sales_ledger(products: DataFrame, batches: DataFrame, counts: DataFrame, disposals: DataFrame,
                  snapshots: DataFrame) -> DataFrame:
     """Units sold per shipment and stretch of time with one price, with the shipment's phase."""
@@ -276,8 +298,12 @@ def daily_stock_value(products: DataFrame, batches: DataFrame, counts: DataFrame
     details = batch_details(products, batches).distinct()
     midnight = lambda t: F.date_trunc("day", t - F.expr("INTERVAL 1 MICROSECOND")) + F.expr("INTERVAL 1 DAY")
     first, last = midnight(instant_lit(resolve_instant(start))), instant_lit(resolve_instant(end))
-    events = (timeline(details, counts, disposals, None).where("quantity IS NOT NULL OR disposed != 0")
-              .withColumn("as_of", midnight(F.col("at"))))
+    quantity, disposed = F.when(F.col("kind") >= RECEIVED, F.col("units")), F.when(F.col("kind") == DISPOSED, F.col("units"))
+    events = (timeline(details, counts, disposals, None).where(F.col("kind") != PHASE)
+              .join(details.select("batch_id", "received_at", "quantity_received"), "batch_id").where(VALID)
+              .groupBy("batch_id", "at").agg(F.max_by(quantity, F.when(quantity.isNotNull(), F.coalesce("id", F.lit(0)))).alias("quantity"),
+                                             F.coalesce(F.sum(disposed), F.lit(0)).alias("disposed"))
+              .where("quantity IS NOT NULL OR disposed != 0").withColumn("as_of", midnight(F.col("at"))))
     day, days = Window.partitionBy("batch_id", "as_of"), Window.partitionBy("batch_id").orderBy("as_of")
     count = F.max(F.when(F.col("quantity").isNotNull(), F.struct("at", "quantity"))).over(day)
     later = F.when(F.col("count").isNull() | (F.col("at") > F.col("count.at")), F.col("disposed"))

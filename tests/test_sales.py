@@ -129,6 +129,31 @@ def test_next_events_are_found_in_one_pass(spark, shop):
     assert [a.to_at for a in rows[:-1]] == [b.from_at for b in rows[1:]]
 
 
+@pytest.fixture()
+def large_tables(spark):
+    """Joins are planned as for tables too large to be sent to every task."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_ledger_rows_meet_their_shipment_without_another_shuffle(spark, shop, large_tables):
+    ledger = sales.sales_ledger(**shop, snapshots=spark.createDataFrame([], SCHEMAS["discount_events"]))
+    assert "Exchange" not in physical_plan(ledger).split("Window")[0]
+
+
+def test_things_of_one_instant(spark, shop):
+    # The later of two counts at one time holds, and so does the later of two prices; none of them starts an empty row.
+    make = lambda name, rows: spark.createDataFrame(rows, SCHEMAS[name])
+    shop["counts"] = make("stock_history", [(9, 7, 60, day(4)), (8, 7, 90, day(4)), (10, 7, 20, day(6))])
+    shop["disposals"] = make("disposal_log", [(1, 7, "donated", 4, day(4), None), (2, 7, "donated", 6, day(6), None)])
+    snapshots = make("discount_events", [(5, 7, None, Decimal("1.50"), day(4)), (4, 7, None, Decimal("1.70"), day(4))])
+    rows = sales.sales_ledger(**shop, snapshots=snapshots).orderBy("from_at").collect()
+    assert [(r.phase, r.units_sold, r.unit_price) for r in rows] == [("before", 36.0, Decimal("2.00")), ("during", 34.0, Decimal("1.50"))]
+
+
 def test_lift_moves_only_the_columns_it_needs(shop):
     assert "product_name" not in physical_plan(sales.markdown_lift(**shop))
 
